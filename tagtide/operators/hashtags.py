@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import text as T
+from tagtide.session import checkpoint_root
 
 
 def tokenize(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -47,6 +48,7 @@ def rank_by_count(counts: DataFrame, count_col: str = "n", key_col: str = "hasht
     rows in earlier partitions plus its place in its own partition.  No single
     task ever holds more than one range, however many distinct keys exist.
     """
+    checkpoint_root(counts.sparkSession)
     order = [F.col(count_col).desc(), F.col(key_col).asc()]
     sorted_rows = (counts.orderBy(*order)
                    .withColumn("_row_id", F.monotonically_increasing_id())

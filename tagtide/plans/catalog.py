@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.plans import feed, trending
+from tagtide.plans import batches, feed, stages, trending
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -33,4 +33,20 @@ JOBS: dict[str, Job] = {
     "trending_hashtags": trending.trending_hashtags_job,
     "trending_hashtags_event_time": trending.trending_hashtags_event_time_job,
     "archive_trending_backfill": trending.archive_trending_backfill_job,
+    "batch_counts": batches.batch_counts_job,
+    "skip_empty_batches": batches.skip_empty_batches_job,
+    "pending_counts": batches.pending_counts_job,
+    "size_triggered_chunks": batches.size_triggered_chunks_job,
+    "chunk_feed_lines": batches.chunk_feed_lines_job,
+    "union_batches": batches.union_batches_job,
+    "topic_consume": stages.topic_consume_job,
+    "payload_utf8": stages.payload_utf8_job,
+    "topic_route": stages.topic_route_job,
+    "queue_depths": stages.queue_depths_job,
+    "load_text": stages.load_text_job,
+    "topic_publish": stages.topic_publish_job,
+    "extract_queue_trending": stages.extract_queue_trending_job,
+    "ingest_posts": stages.ingest_posts_job,
+    "end_to_end_trending": stages.end_to_end_trending_job,
+    "archive_inventory": stages.archive_inventory_job,
 }
