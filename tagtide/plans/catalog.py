@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.plans import batches, feed, stages, trending
+from tagtide.plans import archive_jobs, batches, feed, stages, trending
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,4 +49,6 @@ JOBS: dict[str, Job] = {
     "ingest_posts": stages.ingest_posts_job,
     "end_to_end_trending": stages.end_to_end_trending_job,
     "archive_inventory": stages.archive_inventory_job,
+    "archive_write": archive_jobs.archive_write_job,
+    "trending_hashtags_approx": feed.trending_hashtags_approx_job,
 }

@@ -140,3 +140,10 @@ def typed_to_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid post, enriched, as typed JSON: (seq, json)."""
     enriched = P.enrich_device(P.formalize_posts(feed_lines(spark, tables_dir)))
     return enriched.select("seq", P.typed_to_json(F.col("post")).alias("json"))
+
+
+def trending_hashtags_approx_job(spark: SparkSession, tables_dir: str, k: int = 10,
+                                 counters: int = 1000) -> DataFrame:
+    """Approximate top ten per sliding window of the feed, by arrival time."""
+    from tagtide.operators.approx import approx_trending
+    return approx_trending(feed_hashtags(spark, tables_dir), "ingest_ts", k, counters)

@@ -56,3 +56,24 @@ def is_inside(spark: SparkSession, path: str, root: str) -> bool:
     """True when ``path`` equals ``root`` or lies below it."""
     p, r = qualified(spark, path), qualified(spark, root)
     return p == r or p.startswith(r + "/")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (overwriting it), e.g. a job's state record."""
+    fs, hpath = _path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by ``write_text``."""
+    fs, hpath = _path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
