@@ -151,8 +151,12 @@ def with_event_time(posts: DataFrame, ingest_col: str = "ingest_ts") -> DataFram
 
 
 def project_text(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Keep lines that are JSON objects with a string ``text``; add ``text``."""
-    return (lines.withColumn("text", R.string_text(F.col(value_col)))
+    """Keep lines that are JSON objects with a string ``text``; add ``text``.
+
+    The text is produced by a one-row generator so that the filter on it is
+    not pushed below a preceding repartition into the scan.
+    """
+    return (lines.select("*", _pinned(R.string_text(F.col(value_col)), "text"))
             .where(F.col("text").isNotNull()))
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tagtide.operators import hashtags as H
 from tagtide.operators import posts as P
 from tagtide.operators import windows as W
-from tagtide.sources.tables import read_table
+from tagtide.sources.tables import read_table, spread
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_lines")
+    """The landing feed, spread over the cores for per-line parsing."""
+    return spread(read_table(spark, tables_dir, "feed_lines"))
 
 
 def feed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ their arrival, as the running jobs do.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +25,14 @@ from tagtide.plans import batches as BJ
 from tagtide.plans import trending as TR
 from tagtide.session import work_dir
 from tagtide.sources import archive, topics
-from tagtide.sources.tables import read_table
+from tagtide.sources.tables import read_table, spread
 
 EXTRACT, TRANSFORM, LOAD = "extract", "transform", "load"
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_messages")
+    """The stage queues' messages, spread over the cores for per-message parsing."""
+    return spread(read_table(spark, tables_dir, "topic_messages"))
 
 
 def topic_consume_job(spark: SparkSession, tables_dir: str, queue: str = EXTRACT) -> DataFrame:
@@ -70,7 +72,8 @@ def transform_stage(extract: DataFrame, root: str, producer: str = "transformer"
     Returns (transform topic root, rejects path).
     """
     decoded = extract.withColumn("body", decode_utf8(F.col("value")))
-    checked = P.enrich_device(P.classify_lines(decoded, "body"))
+    # Both outputs come from one classification; keep it for the second write.
+    checked = P.enrich_device(P.classify_lines(decoded, "body")).persist(StorageLevel.MEMORY_AND_DISK)
     rejects_path = f"{root}/rejects"
     (checked.where(~F.col("valid"))
      .select("msg_id", "ingest_ts", "reason", "field", F.col("body").alias("value"))
@@ -81,6 +84,7 @@ def transform_stage(extract: DataFrame, root: str, producer: str = "transformer"
                       encode_utf8(P.typed_to_json(F.col("post"))).alias("value")))
     topic_root = f"{root}/topics"
     topics.publish(topics.envelope(posts, TRANSFORM, producer), topic_root, producer)
+    checked.unpersist()
     return topic_root, rejects_path
 
 
@@ -140,7 +144,7 @@ def publish_lines(lines: DataFrame, topic_root: str, producer: str = "live") ->
 def topic_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the feed to the extract topic and read it back."""
     root = work_dir(spark, "publish")
-    path = publish_lines(read_table(spark, tables_dir, "feed_lines"), f"{root}/topics")
+    path = publish_lines(spread(read_table(spark, tables_dir, "feed_lines")), f"{root}/topics")
     published = spark.read.parquet(path)
     return published.select(F.col("msg_id").alias("seq"), "routing_key", "value", "ingest_ts", "event_ts")
 
@@ -165,7 +169,7 @@ def ingest(lines: DataFrame, root: str, threshold: int = BJ.B.DEFAULT_THRESHOLD)
 def ingest_posts_job(spark: SparkSession, tables_dir: str,
                      threshold: int = BJ.B.DEFAULT_THRESHOLD) -> DataFrame:
     """Ingest the landing feed: (seq, chunk_ms, value) of every archived line."""
-    return ingest(read_table(spark, tables_dir, "feed_lines"), work_dir(spark, "ingest"), threshold)
+    return ingest(spread(read_table(spark, tables_dir, "feed_lines")), work_dir(spark, "ingest"), threshold)
 
 
 def end_to_end(lines: DataFrame, root: str, threshold: int = BJ.B.DEFAULT_THRESHOLD) -> DataFrame:
@@ -179,7 +183,7 @@ def end_to_end(lines: DataFrame, root: str, threshold: int = BJ.B.DEFAULT_THRESH
 def end_to_end_trending_job(spark: SparkSession, tables_dir: str,
                             threshold: int = BJ.B.DEFAULT_THRESHOLD) -> DataFrame:
     """Leaderboard from the landing feed through every stage."""
-    return end_to_end(read_table(spark, tables_dir, "feed_lines"), work_dir(spark, "end-to-end"), threshold)
+    return end_to_end(spread(read_table(spark, tables_dir, "feed_lines")), work_dir(spark, "end-to-end"), threshold)
 
 
 def archive_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tagtide.operators import hashtags as H
 from tagtide.operators import posts as P
 from tagtide.operators import windows as W
 from tagtide.sources import topics
-from tagtide.sources.tables import read_table
+from tagtide.sources.tables import read_table, spread
 
 LOAD_QUEUE = "load"
 EXTRACT_QUEUE = "extract"
@@ -47,8 +47,8 @@ def trending_hashtags(messages: DataFrame, k: int = W.TOP_K) -> DataFrame:
 
 def trending_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship leaderboard over ``topic_messages``."""
-    messages = read_table(spark, tables_dir, "topic_messages").select(
-        "routing_key", "value", "ingest_ts")
+    messages = spread(read_table(spark, tables_dir, "topic_messages").select(
+        "routing_key", "value", "ingest_ts"))
     return trending_hashtags(messages)
 
 
@@ -61,7 +61,7 @@ def event_time_trending(lines: DataFrame, k: int = W.TOP_K) -> DataFrame:
 
 def trending_hashtags_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard over the landing feed, timed by each post's createdAt."""
-    lines = read_table(spark, tables_dir, "feed_lines").select("value", "ingest_ts")
+    lines = spread(read_table(spark, tables_dir, "feed_lines").select("value", "ingest_ts"))
     return event_time_trending(lines)
 
 
@@ -80,4 +80,4 @@ def archive_backfill_trending(archive: DataFrame, k: int = W.TOP_K) -> DataFrame
 
 def archive_trending_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Past leaderboards rebuilt from the archive lines."""
-    return archive_backfill_trending(read_table(spark, tables_dir, "archive_lines"))
+    return archive_backfill_trending(spread(read_table(spark, tables_dir, "archive_lines")))
