@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,8 @@ def lines_with_chunks(lines: DataFrame, threshold: int = B.DEFAULT_THRESHOLD) ->
     """
     tagged = B.with_batch_ms(lines)
     assigned = B.assign_chunks(feed_batches(tagged.select("ingest_ts")), threshold)
-    chunk_map = assigned.select("batch_ms", "chunk_ms", "closed")
+    # One row per batch; kept so the size check and the join share one scan.
+    chunk_map = assigned.select("batch_ms", "chunk_ms", "closed").persist(StorageLevel.MEMORY_AND_DISK)
     if chunk_map.count() <= MAX_BROADCAST_BATCHES:
         chunk_map = F.broadcast(chunk_map)
     return tagged.join(chunk_map, "batch_ms")

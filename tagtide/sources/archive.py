@@ -100,14 +100,17 @@ def write_chunks(lines: DataFrame, root: str, chunk_col: str = "chunk_ms",
     return written
 
 
-def compact(spark: SparkSession, source_root: str, dest_root: str, num_files: int = 1,
+def compact(spark: SparkSession, source_root: str, dest_root: str, num_files: int | None = None,
             pack_ms: int | None = None) -> str:
     """Merge every chunk and pack under ``source_root`` into one new pack.
 
     The pack is written to ``dest_root/tweets/tweets_pack_<ms>`` with the
     run's epoch milliseconds; a destination inside the source root is refused,
     so a pack never feeds the next compaction twice.  Input files are only
-    read.  Every line is kept, repeats included.  Returns the pack path.
+    read.  Every line is kept, repeats included.  ``num_files`` sets the part
+    count (1 gives a single-file pack); by default the scan's file groups are
+    kept, so no shuffle runs and no single task writes the whole archive.
+    Returns the pack path.
     """
     if fs.is_inside(spark, dest_root, source_root):
         raise ValueError(f"destination {dest_root} lies inside the archive {source_root}")
@@ -116,7 +119,9 @@ def compact(spark: SparkSession, source_root: str, dest_root: str, num_files: in
     if fs.exists(spark, target):
         raise FileExistsError(f"pack already exists: {target}")
     lines = spark.read.option("lineSep", "\n").text(f"{source_root}/{ARCHIVE_GLOB}")
-    lines.repartition(num_files).write.option("compression", "gzip").text(target)
+    if num_files is not None:
+        lines = lines.repartition(num_files)
+    lines.write.option("compression", "gzip").text(target)
     return target
 
 
