@@ -87,9 +87,3 @@ def typed_member(parsed: Column, path: str, kind: str) -> Column:
 def is_object_member(parsed: Column, path: str) -> Column:
     """True when the member at ``path`` is a JSON object."""
     return F.try_variant_get(parsed, path, "map<string,variant>").isNotNull()
-
-
-def string_text(value: Column) -> Column:
-    """The string ``text`` of a JSON object line, else null."""
-    parsed = parse_variant(value)
-    return F.when(is_json_object(value, parsed), typed_member(parsed, "$.text", "string"))

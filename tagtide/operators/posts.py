@@ -150,23 +150,31 @@ def with_event_time(posts: DataFrame, ingest_col: str = "ingest_ts") -> DataFram
             .withColumn("event_ts", event_time(F.col("created_ts"), F.col(ingest_col))))
 
 
+def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``_parsed`` (the line as a VARIANT) and ``_is_object``, parsing once."""
+    value = F.col(value_col)
+    return (lines.select("*", _pinned(R.parse_variant(value), _PARSED))
+            .withColumn(_IS_OBJECT, R.is_json_object(value, F.col(_PARSED))))
+
+
 def project_text(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Keep lines that are JSON objects with a string ``text``; add ``text``.
 
-    The text is produced by a one-row generator so that the filter on it is
-    not pushed below a preceding repartition into the scan.
+    The parse and the text come from one-row generators so that the filter
+    on the text is not pushed below a preceding repartition into the scan,
+    and each line is parsed once.
     """
-    return (lines.select("*", _pinned(R.string_text(F.col(value_col)), "text"))
+    parsed = with_parsed(lines, value_col)
+    text = F.when(F.col(_IS_OBJECT), R.typed_member(F.col(_PARSED), "$.text", "string"))
+    return (parsed.select(*lines.columns, _pinned(text, "text"))
             .where(F.col("text").isNotNull()))
 
 
 def parse_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lenient typed view of each line: ``is_object`` and typed-or-null fields."""
-    value = F.col(value_col)
-    parsed = R.parse_variant(value)
-    is_object = R.is_json_object(value, parsed)
-    return lines.select(
-        "*",
+    parsed, is_object = F.col(_PARSED), F.col(_IS_OBJECT)
+    return with_parsed(lines, value_col).select(
+        *lines.columns,
         is_object.alias("is_object"),
         F.when(is_object, R.typed_member(parsed, "$.id", "long")).alias("id"),
         F.when(is_object, R.typed_member(parsed, "$.text", "string")).alias("text"),
@@ -187,14 +195,16 @@ _NULL_MEMBER_AFTER_COMMA = r',"(?:[^"\\]|\\.)*":null(?=[,}])'
 _NULL_MEMBER_FIRST = r'(?<=\{)"(?:[^"\\]|\\.)*":null(,|(?=\}))'
 
 
-def raw_to_json(value: Column) -> Column:
-    """One-line JSON of a raw JSON object, every null member removed at any depth.
+def raw_to_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """JSON object lines re-serialized on one line, every null member removed.
 
     All other keys, including ones outside the typed schema, keep their
-    values; integers keep full 64-bit precision.  Null for non-objects.
+    values at any depth; integers keep full 64-bit precision.  Adds ``json``
+    and keeps only lines that are JSON objects.
     """
-    parsed = R.parse_variant(value)
-    compact = F.to_json(parsed)
+    compact = F.to_json(F.col(_PARSED))
     without_later = F.regexp_replace(compact, _NULL_MEMBER_AFTER_COMMA, "")
     cleaned = F.regexp_replace(without_later, _NULL_MEMBER_FIRST, "")
-    return F.when(R.is_json_object(value, parsed), cleaned)
+    return (with_parsed(lines, value_col)
+            .where(F.col(_IS_OBJECT))
+            .select(*lines.columns, cleaned.alias("json")))

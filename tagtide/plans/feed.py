@@ -132,9 +132,7 @@ def parse_created_at_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_to_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every JSON object line re-serialized without null members: (seq, json)."""
-    lines = feed_lines(spark, tables_dir)
-    return (lines.select("seq", P.raw_to_json(F.col("value")).alias("json"))
-            .where(F.col("json").isNotNull()))
+    return P.raw_to_json(feed_lines(spark, tables_dir).select("seq", "value")).select("seq", "json")
 
 
 def typed_to_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:

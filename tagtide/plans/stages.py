@@ -64,26 +64,34 @@ def queue_depths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stages
 
-def transform_stage(extract: DataFrame, root: str, producer: str = "transformer") -> tuple[str, str]:
+def transform_stage(extract: DataFrame, root: str, producer: str = "transformer",
+                    batch_id: int | None = None) -> tuple[str, str]:
     """Formalize and enrich extract messages; publish typed posts, quarantine rejects.
 
     Valid posts go to the transform topic as typed JSON with their device;
     every other message goes to ``root/rejects`` with its reason and field.
+    With a ``batch_id`` (a stream's micro-batch) both outputs go under
+    ``batch_id=<id>`` and replace what a failed attempt of that batch wrote.
     Returns (transform topic root, rejects path).
     """
     decoded = extract.withColumn("body", decode_utf8(F.col("value")))
     # Both outputs come from one classification; keep it for the second write.
     checked = P.enrich_device(P.classify_lines(decoded, "body")).persist(StorageLevel.MEMORY_AND_DISK)
     rejects_path = f"{root}/rejects"
+    keyed = "" if batch_id is None else f"/batch_id={batch_id}"
     (checked.where(~F.col("valid"))
      .select("msg_id", "ingest_ts", "reason", "field", F.col("body").alias("value"))
-     .write.mode("append").parquet(rejects_path))
+     .write.mode("overwrite" if keyed else "append").parquet(rejects_path + keyed))
     posts = (checked.where(F.col("valid"))
              .select("msg_id", "ingest_ts",
                       parse_created_at(F.col("post.createdAt")).alias("event_ts"),
                       encode_utf8(P.typed_to_json(F.col("post"))).alias("value")))
     topic_root = f"{root}/topics"
-    topics.publish(topics.envelope(posts, TRANSFORM, producer), topic_root, producer)
+    if keyed:
+        (topics.envelope(posts, TRANSFORM, producer).write.mode("overwrite").partitionBy("routing_key")
+         .parquet(f"{topic_root}/{producer}{keyed}"))
+    else:
+        topics.publish(topics.envelope(posts, TRANSFORM, producer), topic_root, producer)
     checked.unpersist()
     return topic_root, rejects_path
 

@@ -116,7 +116,7 @@ def test_raw_to_json_removes_null_members_at_any_depth(spark):
     # Made-up record with nulls at several depths, a key outside the schema and a 64-bit id.
     value = ('{"a": null, "id": 9223372036854775807, "s": "x\\":null,\\"y", "u": {"b": null, "c": 1},'
              ' "l": [null, {"d": null}], "z": null}')
-    out = _lines(spark, [value]).select(P.raw_to_json(F.col("value")).alias("j")).first().j
+    out = P.raw_to_json(_lines(spark, [value])).first().json
     assert json.loads(out) == {"id": 9223372036854775807, "s": 'x":null,"y', "u": {"c": 1}, "l": [None, {}]}
 
 

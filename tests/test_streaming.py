@@ -62,3 +62,27 @@ def test_ingest_stream_chunks_and_flushes(spark, scratch_dir):
     archived = archive.scan_archive(spark, os.path.join(root, "archive")).count()
     published = spark.read.parquet(os.path.join(root, "topics", "live")).count()
     assert archived == published == 21
+
+
+def test_transform_and_load_streams_chain(spark, scratch_dir):
+    from tagtide.sources import topics
+    from tagtide.streaming import stages as SS
+    from tagtide.streaming.sources import message_stream
+    base = {"createdAt": "Mar 2, 2026 1:04:05 AM", "id": 1, "source": "web", "text": "#a #b",
+            "user": {"id": 2, "name": "n", "screenName": "s", "followersCount": 1, "friendsCount": 1,
+                     "listedCount": 1, "favouritesCount": 1, "statusesCount": 1, "createdAt": "x"}}
+    # Made-up extract messages: two valid posts and one reject.
+    bodies = [json.dumps(base), json.dumps({**base, "text": "#c"}), '{"text": "no user"}']
+    rows = [(i, bytearray(b.encode()), T0 + dt.timedelta(seconds=i)) for i, b in enumerate(bodies)]
+    frame = spark.createDataFrame(rows, "msg_id long, value binary, ingest_ts timestamp")
+    extract_path = os.path.join(scratch_dir, "extract")
+    topics.envelope(frame, "extract", "live").write.parquet(extract_path)
+    root = os.path.join(scratch_dir, "stage")
+    SS.transform_stream(spark, extract_path, root, os.path.join(scratch_dir, "ck1"))
+    SS.transform_stream(spark, extract_path, root, os.path.join(scratch_dir, "ck1"))
+    load_path = SS.load_stream(spark, os.path.join(root, "topics", "transformer"), os.path.join(root, "topics"),
+                               os.path.join(scratch_dir, "ck2"))
+    texts = sorted(json.loads(bytes(r.value))["text"] for r in SS.read_messages(spark, load_path).collect())
+    assert texts == ["#a #b", "#c"]
+    rejects = spark.read.parquet(os.path.join(root, "rejects")).collect()
+    assert [(r.reason, r.field) for r in rejects] == [("missing_field", "createdAt")]
