@@ -7,6 +7,8 @@ the rule a sequential scan, so it runs per stream over the per-batch counts
 only - one small row per batch, never the records themselves - inside
 ``applyInPandas``.  Within a stream the scan jumps from close to close with a
 binary search over prefix sums, so its Python loop runs once per chunk.
+A stream with more batches than fit one task takes the exact distributed
+form in ``chunk_chain`` instead.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.timefmt import bucket_end_ms
 
 DEFAULT_THRESHOLD = 100_000
+# Streams with more batches than this take the distributed chunk chain.
+MAX_SCAN_BATCHES = 5_000_000
 
 CHUNKED_SCHEMA = ("stream_id long, batch_ms long, records long, pending long, flush boolean, "
                   "chunk_ms long, closed boolean")
@@ -93,16 +97,26 @@ def _chunk_stream(threshold: int):
     return scan
 
 
-def assign_chunks(batches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def assign_chunks(batches: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                  max_scan_batches: int = MAX_SCAN_BATCHES) -> DataFrame:
     """Per-batch chunk assignment for (stream_id, batch_ms, records) rows.
 
     Adds ``pending`` (records since the last flush, this batch included),
     ``flush`` (this batch closes a chunk), ``chunk_ms`` (the closing batch, or
-    the last batch of the still-open tail) and ``closed``.
+    the last batch of the still-open tail) and ``closed``.  Streams of up to
+    ``max_scan_batches`` batches are scanned one group each; longer streams
+    take the distributed form in ``chunk_chain``, which gives the same rows.
     """
-    return (batches.select("stream_id", "batch_ms", "records")
-            .groupBy("stream_id")
-            .applyInPandas(_chunk_stream(threshold), CHUNKED_SCHEMA))
+    rows = batches.select("stream_id", "batch_ms", "records")
+    sizes = rows.groupBy("stream_id").agg(F.count(F.lit(1)).alias("_batches"))
+    long_streams = sizes.where(F.col("_batches") > max_scan_batches).select("stream_id")
+    if long_streams.limit(1).count() == 0:
+        return rows.groupBy("stream_id").applyInPandas(_chunk_stream(threshold), CHUNKED_SCHEMA)
+    from tagtide.operators.chunk_chain import assign_chunks_chained
+    short = rows.join(long_streams, "stream_id", "left_anti")
+    long = rows.join(long_streams, "stream_id", "left_semi")
+    scanned = short.groupBy("stream_id").applyInPandas(_chunk_stream(threshold), CHUNKED_SCHEMA)
+    return scanned.unionByName(assign_chunks_chained(long, threshold))
 
 
 def pending_counts(batches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

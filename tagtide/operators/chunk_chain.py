@@ -1,0 +1,125 @@
+"""Size-triggered chunks of very long streams, without one task per stream.
+
+The chunk rule is a scan with reset, but it can be restated over prefix sums.
+With ``P`` the running record count of a stream (strictly increasing, since
+batches hold records), a chunk that starts after base ``b`` closes at the
+first batch whose ``P >= b + threshold``, and that batch's ``P`` is the next
+base.  So the closes are the chain ``0 -> next(0) -> next(next(0)) -> ...``
+of the function ``next(b) = min{P : P >= b + threshold}``.
+
+Every step is a keyed DataFrame job:
+
+1. prefix sums per segment of the stream plus segment offsets;
+2. ``next`` for every base, an as-of lookup done inside threshold-wide buckets
+   of ``P`` (with the first point of a later bucket when a bucket has none);
+3. the chain from 0 by pointer doubling (Wyllie): tables of ``next^(2^k)``
+   built by self-joins, then the chain's members collected level by level,
+   ``O(log n)`` joins in all, each round's table checkpointed;
+4. closes joined back to every batch.
+
+Groups are bounded by a segment of one stream or one bucket of prefix values,
+never a whole stream.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tagtide.session import checkpoint_root
+
+# Width of the stream segments used for prefix sums (one hour of batch time).
+SEGMENT_MS = 3_600_000
+
+
+def _running_sum(frame: DataFrame, value: str, out: str, inclusive: bool = True) -> DataFrame:
+    """Per-stream running sum of ``value`` in batch_ms order, computed per segment."""
+    seg = frame.withColumn("_seg", F.floor(F.col("batch_ms") / SEGMENT_MS))
+    frame_end = 0 if inclusive else -1
+    local = seg.withColumn("_local", F.coalesce(F.sum(value).over(
+        Window.partitionBy("stream_id", "_seg").orderBy("batch_ms")
+        .rowsBetween(Window.unboundedPreceding, frame_end)), F.lit(0)))
+    totals = seg.groupBy("stream_id", "_seg").agg(F.sum(value).alias("_total"))
+    offsets = totals.select("stream_id", "_seg", F.coalesce(F.sum("_total").over(
+        Window.partitionBy("stream_id").orderBy("_seg")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["stream_id", "_seg"])
+            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint"))
+            .drop("_seg", "_local", "_offset"))
+
+
+def _next_base(points: DataFrame, bases: DataFrame, threshold: int) -> DataFrame:
+    """(stream_id, base, nxt): the least point P >= base + threshold, or null."""
+    targets = bases.select("stream_id", "base", (F.col("base") + threshold).alias("_t"))
+    def bucket(c: str):
+        return F.floor(F.col(c) / threshold)
+    merged = (targets.select("stream_id", bucket("_t").alias("_q"), F.col("_t").alias("_v"),
+                             F.lit(0).alias("_kind"), "base", F.lit(None).cast("bigint").alias("_p"))
+              .unionByName(points.select("stream_id", bucket("p").alias("_q"), F.col("p").alias("_v"),
+                                         F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("base"),
+                                         F.col("p").alias("_p"))))
+    # Targets sort before points of equal value, so "first point at or after" includes equality.
+    following = (Window.partitionBy("stream_id", "_q").orderBy("_v", "_kind")
+                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    same_bucket = (merged.withColumn("_hit", F.first("_p", ignorenulls=True).over(following))
+                   .where(F.col("_kind") == 0).select("stream_id", "base", "_q", "_hit"))
+    firsts = points.groupBy("stream_id", bucket("p").alias("_q")).agg(F.min("p").alias("_first"))
+    later = (same_bucket.select("stream_id", "_q").distinct()
+             .join(firsts, ["stream_id", "_q"], "full")
+             .withColumn("_later", F.first("_first", ignorenulls=True).over(
+                 Window.partitionBy("stream_id").orderBy("_q")
+                 .rowsBetween(1, Window.unboundedFollowing)))
+             .select("stream_id", "_q", "_later"))
+    return (same_bucket.join(later, ["stream_id", "_q"], "left")
+            .select("stream_id", "base", F.coalesce("_hit", "_later").alias("nxt")))
+
+
+def _cut(frame: DataFrame) -> DataFrame:
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def chain_closes(points: DataFrame, threshold: int) -> DataFrame:
+    """(stream_id, p): the prefix values at which chunks close, per stream."""
+    bases = points.select("stream_id", F.col("p").alias("base")).unionByName(
+        points.select("stream_id").distinct().select("stream_id", F.lit(0).cast("bigint").alias("base")))
+    jump = _cut(_next_base(points, bases, threshold).withColumnRenamed("nxt", "to"))
+    levels = [jump]
+    while jump.where(F.col("to").isNotNull()).limit(1).count() > 0:
+        twice = (jump.alias("a").join(jump.alias("b"),
+                                      (F.col("a.stream_id") == F.col("b.stream_id")) & (F.col("a.to") == F.col("b.base")),
+                                      "left")
+                 .select(F.col("a.stream_id").alias("stream_id"), F.col("a.base").alias("base"),
+                         F.col("b.to").alias("to")))
+        jump = _cut(twice)
+        levels.append(jump)
+    reached = points.select("stream_id").distinct().select("stream_id", F.lit(0).cast("bigint").alias("base"))
+    for level in reversed(levels):
+        step = (reached.join(level, ["stream_id", "base"])
+                .where(F.col("to").isNotNull())
+                .select("stream_id", F.col("to").alias("base")))
+        reached = _cut(reached.unionByName(step))
+    return reached.where(F.col("base") > 0).select("stream_id", F.col("base").alias("p"))
+
+
+def assign_chunks_chained(batches: DataFrame, threshold: int) -> DataFrame:
+    """Per-batch chunk assignment, same columns as ``batches.assign_chunks``."""
+    prefixed = _running_sum(batches.select("stream_id", "batch_ms", "records"), "records", "p")
+    prefixed = _cut(prefixed)
+    closes = chain_closes(prefixed.select("stream_id", "p"), threshold).withColumn("flush", F.lit(True))
+    marked = (prefixed.join(closes, ["stream_id", "p"], "left")
+              .withColumn("flush", F.coalesce("flush", F.lit(False)))
+              .withColumn("_is_close", F.col("flush").cast("bigint")))
+    indexed = _cut(_running_sum(marked, "_is_close", "_k", inclusive=False))
+    chunk_ends = indexed.where("flush").select("stream_id", "_k", F.col("batch_ms").alias("_close_ms"),
+                                               F.col("p").alias("_close_p"))
+    previous = chunk_ends.select("stream_id", (F.col("_k") + 1).alias("_k"), F.col("_close_p").alias("_base"))
+    last = indexed.groupBy("stream_id").agg(F.max("batch_ms").alias("_last_ms"))
+    return (indexed.join(chunk_ends, ["stream_id", "_k"], "left")
+            .join(previous, ["stream_id", "_k"], "left")
+            .join(last, "stream_id")
+            .select("stream_id", "batch_ms", "records",
+                    (F.col("p") - F.coalesce("_base", F.lit(0))).alias("pending"),
+                    "flush",
+                    F.coalesce("_close_ms", "_last_ms").alias("chunk_ms"),
+                    F.col("_close_ms").isNotNull().alias("closed")))

@@ -73,3 +73,19 @@ def test_chunk_feed_lines_sum_to_feed(spark, sf_mid):
     assert sum(r.lines for r in chunks) == total
     assert all(r.lines >= 250 for r in chunks if r.closed)
     assert sum(1 for r in chunks if not r.closed) <= 1
+
+
+def test_distributed_chain_equals_scan(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for sid in range(3):
+        n = int(rng.integers(1, 400))
+        times = np.cumsum(rng.integers(1, 4000, size=n)) * 1000
+        records = rng.integers(1, 60, size=n)
+        records[rng.integers(0, n)] = 900
+        rows += [(sid, int(t), int(r)) for t, r in zip(times, records)]
+    batches = spark.createDataFrame(rows, "stream_id long, batch_ms long, records long")
+    for threshold in (5, 100, 10_000):
+        scanned = sorted(map(tuple, B.assign_chunks(batches, threshold).collect()))
+        chained = sorted(map(tuple, B.assign_chunks(batches, threshold, max_scan_batches=0).collect()))
+        assert scanned == chained
