@@ -26,7 +26,12 @@ from tagtide.sources import archive, fs, topics
 
 
 class ChunkingIngest:
-    """``foreachBatch`` sink that publishes, stages and archives raw lines."""
+    """``foreachBatch`` sink that publishes, stages and archives raw lines.
+
+    Its state is a few numbers - where the pending batches start, how many
+    records they hold and the last batch's time - saved per batch id; the
+    chunks written are logged one small file each.
+    """
 
     def __init__(self, spark: SparkSession, root: str, threshold: int = DEFAULT_THRESHOLD,
                  producer: str = "live"):
@@ -37,6 +42,7 @@ class ChunkingIngest:
         self.archive_root = f"{root}/archive"
         self.staged = f"{root}/staged"
         self.state_dir = f"{root}/state"
+        self.chunk_log = f"{root}/chunks"
         self.state = self._load_state()
 
     # -- state ---------------------------------------------------------
@@ -46,7 +52,8 @@ class ChunkingIngest:
                    if n.endswith(".json")]
             if ids:
                 return json.loads(fs.read_text(self.spark, f"{self.state_dir}/{max(ids)}.json"))
-        return {"last_batch_id": -1, "pending": [], "pending_records": 0, "chunks": []}
+        return {"last_batch_id": -1, "first_pending": None, "pending_batches": 0,
+                "pending_records": 0, "last_batch_ms": None}
 
     def _save_state(self, batch_id: int) -> None:
         self.state["last_batch_id"] = batch_id
@@ -71,26 +78,29 @@ class ChunkingIngest:
         (topics.envelope(messages, "extract", self.producer)
          .write.mode("overwrite").partitionBy("routing_key")
          .parquet(f"{self.root}/topics/{self.producer}/batch_id={batch_id}"))
-        self.state["pending"].append({"batch_id": batch_id, "batch_ms": batch_ms})
+        if self.state["first_pending"] is None:
+            self.state["first_pending"] = batch_id
+        self.state["pending_batches"] += 1
         self.state["pending_records"] += int(stats["n"])
+        self.state["last_batch_ms"] = batch_ms
         if self.state["pending_records"] >= self.threshold:
             self._write_pending_chunk(closed=True)
         self._save_state(batch_id)
 
     def _write_pending_chunk(self, closed: bool) -> None:
-        pending = self.state["pending"]
-        if not pending:
+        first = self.state["first_pending"]
+        if first is None:
             return
-        chunk_ms = pending[-1]["batch_ms"]
+        chunk_ms = self.state["last_batch_ms"]
         target = archive.chunk_dir(self.archive_root, chunk_ms)
         if not fs.exists(self.spark, f"{target}/_SUCCESS"):
-            paths = [f"{self.staged}/batch_id={p['batch_id']}" for p in pending]
-            lines = self.spark.read.parquet(*paths).orderBy("batch_ms", "seq")
+            staged = self.spark.read.parquet(self.staged)
+            lines = staged.where(F.col("batch_id") >= first).orderBy("batch_ms", "seq")
             archive.write_chunk(lines, self.archive_root, chunk_ms)
-        self.state["chunks"].append({"chunk_ms": chunk_ms, "batches": len(pending),
-                                     "lines": self.state["pending_records"], "closed": closed})
-        self.state["pending"] = []
-        self.state["pending_records"] = 0
+        record = {"chunk_ms": chunk_ms, "batches": self.state["pending_batches"],
+                  "lines": self.state["pending_records"], "closed": closed}
+        fs.write_text(self.spark, f"{self.chunk_log}/{chunk_ms}.json", json.dumps(record))
+        self.state.update(first_pending=None, pending_batches=0, pending_records=0)
 
     def flush(self) -> None:
         """Archive the lines still pending as a last chunk named by its last batch."""
@@ -99,9 +109,10 @@ class ChunkingIngest:
 
     def chunks(self) -> DataFrame:
         """(chunk_ms, batches, lines, closed) of every chunk written so far."""
-        return self.spark.createDataFrame(
-            [(c["chunk_ms"], c["batches"], c["lines"], c["closed"]) for c in self.state["chunks"]],
-            "chunk_ms long, batches long, lines long, closed boolean")
+        schema = "chunk_ms long, batches long, lines long, closed boolean"
+        if not fs.exists(self.spark, self.chunk_log):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(self.chunk_log).orderBy("chunk_ms")
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
