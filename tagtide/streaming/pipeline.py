@@ -1,0 +1,37 @@
+"""The whole pipeline as streams: ingest, transform, load and trending.
+
+Each stage is its own streaming query with its own checkpoint, reading the
+topic directory the previous stage writes, as the separate jobs of the
+original system read their queues:
+
+    landing -> ChunkingIngest -> topics/live (extract) + archive
+            -> transform_stream -> topics/transformer (transform) + rejects
+            -> load_stream -> topics/loader (load)
+            -> trending_stream -> leaderboard
+
+``run_once`` processes what is available in every stage, in order; calling it
+again resumes every stage from its checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from tagtide.operators.batches import DEFAULT_THRESHOLD
+from tagtide.streaming import jobs
+from tagtide.streaming.ingest import run_ingest
+from tagtide.streaming.sources import feed_stream
+from tagtide.streaming.stages import load_stream, transform_stream
+
+
+def run_once(spark: SparkSession, landing: str, root: str, threshold: int = DEFAULT_THRESHOLD,
+             delay: str = jobs.FEED_DELAY, flush_archive: bool = False) -> str:
+    """Run every stage over what has landed; return the leaderboard path."""
+    checkpoints = f"{root}/checkpoints"
+    run_ingest(spark, feed_stream(spark, landing, 1), root, f"{checkpoints}/ingest", threshold,
+               flush_at_end=flush_archive)
+    transform_stream(spark, f"{root}/topics/live", root, f"{checkpoints}/transform")
+    load_stream(spark, f"{root}/topics/transformer", f"{root}/topics", f"{checkpoints}/load")
+    board = f"{root}/leaderboard"
+    jobs.trending_stream(spark, f"{root}/topics/loader", board, f"{checkpoints}/trending", delay)
+    return board
