@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions import text as T
@@ -57,23 +57,19 @@ def rank_by_count(counts: DataFrame, count_col: str = "n", key_col: str = "hasht
                    .checkpoint())
     sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per sort partition: its size is bounded by the partition count.
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(_whole_order("_part")) - F.col("_size")).alias("_offset"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_part", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
     return (sorted_rows.join(F.broadcast(offsets), "_part")
             .withColumn("rank", (F.col("_offset") + F.col("_index") + 1).cast("bigint"))
             .drop("_row_id", "_part", "_index", "_offset"))
 
 
-def _whole_order(col: str):
-    from pyspark.sql import Window
-    return Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def top_k(counts: DataFrame, k: int = 10, count_col: str = "n", key_col: str = "hashtag") -> DataFrame:
-    """The ``k`` rows with the largest count, ties by key ascending, ranked 1..k."""
-    from pyspark.sql import Window
-    best = counts.orderBy(F.col(count_col).desc(), F.col(key_col).asc()).limit(k)
-    return best.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col(count_col).desc(), F.col(key_col).asc()))
-        .cast("bigint"))
+    """The ``k`` rows with the largest count, ties by key ascending, ranked 1..k.
+
+    ``orderBy().limit(k)`` keeps k rows per partition before one task merges
+    them, so only k rows per partition ever move.
+    """
+    order = [F.col(count_col).desc(), F.col(key_col).asc()]
+    best = counts.orderBy(*order).limit(k)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))

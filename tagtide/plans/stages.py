@@ -31,8 +31,8 @@ EXTRACT, TRANSFORM, LOAD = "extract", "transform", "load"
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stage queues' messages, spread over the cores for per-message parsing."""
-    return spread(read_table(spark, tables_dir, "topic_messages"))
+    """The stage queues' messages."""
+    return read_table(spark, tables_dir, "topic_messages")
 
 
 def topic_consume_job(spark: SparkSession, tables_dir: str, queue: str = EXTRACT) -> DataFrame:
@@ -111,7 +111,7 @@ def load_stage(transform: DataFrame, root: str, producer: str = "loader") -> str
 
 def load_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text records of the transform queue, published to the load topic: (msg_id, text)."""
-    transform = topics.consume(topic_messages(spark, tables_dir), TRANSFORM)
+    transform = spread(topics.consume(topic_messages(spark, tables_dir), TRANSFORM))
     root = work_dir(spark, "load")
     topic_root = load_stage(transform, root)
     published = topics.read_topic(spark, topic_root, ["loader"])
@@ -120,7 +120,8 @@ def load_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_queue_trending_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard over the extract queue carried through transform and load."""
-    extract = topics.consume(topic_messages(spark, tables_dir), EXTRACT).select("msg_id", "value", "ingest_ts")
+    extract = spread(topics.consume(topic_messages(spark, tables_dir), EXTRACT)
+                     .select("msg_id", "value", "ingest_ts"))
     return chained_trending(spark, extract, work_dir(spark, "extract-trending"))
 
 

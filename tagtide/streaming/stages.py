@@ -11,7 +11,6 @@ attempt of the same batch wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagtide.plans import stages as ST
 from tagtide.plans import trending as TR

@@ -67,7 +67,6 @@ def test_ingest_stream_chunks_and_flushes(spark, scratch_dir):
 def test_transform_and_load_streams_chain(spark, scratch_dir):
     from tagtide.sources import topics
     from tagtide.streaming import stages as SS
-    from tagtide.streaming.sources import message_stream
     base = {"createdAt": "Mar 2, 2026 1:04:05 AM", "id": 1, "source": "web", "text": "#a #b",
             "user": {"id": 2, "name": "n", "screenName": "s", "followersCount": 1, "friendsCount": 1,
                      "listedCount": 1, "favouritesCount": 1, "statusesCount": 1, "createdAt": "x"}}
