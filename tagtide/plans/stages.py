@@ -121,17 +121,8 @@ def load_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_queue_trending_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard over the extract queue carried through transform and load."""
     extract = spread(topics.consume(topic_messages(spark, tables_dir), EXTRACT)
-                     .select("msg_id", "value", "ingest_ts"))
-    return chained_trending(spark, extract, work_dir(spark, "extract-trending"))
-
-
-def chained_trending(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
-    """Transform, load and trending over extract messages; topics under ``root``."""
-    transform_root, _ = transform_stage(extract, root)
-    transform = topics.consume(topics.read_topic(spark, transform_root, ["transformer"]), TRANSFORM)
-    load_root = load_stage(transform, root)
-    load = topics.read_topic(spark, load_root, ["loader"])
-    return TR.trending_hashtags(load)
+                     .select("msg_id", "ingest_ts", decode_utf8(F.col("value")).alias("value")))
+    return publish_stages(extract, work_dir(spark, "extract-trending"))
 
 
 # ---------------------------------------------------------------- ingest
@@ -181,12 +172,54 @@ def ingest_posts_job(spark: SparkSession, tables_dir: str,
     return ingest(spread(read_table(spark, tables_dir, "feed_lines")), work_dir(spark, "ingest"), threshold)
 
 
+def publish_stages(messages: DataFrame, root: str, publish_extract: bool = False) -> DataFrame:
+    """Transform, load and trending over (msg_id, ingest_ts, value) raw posts, parsing once.
+
+    Every output derives from one classification of each message, kept for
+    its several writes: the extract topic (when ``publish_extract``), the
+    rejects, the transform and load topics, and the leaderboard, which is
+    written to ``root/leaderboard`` and read back.
+    """
+    spark = messages.sparkSession
+    checked = (P.enrich_device(P.classify_lines(messages))
+               .withColumn("event_ts", F.when(F.col("valid"), parse_created_at(F.col("post.createdAt"))))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    topic_root = f"{root}/topics"
+    if publish_extract:
+        extract = checked.select("msg_id", encode_utf8(F.col("value")).alias("value"), "ingest_ts", "event_ts")
+        topics.publish(topics.envelope(extract, EXTRACT, "live"), topic_root, "live")
+    (checked.where(~F.col("valid"))
+     .select("msg_id", "ingest_ts", "reason", "field", "value")
+     .write.parquet(f"{root}/rejects"))
+    valid = checked.where(F.col("valid")).select("msg_id", "ingest_ts", "event_ts", "post")
+    typed = valid.select("msg_id", "ingest_ts", "event_ts", encode_utf8(P.typed_to_json(F.col("post"))).alias("value"))
+    topics.publish(topics.envelope(typed, TRANSFORM, "transformer"), topic_root, "transformer")
+    texts = valid.select("msg_id", "ingest_ts", "event_ts", F.col("post.text").alias("text"))
+    topics.publish(topics.envelope(text_records_json(texts), LOAD, "loader"), topic_root, "loader")
+    board_path = f"{root}/leaderboard"
+    TR.leaderboard_from_texts(texts, "ingest_ts").write.parquet(board_path)
+    checked.unpersist()
+    return spark.read.parquet(board_path)
+
+
 def end_to_end(lines: DataFrame, root: str, threshold: int = BJ.B.DEFAULT_THRESHOLD) -> DataFrame:
-    """From the raw feed to the leaderboard: ingest, transform, load, trending."""
+    """From the raw feed to the leaderboard: ingest, transform, load, trending.
+
+    The batch form chains the stages on one classification of each line: the
+    staged lines are parsed once, and the extract topic, rejects, transform and
+    load topics and the leaderboard all derive from that one frame, which is
+    kept for its several writes.  The leaderboard is written to
+    ``root/leaderboard`` and read back.  ``tagtide.streaming.pipeline`` runs
+    the same stages as separate resumable streams.
+    """
     spark = lines.sparkSession
-    ingest(lines, root, threshold)
-    extract = topics.consume(topics.read_topic(spark, f"{root}/topics", ["live"]), EXTRACT)
-    return chained_trending(spark, extract.select("msg_id", "value", "ingest_ts"), root)
+    tagged = BJ.lines_with_chunks(lines.select("seq", "ingest_ts", "value"), threshold)
+    staged_path = f"{root}/staged"
+    tagged.select("seq", "ingest_ts", "batch_ms", "chunk_ms", "value").write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    archive.write_chunks(staged, f"{root}/archive", order_cols=("batch_ms", "seq"))
+    messages = staged.select(F.col("seq").alias("msg_id"), "ingest_ts", "value")
+    return publish_stages(messages, root, publish_extract=True)
 
 
 def end_to_end_trending_job(spark: SparkSession, tables_dir: str,
