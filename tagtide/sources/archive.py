@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from tagtide.sources import fs
 
 ARCHIVE_GLOB = "tweets/tweets_*/part-*"
+# Concurrent directory renames when publishing staged chunks.
+RENAME_THREADS = 16
 
 
 def chunk_dir(root: str, chunk_ms: int) -> str:
@@ -85,17 +88,20 @@ def write_chunks(lines: DataFrame, root: str, chunk_col: str = "chunk_ms",
                .sortWithinPartitions("chunk_ms", *order_cols)
                .select("chunk_ms", "value"))
     ordered.write.partitionBy("chunk_ms").option("compression", "gzip").text(staging)
-    written = []
     fs.mkdirs(spark, f"{root}/tweets")
-    for name in sorted(fs.list_children(spark, staging)):
-        if not name.startswith("chunk_ms="):
-            continue
-        chunk_ms = int(name.split("=", 1)[1])
+    chunks = sorted(int(name.split("=", 1)[1]) for name in fs.list_children(spark, staging)
+                    if name.startswith("chunk_ms="))
+
+    def publish(chunk_ms: int) -> int:
         target = chunk_dir(root, chunk_ms)
         if fs.exists(spark, target):
             raise FileExistsError(f"archive chunk already exists: {target}")
-        fs.rename(spark, f"{staging}/{name}", target)
-        written.append(chunk_ms)
+        fs.rename(spark, f"{staging}/chunk_ms={chunk_ms}", target)
+        return chunk_ms
+
+    # Renames are metadata calls; issue many at once rather than one by one.
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        written = list(pool.map(publish, chunks))
     fs.delete_own(spark, staging)
     return written
 

@@ -52,7 +52,7 @@ class ChunkingIngest:
                    if n.endswith(".json")]
             if ids:
                 return json.loads(fs.read_text(self.spark, f"{self.state_dir}/{max(ids)}.json"))
-        return {"last_batch_id": -1, "first_pending": None, "pending_batches": 0,
+        return {"last_batch_id": -1, "first_pending": None, "last_pending": None, "pending_batches": 0,
                 "pending_records": 0, "last_batch_ms": None}
 
     def _save_state(self, batch_id: int) -> None:
@@ -83,6 +83,7 @@ class ChunkingIngest:
         self.state["pending_batches"] += 1
         self.state["pending_records"] += int(stats["n"])
         self.state["last_batch_ms"] = batch_ms
+        self.state["last_pending"] = batch_id
         if self.state["pending_records"] >= self.threshold:
             self._write_pending_chunk(closed=True)
         self._save_state(batch_id)
@@ -94,8 +95,11 @@ class ChunkingIngest:
         chunk_ms = self.state["last_batch_ms"]
         target = archive.chunk_dir(self.archive_root, chunk_ms)
         if not fs.exists(self.spark, f"{target}/_SUCCESS"):
-            staged = self.spark.read.parquet(self.staged)
-            lines = staged.where(F.col("batch_id") >= first).orderBy("batch_ms", "seq")
+            # Only the pending batches' own folders are read; empty batches have none.
+            paths = [f"{self.staged}/batch_id={i}" for i in range(first, self.state["last_pending"] + 1)]
+            paths = [p for p in paths if fs.exists(self.spark, p)]
+            lines = (self.spark.read.option("basePath", self.staged).parquet(*paths)
+                     .orderBy("batch_ms", "seq"))
             archive.write_chunk(lines, self.archive_root, chunk_ms)
         record = {"chunk_ms": chunk_ms, "batches": self.state["pending_batches"],
                   "lines": self.state["pending_records"], "closed": closed}
