@@ -58,16 +58,22 @@ def write_counts(counts: DataFrame, sink: str, checkpoint: str,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def leaderboard_writer(sink: str, k: int = W.TOP_K, console: bool = False,
-                       show_rows: int = 100) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function: rank each closed window and append its top k."""
+def leaderboard_writer(sink: str, k: int = W.TOP_K,
+                       console: bool = False) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function: rank each closed window and append its top k.
+
+    With ``console`` every written row is also printed, window by window: at
+    most k rows per window that closed in the batch.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         board = W.leaderboard(batch, k).select("window_end", "hashtag", "n", "rank")
         target = f"{sink}/batch_id={batch_id}"
         board.write.mode("overwrite").parquet(target)
         if console:
             written = batch.sparkSession.read.parquet(target)
-            written.orderBy("window_end", "rank").show(show_rows, truncate=False)
+            rows = written.count()
+            if rows:
+                written.orderBy("window_end", "rank").show(rows, truncate=False)
     return write
 
 
