@@ -136,10 +136,15 @@ def test_payload_utf8_replaces_maximal_subparts(spark):
 def test_created_at_parses_as_utc_or_falls_back(spark):
     values = [_variant(lambda p: p.update(createdAt="Mar 2, 2026 1:04:05 PM")),
               _variant(lambda p: p.update(createdAt="2026-03-02T13:04:05Z")),
-              _variant(lambda p: p.update(createdAt=""))]
+              _variant(lambda p: p.update(createdAt="")),
+              _variant(lambda p: p.update(createdAt="MAR 2, 2026 1:04:05 pm")),
+              _variant(lambda p: p.update(createdAt="Feb 30, 2026 1:04:05 PM")),
+              _variant(lambda p: p.update(createdAt="Dec 31, 2025 12:59:59 AM"))]
     lines = _lines(spark, values).withColumn("ingest_ts", F.lit("2026-03-02 00:00:00").cast("timestamp"))
     rows = {r.seq: r for r in P.with_event_time(P.formalize_posts(lines))
             .select("seq", F.unix_seconds("created_ts").alias("c"), F.unix_seconds("event_ts").alias("e")).collect()}
     assert rows[0].c == 1772456645 and rows[0].e == 1772456645
     assert rows[1].c is None and rows[1].e == 1772409600
     assert rows[2].c is None
+    assert rows[3].c is None and rows[4].c is None
+    assert rows[5].c == 1767142799
