@@ -112,6 +112,17 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return out.drop(_PARSED, _IS_OBJECT, "_verdict")
 
 
+def fail_on_reject(checked: DataFrame) -> DataFrame:
+    """Stop the job at the first line that is not a valid post.
+
+    The check is a filter, so it runs in the task that meets the line and
+    fails the job with the line's reason and field.
+    """
+    message = F.concat(F.lit("rejected line: "), F.col("reason"),
+                       F.lit(" "), F.coalesce(F.col("field"), F.lit("")))
+    return checked.where(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message)))
+
+
 def formalize_posts(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines that are valid typed posts, with the typed ``post`` struct."""
     return (classify_lines(lines, value_col)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagtide.operators import hashtags as H
 from tagtide.operators import posts as P
 from tagtide.operators import windows as W
+from tagtide.session import work_dir
 from tagtide.sources.tables import read_table, spread
 
 
@@ -114,9 +115,21 @@ def device_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.device_counts(P.enrich_device(P.formalize_posts(feed_lines(spark, tables_dir))))
 
 
-def reject_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines failing the typed schema: (seq, reason, field, value)."""
-    return P.reject_quarantine(feed_lines(spark, tables_dir)).select("seq", "reason", "field", "value")
+def reject_quarantine_job(spark: SparkSession, tables_dir: str, on_error: str = "quarantine") -> DataFrame:
+    """Lines failing the typed schema, written to a rejects table: (seq, reason, field, value).
+
+    With ``on_error="fail"`` the job stops at the first rejected line instead.
+    """
+    if on_error == "fail":
+        checked = P.fail_on_reject(P.classify_lines(feed_lines(spark, tables_dir)))
+        checked.write.format("noop").mode("overwrite").save()
+        return spark.createDataFrame([], "seq long, reason string, field string, value string")
+    if on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    path = f"{work_dir(spark, 'rejects')}/rejects"
+    rejects = P.reject_quarantine(feed_lines(spark, tables_dir)).select("seq", "reason", "field", "value")
+    rejects.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

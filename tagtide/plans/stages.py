@@ -65,18 +65,22 @@ def queue_depths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stages
 
 def transform_stage(extract: DataFrame, root: str, producer: str = "transformer",
-                    batch_id: int | None = None) -> tuple[str, str]:
+                    batch_id: int | None = None, on_error: str = "quarantine") -> tuple[str, str]:
     """Formalize and enrich extract messages; publish typed posts, quarantine rejects.
 
     Valid posts go to the transform topic as typed JSON with their device;
     every other message goes to ``root/rejects`` with its reason and field.
     With a ``batch_id`` (a stream's micro-batch) both outputs go under
     ``batch_id=<id>`` and replace what a failed attempt of that batch wrote.
+    With ``on_error="fail"`` the first rejected message fails the job instead.
     Returns (transform topic root, rejects path).
     """
     decoded = extract.withColumn("body", decode_utf8(F.col("value")))
     # Both outputs come from one classification; keep it for the second write.
-    checked = P.enrich_device(P.classify_lines(decoded, "body")).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = P.enrich_device(P.classify_lines(decoded, "body"))
+    if on_error == "fail":
+        checked = P.fail_on_reject(checked)
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     rejects_path = f"{root}/rejects"
     keyed = "" if batch_id is None else f"/batch_id={batch_id}"
     (checked.where(~F.col("valid"))

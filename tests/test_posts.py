@@ -148,3 +148,12 @@ def test_created_at_parses_as_utc_or_falls_back(spark):
     assert rows[2].c is None
     assert rows[3].c is None and rows[4].c is None
     assert rows[5].c == 1767142799
+
+
+def test_fail_on_reject_stops_the_job(spark):
+    import pytest
+    good = P.fail_on_reject(P.classify_lines(_lines(spark, [json.dumps(BASE)])))
+    assert good.count() == 1
+    bad = P.fail_on_reject(P.classify_lines(_lines(spark, [json.dumps(BASE), "{bad"])))
+    with pytest.raises(Exception, match="rejected line: not_json"):
+        bad.collect()
