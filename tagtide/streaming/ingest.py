@@ -123,7 +123,9 @@ def run_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: st
                threshold: int = DEFAULT_THRESHOLD, flush_at_end: bool = False) -> ChunkingIngest:
     """Run the ingest stream over what is available; flush pending lines if asked."""
     sink = ChunkingIngest(spark, root, threshold)
-    query = (stream.writeStream.foreachBatch(sink)
+    # Lines per micro-batch, reported in each progress event as well.
+    observed = stream.observe("ingest_batch", F.count(F.lit(1)).alias("lines"))
+    query = (observed.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -26,6 +26,18 @@ from tagtide.operators import windows as W
 
 DEFAULT_DELAY = "10 seconds"
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming aggregation state in RocksDB (on local disk, checkpointed).
+
+    Window state grows with the number of distinct hashtags per window; the
+    default store keeps it on the JVM heap.  Takes effect for queries started
+    afterwards; a query keeps the store it was first started with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
 
 def sliding_counts_stream(texts: DataFrame, ts_col: str, delay: str = DEFAULT_DELAY,
                           window_seconds: int = W.WINDOW_SECONDS,

@@ -115,3 +115,20 @@ def test_streaming_pipeline_matches_batch_chain(spark, scratch_dir):
     from tagtide.sources import archive
     assert archive.scan_archive(spark, os.path.join(root, "archive")).count() == 7
     assert spark.read.parquet(os.path.join(root, "rejects")).count() == 1
+
+
+def test_rocksdb_state_gives_same_counts(spark, scratch_dir):
+    from tagtide.streaming.windows import use_rocksdb_state
+    landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
+    posts = [_post(1, 0, "#a #b"), _post(2, 4, "#a"), _post(3, 5, "#b #b"), _post(4, 100_000, "end")]
+    _land(spark, landing, posts)
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    use_rocksdb_state(spark)
+    try:
+        jobs.sliding_counts_stream(spark, landing, sink, ckpt, delay="10 seconds", max_files_per_trigger=None)
+        _land(spark, landing, [_post(5, 200_000, "end")])
+        jobs.sliding_counts_stream(spark, landing, sink, ckpt, delay="10 seconds")
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+    got = jobs.read_counts(spark, sink).collect()
+    assert sum(r.n for r in got) == 60 * 5
