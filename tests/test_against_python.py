@@ -106,3 +106,97 @@ def test_pending_counts(spark, tables):
 def test_queue_depths_sum_to_messages(spark, tables):
     depths = stages.queue_depths_job(spark, tables).collect()
     assert sum(r.messages for r in depths) == len(brute.rows(tables, "topic_messages"))
+
+
+def _strip_nulls(value):
+    if isinstance(value, dict):
+        return {k: _strip_nulls(v) for k, v in value.items() if v is not None}
+    if isinstance(value, list):
+        return [_strip_nulls(v) for v in value]
+    return value
+
+
+def _device(source):
+    lowered = source.lower()
+    for keyword in ("android", "iphone", "web"):
+        if keyword in lowered:
+            return keyword
+    return ""
+
+
+def test_raw_to_json(spark, tables):
+    import json
+    got = {r.seq: json.loads(r.json) for r in feed.raw_to_json_job(spark, tables).collect()}
+    want = {}
+    for line in brute.rows(tables, "feed_lines"):
+        obj = brute.as_object(line["value"])
+        if obj is not None:
+            want[line["seq"]] = _strip_nulls(obj)
+    assert got == want
+
+
+def test_typed_to_json(spark, tables):
+    import json
+    got = {r.seq: json.loads(r.json) for r in feed.typed_to_json_job(spark, tables).collect()}
+    want = {}
+    for line in brute.rows(tables, "feed_lines"):
+        if brute.verdict(line["value"])[0] is not None:
+            continue
+        obj = brute.as_object(line["value"])
+        post = {k: obj.get(k) for k, _, _ in brute.POST}
+        post["device"] = _device(obj["source"])
+        post["user"] = {k: obj["user"].get(k) for k, _, _ in brute.USER}
+        want[line["seq"]] = _strip_nulls(post)
+    assert got == want
+
+
+def test_devices(spark, tables):
+    got = {r.seq: r.device for r in feed.classify_device_job(spark, tables).collect()}
+    want = {}
+    for line in brute.rows(tables, "feed_lines"):
+        obj = brute.as_object(line["value"])
+        if obj is not None and isinstance(obj.get("source"), str):
+            want[line["seq"]] = _device(obj["source"])
+    assert got == want
+
+
+def test_payload_utf8(spark, tables):
+    got = {r.msg_id: (r.text, r.valid) for r in stages.payload_utf8_job(spark, tables).collect()}
+    want = {}
+    for m in brute.rows(tables, "topic_messages"):
+        body = m["value"]
+        try:
+            want[m["msg_id"]] = (body.decode("utf-8"), True)
+        except UnicodeDecodeError:
+            want[m["msg_id"]] = (body.decode("utf-8", "replace"), False)
+    assert got == want
+
+
+def test_parse_created_at(spark, tables):
+    import datetime as dt
+    import re
+    shape = re.compile(r"\A(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [1-9][0-9]?, [0-9]{4} "
+                       r"(1[0-2]|[1-9]):[0-5][0-9]:[0-5][0-9] (AM|PM)\Z")
+    got = {r.seq: (r.created_ts, r.event_ts) for r in feed.parse_created_at_job(spark, tables).collect()}
+    want = {}
+    for line in brute.rows(tables, "feed_lines"):
+        if brute.verdict(line["value"])[0] is not None:
+            continue
+        created = brute.as_object(line["value"])["createdAt"]
+        ts = None
+        if shape.match(created):
+            try:
+                ts = dt.datetime.strptime(created, "%b %d, %Y %I:%M:%S %p")
+            except ValueError:
+                ts = None
+        arrival = line["ingest_ts"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        want[line["seq"]] = (ts, ts or arrival)
+    assert got == want
+
+
+def test_batch_counts(spark, tables):
+    got = {r.batch_ms: r.n for r in batches.batch_counts_job(spark, tables).collect()}
+    want = collections.Counter()
+    for line in brute.rows(tables, "feed_lines"):
+        want[(int(brute.epoch(line["ingest_ts"]) // 1) + 1) * 1000] += 1
+    assert got == dict(want)
