@@ -85,6 +85,14 @@ def _partitioned_schema() -> T.StructType:
                         + [T.StructField("routing_key", T.StringType())])
 
 
+def _bound_keys(bindings: DataFrame) -> DataFrame:
+    """(``_bound_key``, queue) of the bindings, broadcast when under the size bound."""
+    keyed = bindings.select(F.col("routing_key").alias("_bound_key"), "queue")
+    if keyed.limit(MAX_BROADCAST_BINDINGS + 1).count() <= MAX_BROADCAST_BINDINGS:
+        keyed = F.broadcast(keyed)
+    return keyed
+
+
 def route(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """Pair each message with every queue bound to its routing key.
 
@@ -92,25 +100,23 @@ def route(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     unbound keys match nothing.  The bindings side is broadcast when its
     size is under ``MAX_BROADCAST_BINDINGS``, else joined by shuffle.
     """
-    keyed = bindings.select(F.col("routing_key").alias("_bound_key"), "queue")
-    n_bindings = keyed.limit(MAX_BROADCAST_BINDINGS + 1).count()
-    if n_bindings <= MAX_BROADCAST_BINDINGS:
-        keyed = F.broadcast(keyed)
+    keyed = _bound_keys(bindings)
     return messages.join(keyed, messages["routing_key"] == keyed["_bound_key"], "inner").drop("_bound_key")
 
 
 def queue_depths(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """Messages routed to each bound queue (0 when none), plus a null-queue row
-    counting the messages no binding routes."""
-    routed = route(messages, bindings)
-    per_queue = routed.groupBy("queue").agg(F.count(F.lit(1)).alias("messages"))
-    queues = bindings.select("queue").distinct()
-    bound = (queues.join(per_queue, "queue", "left")
-             .select("queue", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")))
-    keys = bindings.select(F.col("routing_key").alias("_bound_key")).distinct()
-    if keys.limit(MAX_BROADCAST_BINDINGS + 1).count() <= MAX_BROADCAST_BINDINGS:
-        keys = F.broadcast(keys)
-    unrouted = (messages.join(keys, messages["routing_key"] == keys["_bound_key"], "left_anti")
-                .agg(F.count(F.lit(1)).cast("bigint").alias("messages"))
-                .select(F.lit(None).cast("string").alias("queue"), "messages"))
-    return bound.unionByName(unrouted)
+    counting the messages no binding routes.
+
+    One outer join of the messages with the bindings: an unrouted message
+    gets a null queue, so a single aggregation counts every queue and the
+    dropped messages together.
+    """
+    keyed = _bound_keys(bindings)
+    routed = messages.join(keyed, messages["routing_key"] == keyed["_bound_key"], "left")
+    counts = routed.groupBy("queue").agg(F.count(F.lit(1)).alias("messages"))
+    spark = messages.sparkSession
+    queues = (bindings.select("queue").distinct()
+              .unionByName(spark.createDataFrame([(None,)], "queue string")))
+    return (queues.join(counts, queues["queue"].eqNullSafe(counts["queue"]), "left")
+            .select(queues["queue"], F.coalesce(counts["messages"], F.lit(0)).cast("bigint").alias("messages")))
