@@ -213,7 +213,7 @@ def end_to_end(lines: DataFrame, root: str, threshold: int = BJ.B.DEFAULT_THRESH
     staged lines are parsed once, and the extract topic, rejects, transform and
     load topics and the leaderboard all derive from that one frame, which is
     kept for its several writes.  The leaderboard is written to
-    ``root/leaderboard`` and read back.  ``tagtide.streaming.pipeline`` runs
+    ``root/leaderboard`` and read back.  ``tagtide.streaming.stage_chain`` runs
     the same stages as separate resumable streams.
     """
     spark = lines.sparkSession

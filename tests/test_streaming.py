@@ -87,9 +87,9 @@ def test_transform_and_load_streams_chain(spark, scratch_dir):
     assert [(r.reason, r.field) for r in rejects] == [("missing_field", "createdAt")]
 
 
-def test_streaming_pipeline_matches_batch_chain(spark, scratch_dir):
+def test_stage_chain_streams_match_batch_chain(spark, scratch_dir):
     from tagtide.plans import stages as ST
-    from tagtide.streaming import pipeline
+    from tagtide.streaming import stage_chain
     user = {"id": 2, "name": "n", "screenName": "s", "followersCount": 1, "friendsCount": 1,
             "listedCount": 1, "favouritesCount": 1, "statusesCount": 1, "createdAt": "x"}
 
@@ -102,12 +102,12 @@ def test_streaming_pipeline_matches_batch_chain(spark, scratch_dir):
     second = [post(4, 5, "#b #b"), post(5, 299, "#c"), post(6, 300, "#a")]
     landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "pipe")
     _land(spark, landing, first)
-    pipeline.run_once(spark, landing, root, threshold=3, delay="10 seconds")
+    stage_chain.run_once(spark, landing, root, threshold=3, delay="10 seconds")
     _land(spark, landing, second)
-    pipeline.run_once(spark, landing, root, threshold=3, delay="10 seconds")
+    stage_chain.run_once(spark, landing, root, threshold=3, delay="10 seconds")
     # A valid post with no hashtags, far in the future, closes every window.
     _land(spark, landing, [post(7, 100_000, "")])
-    board = pipeline.run_once(spark, landing, root, threshold=3, delay="10 seconds", flush_archive=True)
+    board = stage_chain.run_once(spark, landing, root, threshold=3, delay="10 seconds", flush_archive=True)
     got = sorted(tuple(r) for r in jobs.read_leaderboard(spark, board).collect())
     lines = spark.createDataFrame(first + second, "seq long, ingest_ts timestamp, value string")
     want = sorted(tuple(r) for r in ST.end_to_end(lines, os.path.join(scratch_dir, "batch"), 3).collect())
