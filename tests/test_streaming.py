@@ -132,3 +132,24 @@ def test_rocksdb_state_gives_same_counts(spark, scratch_dir):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
     got = jobs.read_counts(spark, sink).collect()
     assert sum(r.n for r in got) == 60 * 5
+
+
+def test_trending_stream_by_event_time(spark, scratch_dir):
+    from tagtide.plans import trending as TR
+    from tagtide.sources import topics
+    # Made-up load messages; the replayed one arrives an hour after it was posted.
+    rows = [(1, '{"text": "#a #b"}', 0, 0), (2, '{"text": "#a"}', 4, 4), (3, '{"text": "#b"}', 3600, 6),
+            (4, '{"text": ""}', 200_000, 200_000)]
+    frame = spark.createDataFrame(
+        [(i, bytearray(b.encode()), T0 + dt.timedelta(seconds=a), T0 + dt.timedelta(seconds=e))
+         for i, b, a, e in rows], "msg_id long, value binary, ingest_ts timestamp, event_ts timestamp")
+    topic = os.path.join(scratch_dir, "load")
+    topics.envelope(frame, "load", "loader").write.parquet(topic)
+    sink = os.path.join(scratch_dir, "board")
+    jobs.trending_stream(spark, topic, sink, os.path.join(scratch_dir, "ck"), delay="2 hours",
+                         time_col="event_ts", max_files_per_trigger=None)
+    got = sorted(tuple(r) for r in jobs.read_leaderboard(spark, sink).collect())
+    texts = frame.where("msg_id < 4").select("event_ts", F.get_json_object(
+        F.col("value").cast("string"), "$.text").alias("text"))
+    want = sorted(tuple(r) for r in TR.leaderboard_from_texts(texts, "event_ts").collect())
+    assert got == want and (int(T0.timestamp()) + 10, "#b", 2, 2) in got
