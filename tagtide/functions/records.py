@@ -73,17 +73,7 @@ def has_kind(sub: Column, kind: str) -> Column:
     raise ValueError(f"unknown kind {kind}")
 
 
-def is_missing(sub: Column) -> Column:
-    """True when the member is absent or JSON null."""
-    return sub.isNull() | F.is_variant_null(sub)
-
-
 def typed_member(parsed: Column, path: str, kind: str) -> Column:
     """The value at ``path`` when it has JSON ``kind``, else null."""
     sub = member(parsed, path)
     return F.when(has_kind(sub, kind), F.try_variant_get(sub, "$", SPARK_TYPE[kind]))
-
-
-def is_object_member(parsed: Column, path: str) -> Column:
-    """True when the member at ``path`` is a JSON object."""
-    return F.try_variant_get(parsed, path, "map<string,variant>").isNotNull()

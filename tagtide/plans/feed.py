@@ -93,10 +93,6 @@ def classify_device_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("seq", classify_device(F.col("source")).alias("device")))
 
 
-def classified_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.classify_lines(feed_lines(spark, tables_dir))
-
-
 def formalize_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid typed posts of the feed, flattened: seq plus the typed fields."""
     posts = P.formalize_posts(feed_lines(spark, tables_dir))

@@ -153,3 +153,20 @@ def test_trending_stream_by_event_time(spark, scratch_dir):
         F.col("value").cast("string"), "$.text").alias("text"))
     want = sorted(tuple(r) for r in TR.leaderboard_from_texts(texts, "event_ts").collect())
     assert got == want and (int(T0.timestamp()) + 10, "#b", 2, 2) in got
+
+
+def test_text_landing_stream_stamps_arrival(spark, scratch_dir):
+    from tagtide.streaming.sources import stamp_batches, text_landing_stream
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    # Made-up raw lines, one of them empty and one cut off.
+    with open(os.path.join(landing, "part-0.txt"), "w", encoding="utf-8") as out:
+        out.write('{"text": "#a"}\n\n{"text": "日本\r"}\n{"cut\n')
+    sink = os.path.join(scratch_dir, "sink")
+    query = (stamp_batches(text_landing_stream(spark, landing)).writeStream.format("parquet")
+             .option("path", sink).option("checkpointLocation", os.path.join(scratch_dir, "ck"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = spark.read.parquet(sink).collect()
+    assert sorted(r.value for r in rows) == sorted(['{"text": "#a"}', "", '{"text": "日本\r"}', '{"cut'])
+    assert all(r.ingest_ts is not None and r.batch_ms % 1000 == 0 for r in rows)
