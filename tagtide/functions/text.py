@@ -48,3 +48,14 @@ def hashtags(text: Column) -> Column:
     words never become rows.
     """
     return F.filter(F.regexp_extract_all(text, F.lit(HASHTAG_TOKEN), 0), is_latin_hashtag)
+
+
+def may_hold_hashtag(raw: Column) -> Column:
+    """False only for a raw JSON line that cannot yield a hashtag.
+
+    A hashtag needs a '#' in the decoded text, which the raw line holds either
+    as '#' or as the JSON escape \\u0023.  Lines without either are dropped
+    before parsing in batch jobs that only count hashtags.  Streams do not use
+    it: rows without hashtags must still reach the watermark.
+    """
+    return raw.contains("#") | raw.contains("\\u0023")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.text import may_hold_hashtag
 from tagtide.operators import hashtags as H
 from tagtide.operators import posts as P
 from tagtide.operators import windows as W
@@ -27,8 +28,13 @@ def feed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(seq, ingest_ts, hashtag): one row per counted hashtag occurrence."""
-    return H.explode_hashtags(feed_texts(spark, tables_dir))
+    """(seq, ingest_ts, hashtag): one row per counted hashtag occurrence.
+
+    Lines that cannot hold a hashtag are dropped before they are parsed.
+    """
+    lines = read_table(spark, tables_dir, "feed_lines").where(may_hold_hashtag(F.col("value")))
+    texts = P.project_text(spread(lines)).select("seq", "ingest_ts", "text")
+    return H.explode_hashtags(texts)
 
 
 def project_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,8 +48,14 @@ def tokenize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens that start with '#': (seq, pos, token)."""
-    return H.filter_hashtags(tokenize_job(spark, tables_dir))
+    """Tokens that start with '#': (seq, pos, token).
+
+    A line without '#' has no such token, so it is dropped before parsing;
+    positions count every token of the remaining texts.
+    """
+    lines = read_table(spark, tables_dir, "feed_lines").where(may_hold_hashtag(F.col("value")))
+    texts = P.project_text(spread(lines)).select("seq", "text")
+    return H.filter_hashtags(H.tokenize(texts)).select("seq", "pos", "token")
 
 
 def filter_latin_job(spark: SparkSession, tables_dir: str) -> DataFrame:

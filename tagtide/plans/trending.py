@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.text import may_hold_hashtag
 from tagtide.functions.timefmt import parse_created_at
 from tagtide.functions.utf8 import decode_utf8
 from tagtide.operators import hashtags as H
@@ -39,9 +40,15 @@ def leaderboard_from_texts(texts: DataFrame, ts_col: str, k: int = W.TOP_K,
     return W.trending(tags, ts_col, k, window_seconds, slide_seconds)
 
 
+def text_records_with_hashtags(messages: DataFrame) -> DataFrame:
+    """``text_records`` of the messages whose body can hold a hashtag at all."""
+    decoded = messages.withColumn("_body", decode_utf8(F.col("value")))
+    return P.project_text(decoded.where(may_hold_hashtag(F.col("_body"))), "_body").drop("_body")
+
+
 def trending_hashtags(messages: DataFrame, k: int = W.TOP_K) -> DataFrame:
     """Leaderboard over the text records of the load queue, by arrival time."""
-    load = text_records(topics.consume(messages, LOAD_QUEUE))
+    load = text_records_with_hashtags(topics.consume(messages, LOAD_QUEUE))
     return leaderboard_from_texts(load, "ingest_ts", k)
 
 
@@ -54,15 +61,16 @@ def trending_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time_trending(lines: DataFrame, k: int = W.TOP_K) -> DataFrame:
     """Leaderboard of valid posts timed by createdAt (else arrival)."""
-    posts = P.with_event_time(P.formalize_posts(lines))
+    candidates = lines.where(may_hold_hashtag(F.col("value")))
+    posts = P.with_event_time(P.formalize_posts(candidates))
     texts = posts.select("event_ts", F.col("post.text").alias("text"))
     return leaderboard_from_texts(texts, "event_ts", k)
 
 
 def trending_hashtags_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard over the landing feed, timed by each post's createdAt."""
-    lines = spread(read_table(spark, tables_dir, "feed_lines").select("value", "ingest_ts"))
-    return event_time_trending(lines)
+    lines = read_table(spark, tables_dir, "feed_lines").select("value", "ingest_ts")
+    return event_time_trending(spread(lines.where(may_hold_hashtag(F.col("value")))))
 
 
 def archive_backfill_trending(archive: DataFrame, k: int = W.TOP_K) -> DataFrame:
@@ -71,7 +79,7 @@ def archive_backfill_trending(archive: DataFrame, k: int = W.TOP_K) -> DataFrame
     Posts whose createdAt does not parse are skipped: an archive line has no
     arrival time to fall back to.
     """
-    posts = P.formalize_posts(archive.select("value"))
+    posts = P.formalize_posts(archive.select("value").where(may_hold_hashtag(F.col("value"))))
     timed = (posts.withColumn("created_ts", parse_created_at(F.col("post.createdAt")))
              .where(F.col("created_ts").isNotNull())
              .select("created_ts", F.col("post.text").alias("text")))
@@ -80,4 +88,5 @@ def archive_backfill_trending(archive: DataFrame, k: int = W.TOP_K) -> DataFrame
 
 def archive_trending_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Past leaderboards rebuilt from the archive lines."""
-    return archive_backfill_trending(spread(read_table(spark, tables_dir, "archive_lines")))
+    lines = read_table(spark, tables_dir, "archive_lines").select("value")
+    return archive_backfill_trending(spread(lines.where(may_hold_hashtag(F.col("value")))))
