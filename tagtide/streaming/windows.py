@@ -62,12 +62,32 @@ def watermarked(stream: DataFrame, ts_col: str, delay: str = DEFAULT_DELAY) -> D
     return stream.withWatermark(ts_col, delay)
 
 
-def write_counts(counts: DataFrame, sink: str, checkpoint: str,
-                 trigger: dict | None = None) -> StreamingQuery:
+def start_with_state_partitions(writer, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose state is split into ``state_partitions`` parts.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint.  The setting is applied only while the query starts; the
+    query runs on its own copy of the session settings.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def write_counts(counts: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Append closed windows' counts to a Parquet sink (exactly once per window)."""
     writer = (counts.writeStream.outputMode("append").format("parquet")
-              .option("path", sink).option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+              .option("path", sink).option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return start_with_state_partitions(writer, counts.sparkSession, state_partitions)
 
 
 def leaderboard_writer(sink: str, k: int = W.TOP_K,
@@ -90,9 +110,11 @@ def leaderboard_writer(sink: str, k: int = W.TOP_K,
 
 
 def write_leaderboard(counts: DataFrame, sink: str, checkpoint: str, k: int = W.TOP_K,
-                      console: bool = False, trigger: dict | None = None) -> StreamingQuery:
+                      console: bool = False, trigger: dict | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Run the leaderboard of closed windows into ``sink``; resumable from ``checkpoint``."""
     writer = (counts.writeStream.outputMode("append")
               .foreachBatch(leaderboard_writer(sink, k, console))
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+              .option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return start_with_state_partitions(writer, counts.sparkSession, state_partitions)
