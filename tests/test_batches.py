@@ -16,24 +16,28 @@ def test_chunk_scan_example():
 
 
 def _brute_chunks(records, threshold):
-    out, pending, start = [], 0, 0
+    """Sequential rule: pending after each batch and the chunk index of each batch."""
+    pending, chunk, out_pending, out_chunk, closes = 0, 0, [], [], []
     for i, r in enumerate(records):
         pending += r
+        out_pending.append(pending)
+        out_chunk.append(chunk)
         if pending >= threshold:
-            out.append((start, i, pending))
-            pending, start = 0, i + 1
-    return out, pending
+            closes.append(i)
+            pending, chunk = 0, chunk + 1
+    return closes, out_pending, out_chunk
 
 
 def test_chunk_scan_matches_sequential_rule():
     rng = np.random.default_rng(7)
-    for _ in range(200):
+    for _ in range(300):
         records = rng.integers(1, 50, size=rng.integers(1, 60))
         threshold = int(rng.integers(1, 200))
-        closes, pending, _ = B.chunk_scan(records, threshold)
-        want, tail = _brute_chunks(records.tolist(), threshold)
-        assert closes.tolist() == [c for _, c, _ in want]
-        assert (int(pending[-1]) if not len(closes) or closes[-1] != len(records) - 1 else 0) in (tail, 0)
+        closes, pending, chunk_of = B.chunk_scan(records, threshold)
+        want_closes, want_pending, want_chunk = _brute_chunks(records.tolist(), threshold)
+        assert closes.tolist() == want_closes
+        assert pending.tolist() == want_pending
+        assert chunk_of.tolist() == want_chunk
 
 
 def _log(spark, rows):
