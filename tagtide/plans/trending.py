@@ -90,3 +90,14 @@ def archive_trending_backfill_job(spark: SparkSession, tables_dir: str) -> DataF
     """Past leaderboards rebuilt from the archive lines."""
     lines = read_table(spark, tables_dir, "archive_lines").select("value")
     return archive_backfill_trending(spread(lines.where(may_hold_hashtag(F.col("value")))))
+
+
+def archive_backfill_from_files(spark: SparkSession, archive_root: str, k: int = W.TOP_K) -> DataFrame:
+    """Past leaderboards rebuilt from the gzip files of an archive root.
+
+    Every chunk and pack is read as text (a line stored twice counts twice);
+    no line numbers are needed, so the files are read once.
+    """
+    from tagtide.sources.archive import ARCHIVE_GLOB
+    lines = spark.read.option("lineSep", "\n").text(f"{archive_root}/{ARCHIVE_GLOB}")
+    return archive_backfill_trending(lines.where(may_hold_hashtag(F.col("value"))), k)

@@ -69,3 +69,20 @@ def test_write_chunks_names_directories_by_chunk(spark, scratch_dir):
     assert sorted(written) == [7000, 8000]
     scanned = archive.scan_archive(spark, os.path.join(scratch_dir, "a")).collect()
     assert sorted(r.value for r in scanned) == sorted(LINES)
+
+
+def test_backfill_from_files_equals_backfill_from_lines(spark, scratch_dir):
+    from tagtide.plans import trending
+    # Made-up archived posts: one valid, repeated; one with an unparsable createdAt; one invalid.
+    user = ('{"id": 1, "name": "n", "screenName": "s", "followersCount": 1, "friendsCount": 1, "listedCount": 1,'
+            ' "favouritesCount": 1, "statusesCount": 1, "createdAt": "x"}')
+    good = ('{"createdAt": "Mar 2, 2026 1:04:05 AM", "id": 1, "text": "#a #b", "source": "web", "user": '
+            + user + "}")
+    junk_time = good.replace("Mar 2, 2026 1:04:05 AM", "junk")
+    lines = [good, good, junk_time, '{"text": "#a"}']
+    root = os.path.join(scratch_dir, "archive")
+    archive.write_chunk(_lines(spark, lines), root, 1000)
+    from_files = sorted(map(tuple, trending.archive_backfill_from_files(spark, root).collect()))
+    from_rows = sorted(map(tuple, trending.archive_backfill_trending(_lines(spark, lines)).collect()))
+    assert from_files == from_rows
+    assert len(from_files) == 120 and all(r[2] == 2 for r in from_files)
