@@ -26,11 +26,11 @@ from tagtide.streaming.stages import load_stream, transform_stream
 
 def run_once(spark: SparkSession, landing: str, root: str, threshold: int = DEFAULT_THRESHOLD,
              delay: str = jobs.FEED_DELAY, flush_archive: bool = False,
-             state_partitions: int | None = None) -> str:
+             state_partitions: int | None = None, max_files_per_trigger: int | None = None) -> str:
     """Run every stage over what has landed; return the leaderboard path."""
     checkpoints = f"{root}/checkpoints"
-    run_ingest(spark, feed_stream(spark, landing, 1), root, f"{checkpoints}/ingest", threshold,
-               flush_at_end=flush_archive)
+    run_ingest(spark, feed_stream(spark, landing, max_files_per_trigger), root, f"{checkpoints}/ingest",
+               threshold, flush_at_end=flush_archive)
     transform_stream(spark, f"{root}/topics/live", root, f"{checkpoints}/transform")
     load_stream(spark, f"{root}/topics/transformer", f"{root}/topics", f"{checkpoints}/load")
     board = f"{root}/leaderboard"
