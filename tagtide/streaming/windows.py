@@ -16,6 +16,7 @@ rows older than the watermark are dropped as late.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import gcd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +46,17 @@ def sliding_counts_stream(texts: DataFrame, ts_col: str, delay: str = DEFAULT_DE
     """Streaming (window_end, hashtag, n) from a stream with ``text`` and ``ts_col``.
 
     ``texts`` must already carry the watermark on ``ts_col`` (see
-    ``watermarked``); the panes are ``slide_seconds`` wide.
+    ``watermarked``); panes are gcd(window, slide) seconds wide, so every pane
+    lies wholly inside or outside each window.
     """
+    pane_seconds = gcd(window_seconds, slide_seconds)
     tags = texts.select(F.col(ts_col).alias("ts"), F.explode(T.hashtags(F.col("text"))).alias("hashtag"))
-    panes = (tags.groupBy(F.window("ts", f"{slide_seconds} seconds").alias("pane"), "hashtag")
+    panes = (tags.groupBy(F.window("ts", f"{pane_seconds} seconds").alias("pane"), "hashtag")
              .agg(F.count(F.lit(1)).alias("n")))
+    # Window ends fall on multiples of the slide: starts are offset by -window mod slide.
+    offset = (-window_seconds) % slide_seconds
     windows = (panes.groupBy(F.window(F.window_time("pane"), f"{window_seconds} seconds",
-                                      f"{slide_seconds} seconds").alias("w"), "hashtag")
+                                      f"{slide_seconds} seconds", f"{offset} seconds").alias("w"), "hashtag")
                .agg(F.sum("n").alias("n")))
     return windows.select(F.unix_seconds(F.col("w.end")).alias("window_end"), "hashtag",
                           F.col("n").cast("bigint").alias("n"))

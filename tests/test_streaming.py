@@ -170,3 +170,17 @@ def test_text_landing_stream_stamps_arrival(spark, scratch_dir):
     rows = spark.read.parquet(sink).collect()
     assert sorted(r.value for r in rows) == sorted(['{"text": "#a"}', "", '{"text": "日本\r"}', '{"cut'])
     assert all(r.ingest_ts is not None and r.batch_ms % 1000 == 0 for r in rows)
+
+
+def test_stream_windows_with_slide_not_dividing_window(spark, scratch_dir):
+    landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
+    posts = [_post(1, 0, "#a"), _post(2, 3, "#a #b"), _post(3, 11, "#b"), _post(4, 100_000, "end")]
+    _land(spark, landing, posts)
+    jobs.sliding_counts_stream(spark, landing, sink, ckpt, delay="1 second", window_seconds=30, slide_seconds=7)
+    _land(spark, landing, [_post(5, 200_000, "end")])
+    jobs.sliding_counts_stream(spark, landing, sink, ckpt, delay="1 second", window_seconds=30, slide_seconds=7)
+    got = sorted(tuple(r) for r in jobs.read_counts(spark, sink).collect())
+    texts = spark.createDataFrame(posts[:3], "seq long, ingest_ts timestamp, value string")
+    tags = H.explode_hashtags(texts.select("ingest_ts", F.get_json_object("value", "$.text").alias("text")))
+    want = sorted(tuple(r) for r in W.sliding_counts(tags, "ingest_ts", 30, 7).collect())
+    assert got == want and len(got) > 0
