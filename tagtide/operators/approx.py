@@ -1,10 +1,11 @@
 """Approximate top-k hashtags per sliding window with bounded count error.
 
-Each 5-second pane keeps a Misra-Gries summary of ``counters`` entries: its
-exact hashtag counts minus the (counters+1)-th largest count, positive
-entries only; the amount subtracted is the pane's decrement.  Summaries are
-mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012): a window sums
-the summaries of its 60 panes and trims to ``counters`` entries again.  For a
+Each pane (the gcd of window and slide: 5 seconds by default) keeps a
+Misra-Gries summary of ``counters`` entries: its exact hashtag counts minus
+the (counters+1)-th largest count, positive entries only; the amount
+subtracted is the pane's decrement.  Summaries are mergeable (Agarwal et al.,
+"Mergeable Summaries", PODS 2012): a window sums the summaries of its panes
+(60 of them by default) and trims to ``counters`` entries again.  For a
 hashtag with true count n in a window of N occurrences, its summed counter
 plus the window's total pane decrement is an estimate with
 ``n <= n_est <= n + N / (counters + 1)``.  Only ``counters + 1`` rows per
@@ -14,6 +15,8 @@ number of distinct hashtags.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +50,7 @@ def approx_trending(tags: DataFrame, ts_col: str, k: int = W.TOP_K,
                     window_seconds: int = W.WINDOW_SECONDS,
                     slide_seconds: int = W.SLIDE_SECONDS) -> DataFrame:
     """(window_end, hashtag, n_est, rank): top ``k`` per window by estimated count."""
-    pane = slide_seconds
+    pane = gcd(window_seconds, slide_seconds)
     panes = W.pane_counts(tags, ts_col, pane)
     summary, decrements = pane_summaries(panes, counters)
     summed = (_fan_out(summary, pane, window_seconds, slide_seconds)

@@ -94,3 +94,11 @@ def test_approximate_top_k_error_bounds(spark):
         for c, tag in items:
             if c > tenth + 2 * total[end] / (counters + 1):
                 assert tag in tops[end]
+
+
+def test_approximate_top_k_with_slide_not_dividing_window(spark):
+    posts = [(s, "#a #b" if s % 2 else "#a") for s in range(0, 120, 3)]
+    tags = _tags(spark, posts)
+    est = {(r.window_end, r.hashtag): r.n_est for r in approx.approx_trending(tags, "ts", 10, 1000, 30, 7).collect()}
+    exact = {(r.window_end, r.hashtag): r.n for r in W.sliding_counts(tags, "ts", 30, 7).collect()}
+    assert est == exact
