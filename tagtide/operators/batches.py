@@ -105,7 +105,8 @@ def assign_chunks(batches: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     ``flush`` (this batch closes a chunk), ``chunk_ms`` (the closing batch, or
     the last batch of the still-open tail) and ``closed``.  Streams of up to
     ``max_scan_batches`` batches are scanned one group each; longer streams
-    take the distributed form in ``chunk_chain``, which gives the same rows.
+    take the distributed form in ``chunk_chain``, which gives the same rows
+    for batches that hold records.
     """
     rows = batches.select("stream_id", "batch_ms", "records")
     sizes = rows.groupBy("stream_id").agg(F.count(F.lit(1)).alias("_batches"))

@@ -103,7 +103,11 @@ def chain_closes(points: DataFrame, threshold: int) -> DataFrame:
 
 
 def assign_chunks_chained(batches: DataFrame, threshold: int) -> DataFrame:
-    """Per-batch chunk assignment, same columns as ``batches.assign_chunks``."""
+    """Per-batch chunk assignment, same columns as ``batches.assign_chunks``.
+
+    Batches must hold records (as ``skip_empty_batches`` and ``batch_counts``
+    give): prefix sums then increase strictly and name their batch.
+    """
     prefixed = _running_sum(batches.select("stream_id", "batch_ms", "records"), "records", "p")
     prefixed = _cut(prefixed)
     closes = chain_closes(prefixed.select("stream_id", "p"), threshold).withColumn("flush", F.lit(True))
