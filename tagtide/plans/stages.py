@@ -24,7 +24,7 @@ from tagtide.operators import posts as P
 from tagtide.plans import batches as BJ
 from tagtide.plans import trending as TR
 from tagtide.session import work_dir
-from tagtide.sources import archive, topics
+from tagtide.sources import archive, fs, topics
 from tagtide.sources.tables import read_table, spread
 
 EXTRACT, TRANSFORM, LOAD = "extract", "transform", "load"
@@ -131,7 +131,7 @@ def extract_queue_trending_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- ingest
 
-def publish_lines(lines: DataFrame, topic_root: str, producer: str = "live") -> str:
+def publish_lines(lines: DataFrame, topic_root: str, producer: str = "live", mode: str = "append") -> str:
     """Publish raw lines to the extract topic: one persistent message per line.
 
     ``event_ts`` is the parsed createdAt of valid posts, else null.
@@ -142,7 +142,7 @@ def publish_lines(lines: DataFrame, topic_root: str, producer: str = "live") ->
         encode_utf8(F.col("value")).alias("value"),
         "ingest_ts",
         F.when(F.col("valid"), parse_created_at(F.col("post.createdAt"))).alias("event_ts"))
-    return topics.publish(topics.envelope(messages, EXTRACT, producer), topic_root, producer)
+    return topics.publish(topics.envelope(messages, EXTRACT, producer), topic_root, producer, mode)
 
 
 def topic_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,13 +160,20 @@ def ingest(lines: DataFrame, root: str, threshold: int = BJ.B.DEFAULT_THRESHOLD)
     the first batch that brings their pending lines to ``threshold``, and the
     lines still pending at the end are flushed as a last chunk named by its
     last batch.  Returns (seq, chunk_ms, value) for every line.
+
+    Run again over the same ``root`` after a failure, it resumes: a staged
+    table or topic that completed is kept, and only the chunks missing from
+    the archive are written, so no line is lost or archived twice.
     """
-    tagged = BJ.lines_with_chunks(lines.select("seq", "ingest_ts", "value"), threshold)
+    spark = lines.sparkSession
     staged_path = f"{root}/staged"
-    tagged.select("seq", "ingest_ts", "batch_ms", "chunk_ms", "value").write.parquet(staged_path)
-    staged = lines.sparkSession.read.parquet(staged_path)
-    publish_lines(staged, f"{root}/topics", "live")
-    archive.write_chunks(staged, f"{root}/archive", order_cols=("batch_ms", "seq"))
+    if not fs.exists(spark, f"{staged_path}/_SUCCESS"):
+        tagged = BJ.lines_with_chunks(lines.select("seq", "ingest_ts", "value"), threshold)
+        tagged.select("seq", "ingest_ts", "batch_ms", "chunk_ms", "value").write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    if not fs.exists(spark, f"{root}/topics/live/_SUCCESS"):
+        publish_lines(staged, f"{root}/topics", "live", mode="overwrite")
+    archive.write_chunks(staged, f"{root}/archive", order_cols=("batch_ms", "seq"), skip_existing=True)
     return staged.select("seq", "chunk_ms", "value")
 
 

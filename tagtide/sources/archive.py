@@ -71,17 +71,33 @@ def write_chunk(lines: DataFrame, root: str, chunk_ms: int, num_files: int = 1,
     return target
 
 
+def existing_chunks(spark: SparkSession, root: str) -> list[int]:
+    """Times of the complete chunk directories under ``root`` (those with ``_SUCCESS``)."""
+    tweets = f"{root}/tweets"
+    if not fs.exists(spark, tweets):
+        return []
+    names = [n for n in fs.list_children(spark, tweets) if n.startswith("tweets_") and n[7:].isdigit()]
+    return [int(n[7:]) for n in names if fs.exists(spark, f"{tweets}/{n}/_SUCCESS")]
+
+
 def write_chunks(lines: DataFrame, root: str, chunk_col: str = "chunk_ms",
-                 order_cols: tuple[str, ...] = ()) -> list[int]:
+                 order_cols: tuple[str, ...] = (), skip_existing: bool = False) -> list[int]:
     """Write lines tagged with ``chunk_col`` as one chunk directory per value.
 
     One job writes every chunk, partitioned by chunk into a staging folder;
     each chunk folder is then renamed to ``tweets/tweets_<ms>``.  A chunk's
     size is bounded by the flush threshold plus one batch, so one task per
     chunk writes one gzip file.  Existing chunk directories are never
-    overwritten.  Returns the chunk times written.
+    overwritten; with ``skip_existing`` the chunks already complete under
+    ``root`` are left out of the write, so a restarted job adds only the
+    missing ones.  Returns the chunk times written.
     """
     spark = lines.sparkSession
+    if skip_existing:
+        done = existing_chunks(spark, root)
+        if done:
+            finished = spark.createDataFrame([(ms,) for ms in done], f"{chunk_col} long")
+            lines = lines.join(F.broadcast(finished), chunk_col, "left_anti")
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
     ordered = (lines.select(F.col(chunk_col).alias("chunk_ms"), "value", *order_cols)
                .repartition("chunk_ms")
@@ -89,6 +105,8 @@ def write_chunks(lines: DataFrame, root: str, chunk_col: str = "chunk_ms",
                .select("chunk_ms", "value"))
     ordered.write.partitionBy("chunk_ms").option("compression", "gzip").text(staging)
     fs.mkdirs(spark, f"{root}/tweets")
+    if not fs.exists(spark, staging):
+        return []
     chunks = sorted(int(name.split("=", 1)[1]) for name in fs.list_children(spark, staging)
                     if name.startswith("chunk_ms="))
 
@@ -97,6 +115,8 @@ def write_chunks(lines: DataFrame, root: str, chunk_col: str = "chunk_ms",
         if fs.exists(spark, target):
             raise FileExistsError(f"archive chunk already exists: {target}")
         fs.rename(spark, f"{staging}/chunk_ms={chunk_ms}", target)
+        # The staging job committed as a whole; mark the chunk complete on its own.
+        fs.write_text(spark, f"{target}/_SUCCESS", "")
         return chunk_ms
 
     # Renames are metadata calls; issue many at once rather than one by one.

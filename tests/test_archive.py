@@ -86,3 +86,26 @@ def test_backfill_from_files_equals_backfill_from_lines(spark, scratch_dir):
     from_rows = sorted(map(tuple, trending.archive_backfill_trending(_lines(spark, lines)).collect()))
     assert from_files == from_rows
     assert len(from_files) == 120 and all(r[2] == 2 for r in from_files)
+
+
+def test_ingest_resumes_without_losing_or_repeating_lines(spark, scratch_dir):
+    import datetime as dt
+    from tagtide.plans import stages
+    from tagtide.sources import fs
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up raw lines over 40 seconds, two per second, one of them repeated.
+    rows = [(i, t0 + dt.timedelta(seconds=i // 2), f'{{"text": "#t{i % 5}"}}') for i in range(80)] + \
+           [(80, t0 + dt.timedelta(seconds=39), '{"text": "#t1"}')]
+    lines = spark.createDataFrame(rows, "seq long, ingest_ts timestamp, value string")
+    root = os.path.join(scratch_dir, "ingest")
+    first = sorted(map(tuple, stages.ingest(lines, root, threshold=10).collect()))
+    chunks = archive.existing_chunks(spark, os.path.join(root, "archive"))
+    assert len(chunks) == 8
+    # Lose two chunks, as if the job had died before writing them, and run again.
+    for ms in chunks[:2]:
+        fs.delete_own(spark, archive.chunk_dir(os.path.join(root, "archive"), ms))
+    again = sorted(map(tuple, stages.ingest(lines, root, threshold=10).collect()))
+    assert again == first
+    scanned = sorted(r.value for r in archive.scan_archive(spark, os.path.join(root, "archive")).collect())
+    assert scanned == sorted(r[2] for r in rows)
+    assert spark.read.parquet(os.path.join(root, "topics", "live")).count() == len(rows)
