@@ -200,3 +200,25 @@ def test_batch_counts(spark, tables):
     for line in brute.rows(tables, "feed_lines"):
         want[(int(brute.epoch(line["ingest_ts"]) // 1) + 1) * 1000] += 1
     assert got == dict(want)
+
+
+def test_approximate_leaderboard_bounds(spark, tables):
+    approx = feed.trending_hashtags_approx_job(spark, tables).collect()
+    exact = feed.sliding_hashtag_counts_job(spark, tables).collect()
+    n = {(r.window_end, r.hashtag): r.n for r in exact}
+    total = collections.Counter()
+    for r in exact:
+        total[r.window_end] += r.n
+    for r in approx:
+        true = n[(r.window_end, r.hashtag)]
+        assert true <= r.n_est <= true + 0.001 * total[r.window_end]
+    returned = collections.defaultdict(set)
+    for r in approx:
+        returned[r.window_end].add(r.hashtag)
+    per_window = collections.defaultdict(list)
+    for (end, tag), c in n.items():
+        per_window[end].append((c, tag))
+    for end, items in per_window.items():
+        items.sort(reverse=True)
+        tenth = items[min(9, len(items) - 1)][0]
+        assert all(tag in returned[end] for c, tag in items if c > tenth + 0.002 * total[end])
