@@ -222,3 +222,29 @@ def test_approximate_leaderboard_bounds(spark, tables):
         items.sort(reverse=True)
         tenth = items[min(9, len(items) - 1)][0]
         assert all(tag in returned[end] for c, tag in items if c > tenth + 0.002 * total[end])
+
+
+def test_size_triggered_chunks(spark, tables):
+    got = sorted(tuple(r) for r in batches.size_triggered_chunks_job(spark, tables, threshold=5000).collect())
+    latest = {}
+    for r in brute.rows(tables, "ingest_batches"):
+        key = (r["stream_id"], r["batch_ms"])
+        if key not in latest or r["log_id"] > latest[key][0]:
+            latest[key] = (r["log_id"], r["records"])
+    streams = collections.defaultdict(list)
+    for (sid, ms), (_, rec) in latest.items():
+        if rec > 0:
+            streams[sid].append((ms, rec))
+    want = []
+    for sid, items in streams.items():
+        first, count, records = None, 0, 0
+        items.sort()
+        for ms, rec in items:
+            first = ms if first is None else first
+            count, records = count + 1, records + rec
+            if records >= 5000:
+                want.append((sid, ms, first, count, records, True))
+                first, count, records = None, 0, 0
+        if count:
+            want.append((sid, items[-1][0], first, count, records, False))
+    assert got == sorted(want)
