@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators import batches as B
-from tagtide.session import work_dir
+from tagtide.session import checkpoint_root, work_dir
 from tagtide.sources.tables import read_table
 
 # Size bound under which a per-batch lookup table is broadcast to the lines.
@@ -60,8 +59,9 @@ def lines_with_chunks(lines: DataFrame, threshold: int = B.DEFAULT_THRESHOLD) ->
     """
     tagged = B.with_batch_ms(lines)
     assigned = B.assign_chunks(feed_batches(tagged.select("ingest_ts")), threshold)
-    # One row per batch; kept so the size check and the join share one scan.
-    chunk_map = assigned.select("batch_ms", "chunk_ms", "closed").persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per batch, written once so the size check and the join share it.
+    checkpoint_root(lines.sparkSession)
+    chunk_map = assigned.select("batch_ms", "chunk_ms", "closed").checkpoint()
     if chunk_map.count() <= MAX_BROADCAST_BATCHES:
         chunk_map = F.broadcast(chunk_map)
     return tagged.join(chunk_map, "batch_ms")
