@@ -26,8 +26,13 @@ from tagtide.streaming.stages import load_stream, transform_stream
 
 def run_once(spark: SparkSession, landing: str, root: str, threshold: int = DEFAULT_THRESHOLD,
              delay: str = jobs.FEED_DELAY, flush_archive: bool = False,
-             state_partitions: int | None = None, max_files_per_trigger: int | None = None) -> str:
-    """Run every stage over what has landed; return the leaderboard path."""
+             state_partitions: int | None = None, max_files_per_trigger: int | None = None,
+             time_col: str = "ingest_ts") -> str:
+    """Run every stage over what has landed; return the leaderboard path.
+
+    The leaderboard follows arrival time by default; ``time_col="event_ts"``
+    times each post by its ``createdAt`` (arrival when that does not parse).
+    """
     checkpoints = f"{root}/checkpoints"
     run_ingest(spark, feed_stream(spark, landing, max_files_per_trigger), root, f"{checkpoints}/ingest",
                threshold, flush_at_end=flush_archive)
@@ -35,5 +40,5 @@ def run_once(spark: SparkSession, landing: str, root: str, threshold: int = DEFA
     load_stream(spark, f"{root}/topics/transformer", f"{root}/topics", f"{checkpoints}/load")
     board = f"{root}/leaderboard"
     jobs.trending_stream(spark, f"{root}/topics/loader", board, f"{checkpoints}/trending", delay,
-                         state_partitions=state_partitions)
+                         state_partitions=state_partitions, time_col=time_col)
     return board
