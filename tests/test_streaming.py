@@ -184,3 +184,27 @@ def test_stream_windows_with_slide_not_dividing_window(spark, scratch_dir):
     tags = H.explode_hashtags(texts.select("ingest_ts", F.get_json_object("value", "$.text").alias("text")))
     want = sorted(tuple(r) for r in W.sliding_counts(tags, "ingest_ts", 30, 7).collect())
     assert got == want and len(got) > 0
+
+
+def test_stage_chain_by_event_time_matches_batch(spark, scratch_dir):
+    from tagtide.plans import trending as TR
+    from tagtide.streaming import stage_chain
+    user = {"id": 2, "name": "n", "screenName": "s", "followersCount": 1, "friendsCount": 1,
+            "listedCount": 1, "favouritesCount": 1, "statusesCount": 1, "createdAt": "x"}
+
+    def post(seq, arrival, created, text):
+        # Made-up valid post that arrives at ``arrival`` seconds, posted at ``created``.
+        body = {"createdAt": created, "id": seq, "text": text, "source": "web", "user": user}
+        return (seq, T0 + dt.timedelta(seconds=arrival), json.dumps(body))
+
+    rows = [post(1, 0, "Jan 1, 2024 12:00:00 AM", "#a #b"), post(2, 3, "Jan 1, 2024 12:00:02 AM", "#a"),
+            post(3, 1800, "Jan 1, 2024 12:00:04 AM", "#b"), post(4, 6, "junk", "#c")]
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "chain")
+    _land(spark, landing, rows)
+    # A valid post far in the future with no hashtags closes every window.
+    _land(spark, landing, [post(5, 200_000, "junk", "")])
+    board = stage_chain.run_once(spark, landing, root, delay="1 hour", flush_archive=True, time_col="event_ts")
+    got = sorted(tuple(r) for r in jobs.read_leaderboard(spark, board).collect())
+    lines = spark.createDataFrame(rows, "seq long, ingest_ts timestamp, value string")
+    want = sorted(tuple(r) for r in TR.event_time_trending(lines).collect())
+    assert got == want and len(got) > 0
