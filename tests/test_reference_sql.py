@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tagtide.plans import catalog
@@ -9,10 +11,11 @@ from tagtide.plans.reference import reference_names, reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", [n for n in reference_names() if n in catalog.JOBS])
-def test_job_matches_reference_sql(spark, sf_mid, name):
-    job = catalog.JOBS[name]
-    got = job(spark, sf_mid)
-    want = duckdb_rows(sf_mid, reference_sql(name))
+def test_job_matches_reference_sql(spark, data_dir, tables, name):
+    tables_dir = os.path.join(data_dir, tables)
+    got = catalog.JOBS[name](spark, tables_dir)
+    want = duckdb_rows(tables_dir, reference_sql(name))
     assert sorted(got.columns) == sorted(want.columns)
     assert_same_rows(got, want, got.columns)
