@@ -120,14 +120,20 @@ class ChunkingIngest:
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-               threshold: int = DEFAULT_THRESHOLD, flush_at_end: bool = False) -> ChunkingIngest:
-    """Run the ingest stream over what is available; flush pending lines if asked."""
+               threshold: int = DEFAULT_THRESHOLD, flush_at_end: bool = False,
+               trigger: dict | None = None) -> ChunkingIngest:
+    """Run the ingest stream; flush pending lines when it ends, if asked.
+
+    By default it processes what is available and stops; a processing-time
+    ``trigger`` (one second in the original cadence) keeps it running until
+    it is stopped.
+    """
     sink = ChunkingIngest(spark, root, threshold)
     # Lines per micro-batch, reported in each progress event as well.
     observed = stream.observe("ingest_batch", F.count(F.lit(1)).alias("lines"))
     query = (observed.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+             .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
     if flush_at_end:
         sink.flush()

@@ -208,3 +208,21 @@ def test_stage_chain_by_event_time_matches_batch(spark, scratch_dir):
     lines = spark.createDataFrame(rows, "seq long, ingest_ts timestamp, value string")
     want = sorted(tuple(r) for r in TR.event_time_trending(lines).collect())
     assert got == want and len(got) > 0
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, scratch_dir):
+    from tagtide.streaming import sources as S
+    from tagtide.streaming import windows as SW
+    landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
+    _land(spark, landing, [_post(1, 0, "#a"), _post(2, 100_000, "end")])
+    lines = SW.watermarked(S.feed_stream(spark, landing), "ingest_ts", "10 seconds")
+    counts = SW.sliding_counts_stream(S.feed_texts(lines), "ingest_ts")
+    query = SW.write_counts(counts, sink, ckpt, trigger={"processingTime": "1 second"}, state_partitions=2)
+    try:
+        query.processAllAvailable()
+        _land(spark, landing, [_post(3, 200_000, "end")])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sum(r.n for r in jobs.read_counts(spark, sink).collect()) == 60
