@@ -119,6 +119,17 @@ class ChunkingIngest:
         return self.spark.read.schema(schema).json(self.chunk_log).orderBy("chunk_ms")
 
 
+def start_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
+                 threshold: int = DEFAULT_THRESHOLD, trigger: dict | None = None):
+    """Start the ingest stream; return (sink, query).  ``sink.flush()`` after stopping."""
+    sink = ChunkingIngest(spark, root, threshold)
+    observed = stream.observe("ingest_batch", F.count(F.lit(1)).alias("lines"))
+    query = (observed.writeStream.foreachBatch(sink)
+             .option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True})).start())
+    return sink, query
+
+
 def run_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
                threshold: int = DEFAULT_THRESHOLD, flush_at_end: bool = False,
                trigger: dict | None = None) -> ChunkingIngest:
@@ -128,12 +139,8 @@ def run_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: st
     ``trigger`` (one second in the original cadence) keeps it running until
     it is stopped.
     """
-    sink = ChunkingIngest(spark, root, threshold)
-    # Lines per micro-batch, reported in each progress event as well.
-    observed = stream.observe("ingest_batch", F.count(F.lit(1)).alias("lines"))
-    query = (observed.writeStream.foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"availableNow": True})).start())
+    # Lines per micro-batch are also reported in each progress event.
+    sink, query = start_ingest(spark, stream, root, checkpoint, threshold, trigger)
     query.awaitTermination()
     if flush_at_end:
         sink.flush()

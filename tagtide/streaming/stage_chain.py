@@ -42,3 +42,4 @@ def run_once(spark: SparkSession, landing: str, root: str, threshold: int = DEFA
     jobs.trending_stream(spark, f"{root}/topics/loader", board, f"{checkpoints}/trending", delay,
                          state_partitions=state_partitions, time_col=time_col)
     return board
+

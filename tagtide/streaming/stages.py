@@ -11,6 +11,7 @@ attempt of the same batch wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.plans import stages as ST
 from tagtide.plans import trending as TR
@@ -18,29 +19,40 @@ from tagtide.sources import topics
 from tagtide.streaming.sources import message_stream
 
 
-def transform_stream(spark: SparkSession, extract_path: str, root: str, checkpoint: str,
-                     producer: str = "transformer") -> None:
-    """Formalize and enrich the extract queue of ``extract_path`` into ``root``."""
+def start_transform(spark: SparkSession, extract_path: str, root: str, checkpoint: str,
+                    producer: str = "transformer", trigger: dict | None = None) -> StreamingQuery:
+    """Start the transform stage over the extract queue of ``extract_path``."""
     extract = topics.consume(message_stream(spark, extract_path), ST.EXTRACT)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         ST.transform_stage(batch.select("msg_id", "value", "ingest_ts"), root, producer, batch_id)
 
-    (extract.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    return (extract.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def load_stream(spark: SparkSession, transform_path: str, topic_root: str, checkpoint: str,
-                producer: str = "loader") -> str:
-    """Reduce the transform queue of ``transform_path`` to text records on the load topic."""
+def transform_stream(spark: SparkSession, extract_path: str, root: str, checkpoint: str,
+                     producer: str = "transformer") -> None:
+    """Formalize and enrich the extract queue of ``extract_path`` into ``root``."""
+    start_transform(spark, extract_path, root, checkpoint, producer).awaitTermination()
+
+
+def start_load(spark: SparkSession, transform_path: str, topic_root: str, checkpoint: str,
+               producer: str = "loader", trigger: dict | None = None) -> StreamingQuery:
+    """Start the load stage: text records of the transform queue onto the load topic."""
     transform = topics.consume(message_stream(spark, transform_path), ST.TRANSFORM)
     texts = TR.text_records(transform).select("msg_id", "ingest_ts", "event_ts", "text")
     messages = topics.envelope(ST.text_records_json(texts), ST.LOAD, producer)
-    path = f"{topic_root}/{producer}"
-    (messages.writeStream.format("parquet").partitionBy("routing_key")
-     .option("path", path).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
-    return path
+    return (messages.writeStream.format("parquet").partitionBy("routing_key")
+            .option("path", f"{topic_root}/{producer}").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def load_stream(spark: SparkSession, transform_path: str, topic_root: str, checkpoint: str,
+                producer: str = "loader") -> str:
+    """Reduce the transform queue of ``transform_path`` to text records on the load topic."""
+    start_load(spark, transform_path, topic_root, checkpoint, producer).awaitTermination()
+    return f"{topic_root}/{producer}"
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

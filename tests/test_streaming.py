@@ -226,3 +226,4 @@ def test_processing_time_trigger_runs_until_stopped(spark, scratch_dir):
     finally:
         query.stop()
     assert sum(r.n for r in jobs.read_counts(spark, sink).collect()) == 60
+
