@@ -109,3 +109,13 @@ def test_ingest_resumes_without_losing_or_repeating_lines(spark, scratch_dir):
     scanned = sorted(r.value for r in archive.scan_archive(spark, os.path.join(root, "archive")).collect())
     assert scanned == sorted(r[2] for r in rows)
     assert spark.read.parquet(os.path.join(root, "topics", "live")).count() == len(rows)
+
+
+def test_archive_inventory_counts_files_and_lines(spark):
+    from tagtide.plans.stages import archive_inventory
+    # Made-up archive paths: a chunk with two part files and a pack.
+    paths = (["tweets/tweets_1000/part-00000.gz"] * 3 + ["tweets/tweets_1000/part-00001.gz"]
+             + ["tweets/tweets_pack_2000/part-00000.gz"] * 2)
+    rows = sorted(tuple(r) for r in archive_inventory(spark.createDataFrame([(p,) for p in paths], "path string"))
+                  .collect())
+    assert rows == [("tweets/tweets_1000", False, 1000, 2, 4), ("tweets/tweets_pack_2000", True, 2000, 1, 2)]

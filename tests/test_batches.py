@@ -93,3 +93,10 @@ def test_distributed_chain_equals_scan(spark):
         scanned = sorted(map(tuple, B.assign_chunks(batches, threshold).collect()))
         chained = sorted(map(tuple, B.assign_chunks(batches, threshold, max_scan_batches=0).collect()))
         assert scanned == chained
+
+
+def test_union_batches_keeps_repeats(spark):
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "seq long, value string")
+    second = spark.createDataFrame([(3, "a"), (4, "")], "seq long, value string")
+    rows = sorted(tuple(r) for r in B.union_batches([first, second]).collect())
+    assert rows == [(1, "a"), (2, "b"), (3, "a"), (4, "")]
