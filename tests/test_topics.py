@@ -32,3 +32,24 @@ def test_queue_depths_count_unrouted(spark):
 def test_consume_is_case_and_space_sensitive(spark):
     messages, _ = _frames(spark)
     assert [r.msg_id for r in topics.consume(messages, "extract").collect()] == [1]
+
+
+def test_producers_write_own_directories_and_consumer_reads_all(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    from tagtide.streaming import jobs
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    root = os.path.join(scratch_dir, "topics")
+    # Made-up message bodies from a live producer and a replay producer.
+    for producer, ids in (("live", [1, 2]), ("replay", [3])):
+        frame = spark.createDataFrame([(i, bytearray(f"m{i}".encode()), now) for i in ids],
+                                      "msg_id long, value binary, ingest_ts timestamp")
+        topics.publish(topics.envelope(frame, "extract", producer), root, producer)
+    batch = sorted(r.msg_id for r in topics.consume(topics.read_topic(spark, root, ["live", "replay"]), "extract")
+                   .collect())
+    sink = os.path.join(scratch_dir, "sink")
+    jobs.consume_stream_to_sink(spark, root, ["live", "replay"], "extract", sink, os.path.join(scratch_dir, "ck"))
+    streamed = sorted(r.msg_id for r in spark.read.parquet(sink).collect())
+    assert batch == streamed == [1, 2, 3]
+    assert spark.read.parquet(os.path.join(root, "replay")).where("persistent").count() == 1
