@@ -70,9 +70,11 @@ def lines_with_chunks(lines: DataFrame, threshold: int = B.DEFAULT_THRESHOLD) ->
 def union_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the feed's 1-second batches into one pending buffer and read it back.
 
-    Each batch appends its lines, tagged with ``batch_ms``, to a staging table
-    under the checkpoint root; the buffer is that table, so repeated lines
-    stay repeated.  Returns (seq, value).
+    The lines, tagged with their batch, are appended to a staging table under
+    the checkpoint root - the buffer a stream fills one micro-batch at a time
+    (``streaming.ingest.ChunkingIngest``) - and read back as one scan, the
+    union of every staged batch; repeated lines stay repeated.  Returns
+    (seq, value).
     """
     staging = f"{work_dir(spark, 'pending-buffer')}/batches"
     lines = B.with_batch_ms(read_table(spark, tables_dir, "feed_lines").select("seq", "ingest_ts", "value"))
