@@ -4,12 +4,14 @@
                |
                +-> archive (gzip chunks)
 
-Queues are file-backed topics (``tagtide.sources.topics``).  Each stage reads
-a topic, writes its output topic under a work folder and hands the written
-topic to the next stage, so every stage boundary is also a lineage cut that a
-restarted job can resume from.  A message keeps the arrival time it had on
-the extract queue through every stage, so the leaderboard times posts by
-their arrival, as the running jobs do.
+Queues are file-backed topics (``tagtide.sources.topics``).  A stage job
+(``transform_stage``, ``load_stage``) reads a topic and writes its output
+topic under a work folder.  The batch chains (``publish_stages``,
+``end_to_end``) classify each message once and write every stage's topic,
+the rejects and the leaderboard from that one classification; the streaming
+forms in ``tagtide.streaming`` run the stages as separate resumable queries.
+A message keeps the arrival time it had on the extract queue through every
+stage, so the leaderboard times posts by their arrival, as the running jobs do.
 """
 
 from __future__ import annotations
