@@ -110,9 +110,8 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's expected toxicity: 0 none, 1 toxic, 2 toxic and of low quality."""
+    """Each document's expected toxicity: 0 none, 1 toxic, 2 severely toxic."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
-    model = toxicity.fit(toxicity.sample(docs, labels))
-    return toxicity.predict(docs, model).select("doc_id", "severity", "grade", (F.col("severity") >= 0.5).alias("toxic"))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    model = toxicity.fit(toxicity.graded(toxicity.sample(docs, labels)))
+    return toxicity.predict(docs, model).select("doc_id", "severity", "grade", (F.col("severity") >= 0.4).alias("toxic"))

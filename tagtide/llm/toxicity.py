@@ -71,6 +71,20 @@ def sample(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> DataFra
     return stored(rows.mapInArrow(_listed, "row long, grade int, term long, times int"), "terms")
 
 
+def graded(terms: DataFrame, least: int = 5) -> DataFrame:
+    """Turn grades 0 and 1 of ``sample`` into 0, 1 and 2.
+
+    A toxic text is of grade 2 if it uses terms that nearly only toxic texts have
+    more often than half of the toxic texts do.
+    """
+    n, hot = F.count(F.lit(1)), F.sum((F.col("grade") > 0).cast("int"))
+    hostile = terms.groupBy("term").agg(n.alias("n"), hot.alias("hot")).where((F.col("n") >= least) & (F.col("hot") >= 0.9 * F.col("n")))
+    used = terms.where("grade > 0").join(hostile.select("term"), "term").groupBy("row").agg(F.sum("times").alias("used"))
+    half = used.agg(F.percentile("used", 0.5)).first()[0]
+    severe = used.where(F.col("used") > F.lit(half)).select("row", F.lit(1).alias("more"))
+    return terms.join(severe, "row", "left").withColumn("grade", F.col("grade") + F.coalesce("more", F.lit(0))).drop("more")
+
+
 def fit(terms: DataFrame, max_terms: int = 4096, least: int = 5, steps: int = 600, ridge: float = 0.0003) -> OrdinalModel:
     """Fit on rows of ``sample``, with the ``max_terms`` terms that differ most between grade 0 and the rest.
 
