@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import textcodes
-from tagtide.llm.tables import stored
+from tagtide.llm.tables import position_filter, stored
 
 SEED = 3
 #: Positions of the filter through which the texts' n-grams pass first.
@@ -36,11 +36,8 @@ def contaminated(docs: DataFrame, items: DataFrame, score: float = 0.5) -> DataF
                   .where("text is not null").mapInArrow(_items, "item_id long, words array<long>"), "items")
     grams = stored(told.mapInArrow(_seeds, "gram long, item_id long").distinct(), "seeds")
     longest = told.agg(F.max(F.size("words"))).first()[0] or 0
-    used = grams.select(F.pmod("gram", F.lit(POSITIONS)).cast("int").alias("p")).distinct().toArrow()["p"].to_numpy()
-    wanted = np.zeros(POSITIONS, bool)
-    wanted[used] = True
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    passages = stored(texts.mapInArrow(_passages(np.packbits(wanted), longest),
+    passages = stored(texts.mapInArrow(_passages(position_filter(grams, "gram", POSITIONS), longest),
                                        "doc_id long, first int, words array<long>, grams array<long>"), "passages")
     passages = passages.withColumn("passage", F.xxhash64("words"))
     hits = passages.select("passage", F.explode("grams").alias("gram"))

@@ -9,14 +9,14 @@ threshold; the join is exact.  Its steps:
    room for can link with nothing and is done.
 2. The n-grams of the other sets get one global order, rare ones first.  Linked
    sets must share one of their first few n-grams.
-3. In each group of sets that share such an n-gram, all are compared with one
-   member.  Groups whose members then lie in one component are done; in the
-   others the pairs across components are compared too.  So a group of many
-   near copies costs one comparison for each copy, not one for each pair.
-4. The sets to compare with one member lie in a prefix tree, common n-grams at
-   its top.  The tree is walked depth first with the overlap so far, which sets
-   with the same beginning share, and a branch is left when what remains of a
-   set can't reach the overlap that it needs.
+3. Sets of near size that share such an n-gram meet in the block of the one with
+   the smallest code, their head.  First all are compared with the head; then
+   those outside the block's largest component are compared with all others.  So
+   many near copies cost one comparison each, and no pairs are ever listed.
+4. A block's sets lie in prefix trees, common n-grams at the top.  A tree is
+   walked depth first with the overlaps so far, which sets with the same
+   beginning share, and a branch is left when what remains of a set can't reach
+   the overlap that it needs.
 """
 
 from __future__ import annotations
@@ -30,12 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import textcodes
-from tagtide.llm.tables import components, stored
+from tagtide.llm.tables import components, position_filter, stored
 
 #: N-grams that a map task holds before it sends them on.
 FLUSH = 1_500_000
-#: Sets in one prefix tree.
-TREE = 512
+#: Sets in one prefix tree, about.
+TREE = 256
+#: Positions of the filter that finds the texts to read again.
+POSITIONS = 1 << 23
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
@@ -194,9 +196,13 @@ def _shared(rows: pa.Table) -> pa.Table:
 def _ordered(texts: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """``set_id``, ``size`` and ``grams``: a set's n-grams that other sets have too, rare ones first."""
 
+    bits = position_filter(classes, "doc_id", POSITIONS)
+
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(bits).astype(bool)
         for whole in batches:
-            for batch in textcodes.slices(whole):
+            ids = pc.fill_null(whole.column("doc_id"), 0).to_numpy()
+            for batch in textcodes.slices(whole.filter(pa.array(wanted[ids % POSITIONS]))):
                 found = list(sets_of(batch, n))
                 at = np.cumsum([0, *map(len, found)])
                 ids = np.array([set_id(x) if len(x) else 0 for x in found], np.int64)
@@ -206,9 +212,8 @@ def _ordered(texts: DataFrame, classes: DataFrame, n: int, percent: int) -> Data
                      pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values))],
                     names=["set_id", "size", "grams"])
 
-    wanted = texts.join(classes.select("doc_id"), "doc_id", "left_semi")
     sets = stored(
-        wanted.mapInArrow(full, "set_id long, size int, grams array<long>")
+        texts.mapInArrow(full, "set_id long, size int, grams array<long>")
         .join(classes.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "grams")
     each = sets.select("set_id", "size", F.explode("grams").alias("gram"))
     common = each.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
@@ -222,86 +227,105 @@ def _ordered(texts: DataFrame, classes: DataFrame, n: int, percent: int) -> Data
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets that give the same components as all links would."""
-    probe = F.col("size") - _ceil(percent, "size", 100) + 1
-    index = F.col("size") - _ceil(2 * percent, "size", 100 + percent) + 1
     own = F.col("size") - F.size("grams")
-    entries = (sets.where(probe > own)
-               .select("set_id", "size", index.alias("index"), own.alias("own"),
-                       F.posexplode(F.slice("grams", F.lit(1), (probe - own).cast("int"))).alias("pos", "gram"))
-               .select("set_id", "size", "gram", (F.col("own") + F.col("pos") < F.col("index")).alias("indexed")))
-    entries = stored(entries, "entries")
-    # Sizes of linked sets differ by the threshold at most: two ladders of steps, so that near sizes share one.
+    probe = F.col("size") - _ceil(percent, "size", 100) + 1 - own
+    # Sizes of linked sets differ by one step at most: of two ladders with rungs of two steps, they share a rung of one.
     step = F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))
-    laid = entries.select("set_id", "size", "gram", F.explode(F.array(
-        F.floor(step) * 2, F.floor(step + 0.5) * 2 + 1)).alias("step"))
-    heads = laid.groupBy("gram", "step").agg(F.min(F.struct("set_id", "size")).alias("head"))
-    pairs = stored(
-        laid.join(heads, ["gram", "step"]).where(F.col("set_id") != F.col("head.set_id"))
-        .where(_near("size", "head.size", percent))
-        .select(F.col("head.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
-    links = stored(_compared(sets, pairs, percent), "links")
-    roots = components(links)
-    placed = (entries.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("root", F.coalesce("root", "set_id")))
-    mixed = placed.groupBy("gram").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    placed = stored(placed.join(mixed.select("gram"), "gram", "left_semi"), "placed")
-    small, large = placed.where("indexed").alias("s"), placed.alias("l")
-    rest = (small.join(large, "gram")
-            .where((F.col("s.root") != F.col("l.root")) & _near("s.size", "l.size", percent)
-                   & (F.struct("s.size", "s.set_id") < F.struct("l.size", "l.set_id")))
-            .select(F.least("s.set_id", "l.set_id").alias("a"), F.greatest("s.set_id", "l.set_id").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    return links.union(_compared(sets, rest, percent))
-
-
-def _near(a: str, b: str, percent: int):
-    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
-
-
-# -- 4: the prefix tree
-
-def _compared(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` that link.  The trees hold the ``b`` of one ``a``, ``TREE`` of them or so."""
-    pairs = stored(pairs, "compared")
-    counts = pairs.groupBy("a").agg((F.count(F.lit(1)) / TREE + 1).cast("int").alias("trees"))
-    laid = pairs.join(counts, "a").select("a", "b", F.expr("int(pmod(b, trees))").alias("tree"))
-    down = sets.select(F.col("set_id").alias("b"), "size", F.reverse("grams").alias("grams"))
-    leaves = laid.join(down, "b").select("a", "tree", "b", "size", "grams")
-    heads = laid.select("a", "tree").distinct().join(down.withColumnRenamed("b", "a"), "a")
-    rows = heads.select("a", "tree", F.lit(None).cast("long").alias("b"), "size", "grams").union(leaves)
-    return (rows.repartition("a", "tree").sortWithinPartitions("a", "tree", F.col("b").isNotNull(), "grams")
-            .mapInArrow(_walk(percent), "a long, b long"))
+    laid = stored(
+        sets.where(probe > 0)
+        .select("set_id", step.alias("step"), F.explode(F.slice("grams", F.lit(1), probe.cast("int"))).alias("gram"))
+        .select("set_id", "gram", F.explode(F.array(
+            F.floor(F.col("step") / 2) * 2, F.floor((F.col("step") + 1) / 2) * 2 + 1)).alias("rung")), "entries")
+    heads = laid.groupBy("gram", "rung").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last")).where("block <> last")
+    blocks = stored(laid.join(heads, ["gram", "rung"]).select("block", "set_id").distinct(), "blocks")
+    trees = blocks.groupBy("block").agg((F.count(F.lit(1)) / TREE + 1).cast("int").alias("trees"))
+    blocks = blocks.join(trees, "block")
+    first = blocks.where("block = set_id").select("block", "set_id", "trees")
+    links = stored(_compared(sets, blocks.withColumn("root", F.col("set_id")), first, percent), "links")
+    placed = stored(
+        blocks.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+        .select("block", "set_id", "trees", F.coalesce("root", "set_id").alias("root")), "placed")
+    sizes = placed.groupBy("block", "root").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("block").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
+    split = placed.join(main.where("roots > 1"), "block")
+    outside = split.where("root <> main").select("block", "set_id", "trees")
+    return links.union(_compared(sets, split.select("block", "set_id", "trees", "root"), outside, percent))
+
+
+# -- 4: the prefix trees
+
+def _compared(sets: DataFrame, leaves: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """Compare the ``heads`` of each block with its ``leaves``: one link for each head, tree and root that it reaches."""
+    down = sets.select("set_id", "size", F.reverse("grams").alias("grams"))
+    leaves = leaves.select("block", F.expr("int(pmod(set_id, trees))").alias("tree"), "set_id", "root")
+    heads = heads.select("block", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"), "set_id",
+                         F.lit(None).cast("long").alias("root"))
+    return (heads.union(leaves).join(down, "set_id").repartition("block", "tree")
+            .sortWithinPartitions("block", "tree", F.col("root").isNotNull(), "grams")
+            .select("block", "tree", "set_id", "root", "size", "grams").mapInArrow(_walk(percent), "a long, b long"))
+
+
+class _Heads:
+    """The sets with which a tree is compared."""
+
+    def __init__(self, ids: list[int], sizes: list[int], grams: list[np.ndarray]) -> None:
+        self.ids, self.sizes = ids, np.array(sizes)
+        owner = np.repeat(np.arange(len(ids)), [len(x) for x in grams])
+        joined = np.concatenate(grams)
+        order = np.argsort(joined, kind="stable")
+        self.grams, self.owner = joined[order], owner[order]
+        self.path, self.overlaps = np.empty(0, np.int64), np.zeros((1, len(ids)), np.int32)
+
+    def hits(self, part: np.ndarray) -> np.ndarray:
+        """Overlaps with each head after each n-gram of ``part``."""
+        out = np.zeros((len(part), len(self.ids)), np.int32)
+        low, high = np.searchsorted(self.grams, part), np.searchsorted(self.grams, part, side="right")
+        times = high - low
+        row = np.repeat(np.arange(len(part)), times)
+        out[row, self.owner[np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)]] = 1
+        return np.cumsum(out, axis=0, out=out)
+
+    def walk(self, grams: np.ndarray, size: int, percent: int) -> list[int]:
+        """The heads that link with the next leaf of the tree.  It begins where it leaves the branch before it."""
+        need = -(-percent * (self.sizes + size) // (100 + percent))
+        least = min(len(self.path), len(grams))
+        differ = np.flatnonzero(self.path[:least] != grams[:least])
+        depth = int(differ[0]) if len(differ) else least
+        known = [self.overlaps[:depth + 1]]
+        overlap = known[0][-1]
+        while depth < len(grams) and (overlap + len(grams) - depth >= need).any():
+            part = grams[depth:depth + 128]
+            known.append(self.hits(part) + overlap)
+            overlap, depth = known[-1][-1], depth + len(part)
+        self.path = grams[:depth].copy()
+        self.overlaps = np.concatenate(known) if len(known) > 1 else known[0]
+        return np.flatnonzero(overlap >= need).tolist() if depth == len(grams) else []
 
 
 def _walk(percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, head_size = np.empty(0, np.int64), 0
-        path, hits = np.empty(0, np.int64), np.zeros(1, np.int64)  # the last branch, and the overlap above each depth
+        at_tree, reading, waiting, groups = None, False, [], []
+        done: set[tuple[int, int]] = set()
         for batch in batches:
             column = batch.column("grams")
             values, at = column.values.to_numpy(), column.offsets.to_numpy()
-            a, b, sizes = (batch.column(x).to_pylist() for x in ("a", "b", "size"))
             found: list[tuple[int, int]] = []
-            for k, other in enumerate(b):
+            columns = (batch.column(x).to_pylist() for x in ("block", "tree", "set_id", "root", "size"))
+            for k, (block, tree, own, root, size) in enumerate(zip(*columns, strict=True)):
                 grams = values[at[k]:at[k + 1]]
-                if other is None:
-                    head, head_size = np.sort(grams), sizes[k]
-                    path, hits = np.empty(0, np.int64), np.zeros(1, np.int64)
+                if (block, tree) != at_tree:
+                    at_tree, reading, waiting, groups, done = (block, tree), True, [], [], set()
+                if root is None:
+                    waiting.append((own, size, grams.copy()))
                     continue
-                need = -(-percent * (head_size + sizes[k]) // (100 + percent))
-                least = min(len(path), len(grams))
-                differ = np.flatnonzero(path[:least] != grams[:least])
-                depth = int(differ[0]) if len(differ) else least
-                known = [hits[:depth + 1]]
-                overlap = int(hits[depth])
-                while depth < len(grams) and overlap + len(grams) - depth >= need:
-                    part = grams[depth:depth + 256]
-                    place = np.minimum(np.searchsorted(head, part), len(head) - 1)
-                    known.append(overlap + np.cumsum(head[place] == part))
-                    overlap, depth = int(known[-1][-1]), depth + len(part)
-                path, hits = grams[:depth].copy(), np.concatenate(known)
-                if depth == len(grams) and overlap >= need:
-                    found.append((a[k], other))
+                if reading:  # the heads come first; a few at a time keep the tables of overlaps small
+                    groups = [_Heads(*map(list, zip(*waiting[i:i + 32], strict=True))) for i in range(0, len(waiting), 32)]
+                    reading, waiting = False, []
+                for group in groups:
+                    for i in group.walk(grams, size, percent):
+                        if group.ids[i] != own and (group.ids[i], root) not in done:
+                            done.add((group.ids[i], root))
+                            found.append((group.ids[i], own))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtide.llm import textcodes
-from tagtide.llm.tables import stored
+from tagtide.llm.tables import position_filter, stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
 #: What stands for removed text, in the order of ``KINDS``.
@@ -114,10 +114,7 @@ def _revealing(texts: DataFrame, disclosure: float, least: int) -> DataFrame:
     pairs = stored(near.groupBy("value", "term").agg(F.countDistinct("context").alias("both")).where(F.col("both") >= least), "pairs")
     values = near.groupBy("value").agg(F.countDistinct("context").alias("value_n"))
     # A filter of fixed size passes the terms in question, and a few others that the join drops.
-    used = pairs.select(F.pmod("term", F.lit(POSITIONS)).cast("int").alias("p")).distinct().toArrow()["p"].to_numpy()
-    wanted = np.zeros(POSITIONS, bool)
-    wanted[used] = True
-    counts = texts.mapInArrow(_counted(np.packbits(wanted)), "term long, n long").groupBy("term").agg(F.sum("n").alias("term_n"))
+    counts = texts.mapInArrow(_counted(position_filter(pairs, "term", POSITIONS)), "term long, n long").groupBy("term").agg(F.sum("n").alias("term_n"))
     share = 1 - F.log(F.greatest(F.col("term_n") / F.col("both"), F.lit(1.0))) / F.log(F.lit(max(total, 2)) / F.col("value_n") + 1)
     told = pairs.join(values, "value").join(counts, "term").where(share >= disclosure).select("value", "term")
     return stored(near.join(told, ["value", "term"]).select("text_key", "start", "end"), "terms")

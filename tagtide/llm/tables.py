@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +52,15 @@ def _state(edges: DataFrame) -> tuple:
     """Row count and a checksum of the links, equal for equal sets of links."""
     row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     return row[0], row[1]
+
+
+def position_filter(keys: DataFrame, column: str, positions: int) -> np.ndarray:
+    """A filter of fixed size for whole numbers: packed bits, set at each key modulo ``positions``.
+
+    What doesn't pass isn't among the keys; a few other numbers pass as well, so
+    a join must follow.  However many keys there are, the filter doesn't grow.
+    """
+    used = keys.select(F.pmod(column, F.lit(positions)).cast("int").alias("p")).distinct().toArrow()["p"]
+    wanted = np.zeros(positions, bool)
+    wanted[used.to_numpy()] = True
+    return np.packbits(wanted)
