@@ -28,15 +28,15 @@ def contaminated(docs: DataFrame, items: DataFrame, score: float = 0.5) -> DataF
     """Pairs of a document and an item that it holds: ``doc_id``, ``item_id``, ``score``, ``first_word``, ``last_word``.
 
     ``score`` is the best alignment's share of a perfect copy's; pairs below the
-    threshold are left out.  Words are runs of letters and digits, A-Z
-    lower-cased.  Null, empty and shorter texts of either table match nothing.
+    threshold are left out.  Words are runs of letters and digits in
+    lower case.  Null, empty and shorter texts of either table match nothing.
     One row per pair, the best; documents with equal ids count as one.
     """
-    told = stored(items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    told = stored(items.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
                   .where("text is not null").mapInArrow(_items, "item_id long, words array<long>"), "items")
     grams = stored(told.mapInArrow(_seeds, "gram long, item_id long").distinct(), "seeds")
     longest = told.agg(F.max(F.size("words"))).first()[0] or 0
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
     passages = stored(texts.mapInArrow(_passages(position_filter(grams, "gram", POSITIONS), longest),
                                        "doc_id long, first int, words array<long>, grams array<long>"), "passages")
     passages = passages.withColumn("passage", F.xxhash64("words"))
