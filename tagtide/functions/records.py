@@ -7,7 +7,7 @@ passes for an id.  All of it runs as JVM expressions inside whole-stage code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON integer kinds as reported by schema_of_variant.
@@ -42,16 +42,28 @@ USER_FIELDS = (
 SPARK_TYPE = {"string": "string", "long": "bigint"}
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects with a repeated key parse (the last value counts), whatever the session was set to."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_variant(value: Column) -> Column:
-    """Parse a JSON string into a VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """Parse a string that is exactly one JSON value into a VARIANT, else null.
+
+    The parser stops at the end of the first value, so the string is parsed as
+    the first element of an array whose second one is its hash: text after the
+    value would put something else in that place.
+    """
+    told = F.xxhash64(value)
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), told.cast("string"), F.lit("]")))
+    first = F.transform(F.array(both), lambda x: F.when(
+        F.try_variant_get(x, "$[1]", "bigint") == told, F.try_variant_get(x, "$[0]", "variant")))
+    return F.element_at(first, 1)
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is exactly one JSON object (nothing after it)."""
-    return (parsed.isNotNull()
-            & value.rlike(r"\A[ \t\n\r]*\{")
-            & value.rlike(r"\}[ \t\n\r]*\z"))
+    """True when ``value``, parsed by ``parse_variant``, is an object."""
+    return parsed.isNotNull() & value.rlike(r"\A[ \t\n\r]*\{")
 
 
 def member(parsed: Column, path: str) -> Column:

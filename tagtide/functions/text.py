@@ -24,7 +24,7 @@ LINE_TERMINATOR = r"[\n\r\u0085\u2028\u2029]"
 
 def tokens(text: Column) -> Column:
     """Array of the space-separated tokens of ``text``, trailing empties dropped."""
-    trimmed = F.regexp_replace(text, r" +\z", "")
+    trimmed = F.rtrim(text)
     only_spaces = (F.length(text) > 0) & (F.length(trimmed) == 0)
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(
         F.split(trimmed, " ", -1))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tagtide.operators import windows as W
 
-DEFAULT_COUNTERS = 1000
+# One less than Spark's limit for cutting a ranked group before the shuffle, as the next count is needed too.
+DEFAULT_COUNTERS = 999
 
 
 def pane_summaries(panes: DataFrame, counters: int = DEFAULT_COUNTERS) -> tuple[DataFrame, DataFrame]:

@@ -75,6 +75,7 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     field in schema order, which ``field`` names.  User fields are checked only
     when ``user`` is an object.  Each line is parsed once.
     """
+    R.allow_repeated_keys(lines.sparkSession)
     value = F.col(value_col)
     fields = _all_fields()
     parsed = F.col(_PARSED)
@@ -164,6 +165,7 @@ def with_event_time(posts: DataFrame, ingest_col: str = "ingest_ts") -> DataFram
 def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_parsed`` (the line as a VARIANT) and ``_is_object``, parsing once."""
     value = F.col(value_col)
+    R.allow_repeated_keys(lines.sparkSession)
     return (lines.select("*", _pinned(R.parse_variant(value), _PARSED))
             .withColumn(_IS_OBJECT, R.is_json_object(value, F.col(_PARSED))))
 
@@ -202,8 +204,8 @@ def typed_to_json(post: Column) -> Column:
 # Patterns that delete members whose value is null from compact JSON text.
 # A quote preceded by '{' or ',' always opens a key (inside a string a quote
 # is escaped), so these never match inside string values.
-_NULL_MEMBER_AFTER_COMMA = r',"(?:[^"\\]|\\.)*":null(?=[,}])'
-_NULL_MEMBER_FIRST = r'(?<=\{)"(?:[^"\\]|\\.)*":null(,|(?=\}))'
+_NULL_MEMBER_AFTER_COMMA = r',"(?:[^"\\]|\\.)*+":null(?=[,}])'
+_NULL_MEMBER_FIRST = r'(?<=\{)"(?:[^"\\]|\\.)*+":null(,|(?=\}))'
 
 
 def raw_to_json(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "payload_utf8": stages.payload_utf8_job,
     "topic_route": stages.topic_route_job,
     "queue_depths": stages.queue_depths_job,
+    "transform_posts": stages.transform_posts_job,
     "load_text": stages.load_text_job,
     "topic_publish": stages.topic_publish_job,
     "extract_queue_trending": stages.extract_queue_trending_job,

@@ -163,7 +163,7 @@ def typed_to_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_hashtags_approx_job(spark: SparkSession, tables_dir: str, k: int = 10,
-                                 counters: int = 1000) -> DataFrame:
+                                 counters: int = 999) -> DataFrame:
     """Approximate top ten per sliding window of the feed, by arrival time."""
     from tagtide.operators.approx import approx_trending
     return approx_trending(feed_hashtags(spark, tables_dir), "ingest_ts", k, counters)

@@ -55,7 +55,7 @@ def topic_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                           read_table(spark, tables_dir, "queue_bindings"))
     out = f"{work_dir(spark, 'route')}/queues"
     routed.select("msg_id", "queue").write.partitionBy("queue").parquet(out)
-    return spark.read.parquet(out).select("msg_id", "queue")
+    return spark.read.schema("msg_id bigint, queue string").parquet(out)
 
 
 def queue_depths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def transform_stage(extract: DataFrame, root: str, producer: str = "transformer"
     Valid posts go to the transform topic as typed JSON with their device;
     every other message goes to ``root/rejects`` with its reason and field.
     With a ``batch_id`` (a stream's micro-batch) both outputs go under
-    ``batch_id=<id>`` and replace what a failed attempt of that batch wrote.
+    ``batch_id=<id>`` and what an earlier attempt of that batch published is kept.
     With ``on_error="fail"`` the first rejected message fails the job instead.
     Returns (transform topic root, rejects path).
     """
@@ -85,23 +85,32 @@ def transform_stage(extract: DataFrame, root: str, producer: str = "transformer"
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     rejects_path = f"{root}/rejects"
     keyed = "" if batch_id is None else f"/batch_id={batch_id}"
-    (checked.where(~F.col("valid"))
-     .select("msg_id", "ingest_ts", "reason", "field", F.col("body").alias("value"))
-     .write.mode("overwrite" if keyed else "append").parquet(rejects_path + keyed))
+    rejects = checked.where(~F.col("valid")).select("msg_id", "ingest_ts", "reason", "field", F.col("body").alias("value"))
+    if keyed:
+        fs.write_once(rejects, root, rejects_path + keyed)
+    else:
+        rejects.write.mode("append").parquet(rejects_path)
     posts = (checked.where(F.col("valid"))
              .select("msg_id", "ingest_ts",
                       parse_created_at(F.col("post.createdAt")).alias("event_ts"),
                       encode_utf8(P.typed_to_json(F.col("post"))).alias("value")))
     topic_root = f"{root}/topics"
     if keyed:
-        (topics.envelope(posts, TRANSFORM, producer).write.mode("overwrite").partitionBy("routing_key")
-         .parquet(f"{topic_root}/{producer}{keyed}"))
+        fs.write_once(topics.envelope(posts, TRANSFORM, producer), root, f"{topic_root}/{producer}{keyed}", ("routing_key",))
     else:
         topics.publish(topics.envelope(posts, TRANSFORM, producer), topic_root, producer)
     checked.unpersist()
     return topic_root, rejects_path
 
 
+def transform_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the transform stage publishes for the extract queue: (msg_id, json), one typed post per valid message."""
+    extract = spread(topics.consume(topic_messages(spark, tables_dir), EXTRACT).select(
+        "msg_id", decode_utf8(F.col("value")).alias("value")))
+    posts = P.enrich_device(P.classify_lines(extract)).where(F.col("valid"))
+    return posts.select("msg_id", P.typed_to_json(F.col("post")).alias("json"))
+
+
 def text_records_json(texts: DataFrame) -> DataFrame:
     """Text records as message bodies: ``{"text": ...}`` encoded as UTF-8."""
     return texts.withColumn("value", encode_utf8(F.to_json(F.struct("text"))))
@@ -150,8 +159,8 @@ def publish_lines(lines: DataFrame, topic_root: str, producer: str = "live", mod
 def topic_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the feed to the extract topic and read it back."""
     root = work_dir(spark, "publish")
-    path = publish_lines(spread(read_table(spark, tables_dir, "feed_lines")), f"{root}/topics")
-    published = spark.read.parquet(path)
+    publish_lines(spread(read_table(spark, tables_dir, "feed_lines")), f"{root}/topics")
+    published = topics.read_topic(spark, f"{root}/topics", ["live"])
     return published.select(F.col("msg_id").alias("seq"), "routing_key", "value", "ingest_ts", "event_ts")
 
 

@@ -56,18 +56,23 @@ def scan_archive(spark: SparkSession, root: str, glob: str = ARCHIVE_GLOB) -> Da
 
 
 def write_chunk(lines: DataFrame, root: str, chunk_ms: int, num_files: int = 1,
-                value_col: str = "value") -> str:
+                value_col: str = "value", order_cols: tuple[str, ...] = ()) -> str:
     """Write ``lines`` as the chunk ``tweets/tweets_<chunk_ms>``; return its path.
 
-    Refuses to overwrite an existing chunk directory.
+    The chunk appears whole or not at all, its part files each sorted by
+    ``order_cols``.  Refuses to overwrite an existing chunk directory.
     """
     target = chunk_dir(root, chunk_ms)
     spark = lines.sparkSession
     if fs.exists(spark, target):
         raise FileExistsError(f"archive chunk already exists: {target}")
-    (lines.select(F.col(value_col).alias("value"))
-     .repartition(num_files)
-     .write.option("compression", "gzip").text(target))
+    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    rows = lines.select(F.col(value_col).alias("value"), *order_cols).repartition(num_files)
+    if order_cols:
+        rows = rows.sortWithinPartitions(*order_cols)
+    rows.select("value").write.option("compression", "gzip").text(staging)
+    fs.mkdirs(spark, f"{root}/tweets")
+    fs.rename(spark, staging, target)
     return target
 
 
@@ -97,7 +102,7 @@ def write_chunks(lines: DataFrame, root: str, chunk_col: str = "chunk_ms",
         done = existing_chunks(spark, root)
         if done:
             finished = spark.createDataFrame([(ms,) for ms in done], f"{chunk_col} long")
-            lines = lines.join(F.broadcast(finished), chunk_col, "left_anti")
+            lines = lines.join(finished, chunk_col, "left_anti")
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
     ordered = (lines.select(F.col(chunk_col).alias("chunk_ms"), "value", *order_cols)
                .repartition("chunk_ms")
@@ -114,9 +119,9 @@ def write_chunks(lines: DataFrame, root: str, chunk_col: str = "chunk_ms",
         target = chunk_dir(root, chunk_ms)
         if fs.exists(spark, target):
             raise FileExistsError(f"archive chunk already exists: {target}")
+        # The staging job committed as a whole; mark the chunk complete before it appears.
+        fs.write_text(spark, f"{staging}/chunk_ms={chunk_ms}/_SUCCESS", "")
         fs.rename(spark, f"{staging}/chunk_ms={chunk_ms}", target)
-        # The staging job committed as a whole; mark the chunk complete on its own.
-        fs.write_text(spark, f"{target}/_SUCCESS", "")
         return chunk_ms
 
     # Renames are metadata calls; issue many at once rather than one by one.

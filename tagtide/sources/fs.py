@@ -7,7 +7,9 @@ staged directory by renaming it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -40,6 +42,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def write_once(frame: DataFrame, root: str, target: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``frame`` as Parquet to ``target``, whole or not at all; an existing ``target`` is kept.
+
+    The files are written below ``root`` and renamed into place once, so a
+    retried batch publishes nothing twice and no reader sees a part of it.
+    """
+    spark = frame.sparkSession
+    if exists(spark, target):
+        return
+    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    frame.write.partitionBy(*partition_by).parquet(staging)
+    mkdirs(spark, target.rsplit("/", 1)[0])
+    rename(spark, staging, target)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``."""
     fs, hpath = _path(spark, path)

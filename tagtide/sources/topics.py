@@ -24,9 +24,6 @@ ENVELOPE = T.StructType([
     T.StructField("persistent", T.BooleanType()),
 ])
 
-# Size bound under which a bindings table is broadcast to the message side.
-MAX_BROADCAST_BINDINGS = 10_000
-
 
 def consume(messages: DataFrame, queue: str) -> DataFrame:
     """Messages whose routing key equals ``queue`` exactly (nulls never match)."""
@@ -54,10 +51,14 @@ def publish(messages: DataFrame, topic_root: str, producer: str, mode: str = "ap
     return path
 
 
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """The messages below ``path``; none where nothing was published."""
+    return spark.read.schema(_partitioned_schema()).parquet(path)
+
+
 def read_topic(spark: SparkSession, topic_root: str, producers: list[str]) -> DataFrame:
     """All messages of the given producers' directories, as one DataFrame."""
-    frames = [spark.read.schema(_partitioned_schema()).parquet(f"{topic_root}/{p}")
-              for p in producers]
+    frames = [read_path(spark, f"{topic_root}/{p}") for p in producers]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
@@ -85,22 +86,13 @@ def _partitioned_schema() -> T.StructType:
                         + [T.StructField("routing_key", T.StringType())])
 
 
-def _bound_keys(bindings: DataFrame) -> DataFrame:
-    """(``_bound_key``, queue) of the bindings, broadcast when under the size bound."""
-    keyed = bindings.select(F.col("routing_key").alias("_bound_key"), "queue")
-    if keyed.limit(MAX_BROADCAST_BINDINGS + 1).count() <= MAX_BROADCAST_BINDINGS:
-        keyed = F.broadcast(keyed)
-    return keyed
-
-
 def route(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """Pair each message with every queue bound to its routing key.
 
     A direct exchange: exact, case-sensitive key equality; null keys and
-    unbound keys match nothing.  The bindings side is broadcast when its
-    size is under ``MAX_BROADCAST_BINDINGS``, else joined by shuffle.
+    unbound keys match nothing.  Spark chooses the join by the bindings' size.
     """
-    keyed = _bound_keys(bindings)
+    keyed = bindings.select(F.col("routing_key").alias("_bound_key"), "queue")
     return messages.join(keyed, messages["routing_key"] == keyed["_bound_key"], "inner").drop("_bound_key")
 
 
@@ -108,13 +100,13 @@ def queue_depths(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """Messages routed to each bound queue (0 when none), plus a null-queue row
     counting the messages no binding routes.
 
-    One outer join of the messages with the bindings: an unrouted message
-    gets a null queue, so a single aggregation counts every queue and the
-    dropped messages together.
+    Messages are counted by routing key first; an outer join of these few
+    counts with the bindings gives an unrouted key a null queue.
     """
-    keyed = _bound_keys(bindings)
-    routed = messages.join(keyed, messages["routing_key"] == keyed["_bound_key"], "left")
-    counts = routed.groupBy("queue").agg(F.count(F.lit(1)).alias("messages"))
+    keyed = bindings.select(F.col("routing_key").alias("_bound_key"), "queue")
+    keys = messages.groupBy("routing_key").agg(F.count(F.lit(1)).alias("n"))
+    routed = keys.join(keyed, keys["routing_key"] == keyed["_bound_key"], "left")
+    counts = routed.groupBy("queue").agg(F.sum("n").alias("messages"))
     spark = messages.sparkSession
     queues = (bindings.select("queue").distinct()
               .unionByName(spark.createDataFrame([(None,)], "queue string")))

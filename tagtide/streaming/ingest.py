@@ -5,10 +5,11 @@ micro-batch it stages the lines under ``staged/batch_id=<id>`` (durable, so
 nothing pending is lost when the job stops), publishes them to the extract
 topic under ``topics/live/batch_id=<id>``, and adds them to the pending count.
 When the count reaches the threshold, every pending batch is written as one
-gzip chunk ``tweets/tweets_<batch_ms>`` named by the closing batch, and the
-count restarts from zero.  Every output path is keyed by batch id and the
-small pending state is saved per batch, so a re-run batch overwrites its own
-output and a restarted stream neither loses nor repeats lines.  ``flush``
+gzip chunk ``tweets/tweets_<ms>`` named by the closing batch (the next free
+millisecond, where several chunks close in one second), and the count restarts
+from zero.  Topic folders and chunks are renamed into place once and the small
+pending state is saved last, so a re-run batch keeps what it had published and a
+restarted stream neither loses nor repeats lines.  ``flush``
 archives what is still pending when the stream stops.
 """
 
@@ -29,8 +30,8 @@ class ChunkingIngest:
     """``foreachBatch`` sink that publishes, stages and archives raw lines.
 
     Its state is a few numbers - where the pending batches start, how many
-    records they hold and the last batch's time - saved per batch id; the
-    chunks written are logged one small file each.
+    records they hold, the last batch's and the last chunk's time - saved as a
+    new small file each time; the chunks written are logged one small file each.
     """
 
     def __init__(self, spark: SparkSession, root: str, threshold: int = DEFAULT_THRESHOLD,
@@ -43,21 +44,28 @@ class ChunkingIngest:
         self.staged = f"{root}/staged"
         self.state_dir = f"{root}/state"
         self.chunk_log = f"{root}/chunks"
+        self.saved: list[str] = []
         self.state = self._load_state()
 
     # -- state ---------------------------------------------------------
     def _load_state(self) -> dict:
         if fs.exists(self.spark, self.state_dir):
-            ids = [int(n.split(".")[0]) for n in fs.list_children(self.spark, self.state_dir)
-                   if n.endswith(".json")]
-            if ids:
-                return json.loads(fs.read_text(self.spark, f"{self.state_dir}/{max(ids)}.json"))
-        return {"last_batch_id": -1, "first_pending": None, "last_pending": None, "pending_batches": 0,
+            versions = [int(n.split(".")[0]) for n in fs.list_children(self.spark, self.state_dir)
+                        if n.endswith(".json")]
+            if versions:
+                return json.loads(fs.read_text(self.spark, f"{self.state_dir}/{max(versions)}.json"))
+        return {"version": 0, "last_batch_id": -1, "last_chunk_ms": None, "first_pending": None, "last_pending": None, "pending_batches": 0,
                 "pending_records": 0, "last_batch_ms": None}
 
     def _save_state(self, batch_id: int) -> None:
         self.state["last_batch_id"] = batch_id
-        fs.write_text(self.spark, f"{self.state_dir}/{batch_id}.json", json.dumps(self.state))
+        self.state["version"] += 1
+        path = f"{self.state_dir}/{self.state['version']}.json"
+        fs.write_text(self.spark, f"{path}.part", json.dumps(self.state))
+        fs.rename(self.spark, f"{path}.part", path)
+        self.saved.append(path)
+        if len(self.saved) > 2:
+            fs.delete_own(self.spark, self.saved.pop(0))
 
     # -- per batch -----------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -75,9 +83,8 @@ class ChunkingIngest:
         lines = self.spark.read.parquet(staged)
         messages = lines.select(F.col("seq").alias("msg_id"), encode_utf8(F.col("value")).alias("value"),
                                 "ingest_ts")
-        (topics.envelope(messages, "extract", self.producer)
-         .write.mode("overwrite").partitionBy("routing_key")
-         .parquet(f"{self.root}/topics/{self.producer}/batch_id={batch_id}"))
+        fs.write_once(topics.envelope(messages, "extract", self.producer), self.root,
+                      f"{self.root}/topics/{self.producer}/batch_id={batch_id}", ("routing_key",))
         if self.state["first_pending"] is None:
             self.state["first_pending"] = batch_id
         self.state["pending_batches"] += 1
@@ -92,19 +99,18 @@ class ChunkingIngest:
         first = self.state["first_pending"]
         if first is None:
             return
-        chunk_ms = self.state["last_batch_ms"]
+        chunk_ms = max(self.state["last_batch_ms"], (self.state["last_chunk_ms"] or 0) + 1)
         target = archive.chunk_dir(self.archive_root, chunk_ms)
         if not fs.exists(self.spark, f"{target}/_SUCCESS"):
             # Only the pending batches' own folders are read; empty batches have none.
             paths = [f"{self.staged}/batch_id={i}" for i in range(first, self.state["last_pending"] + 1)]
             paths = [p for p in paths if fs.exists(self.spark, p)]
-            lines = (self.spark.read.option("basePath", self.staged).parquet(*paths)
-                     .orderBy("batch_ms", "seq"))
-            archive.write_chunk(lines, self.archive_root, chunk_ms)
+            lines = self.spark.read.option("basePath", self.staged).parquet(*paths)
+            archive.write_chunk(lines, self.archive_root, chunk_ms, order_cols=("batch_ms", "seq"))
         record = {"chunk_ms": chunk_ms, "batches": self.state["pending_batches"],
                   "lines": self.state["pending_records"], "closed": closed}
         fs.write_text(self.spark, f"{self.chunk_log}/{chunk_ms}.json", json.dumps(record))
-        self.state.update(first_pending=None, pending_batches=0, pending_records=0)
+        self.state.update(last_chunk_ms=chunk_ms, first_pending=None, pending_batches=0, pending_records=0)
 
     def flush(self) -> None:
         """Archive the lines still pending as a last chunk named by its last batch."""

@@ -4,8 +4,8 @@ Both are stateless: every message yields at most one output message.  The
 load stage is a plain streaming projection into a Parquet file sink, which
 commits each micro-batch exactly once.  The transform stage has two outputs
 (typed posts and rejects) from one classification, so it runs in
-``foreachBatch`` and writes both under the batch id, replacing what a failed
-attempt of the same batch wrote.
+``foreachBatch`` and publishes each once under the batch id, however often the
+batch is tried.
 """
 
 from __future__ import annotations
@@ -57,4 +57,4 @@ def load_stream(spark: SparkSession, transform_path: str, topic_root: str, check
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Messages a stage stream wrote, with the routing key from the directory."""
-    return spark.read.parquet(path).select(*[f.name for f in topics.ENVELOPE.fields])
+    return topics.read_path(spark, path).select(*[f.name for f in topics.ENVELOPE.fields])

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tagtide.operators import hashtags as H
 from tagtide.operators import windows as W
+from tagtide.sources import archive
 from tagtide.streaming import jobs
-from tagtide.streaming.ingest import run_ingest
+from tagtide.streaming.ingest import ChunkingIngest, run_ingest
 from tagtide.streaming.sources import feed_stream
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -227,3 +228,27 @@ def test_processing_time_trigger_runs_until_stopped(spark, scratch_dir):
         query.stop()
     assert sum(r.n for r in jobs.read_counts(spark, sink).collect()) == 60
 
+
+
+def test_chunks_closing_in_one_second_keep_every_line(spark, scratch_dir):
+    landing, root, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "root", "ckpt"))
+    for k in range(3):
+        _land(spark, landing, [_post(i, 1, f"t{i}") for i in range(3 * k, 3 * k + 3)])
+    sink = run_ingest(spark, feed_stream(spark, landing, 1), root, ckpt, threshold=3)
+    assert len({r["chunk_ms"] for r in sink.chunks().collect()}) == 3
+    lines = archive.scan_archive(spark, sink.archive_root)
+    assert sorted(json.loads(r["value"])["text"] for r in lines.collect()) == [f"t{i}" for i in range(9)]
+
+
+def test_batch_tried_again_publishes_and_archives_once(spark, scratch_dir):
+    rows = spark.createDataFrame([_post(i, 1, f"t{i}") for i in range(3)], "seq long, ingest_ts timestamp, value string")
+    # The first attempt stops after it has published and archived, before it saves its state.
+    first = ChunkingIngest(spark, scratch_dir, threshold=3)
+    first._save_state = lambda batch_id: None
+    first(rows, 0)
+    published = set(os.listdir(f"{scratch_dir}/topics/live/batch_id=0/routing_key=extract"))
+    again = ChunkingIngest(spark, scratch_dir, threshold=3)
+    again(rows, 0)
+    assert set(os.listdir(f"{scratch_dir}/topics/live/batch_id=0/routing_key=extract")) == published
+    assert archive.scan_archive(spark, again.archive_root).count() == 3
+    assert ChunkingIngest(spark, scratch_dir).state["last_batch_id"] == 0
