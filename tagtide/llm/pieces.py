@@ -9,10 +9,12 @@ gives exactly the ids of segmenting the whole text.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -20,31 +22,55 @@ from pyspark.sql import types as T
 from tagtide.llm.textcodes import slices
 
 MARKER = "▁"
-#: A task's table starts anew at this many entries; longer chunks aren't kept.
+#: A task's table starts anew beyond this many entries; longer chunks aren't kept.
 TABLE_ENTRIES, CHUNK_CHARS = 200_000, 64
 
 
-class ChunkTable(dict):
-    """Ids, as bytes of 32-bit integers, of chunks made of spaces and what follows them."""
+class ChunkTable:
+    """Ids, as bytes of 32-bit integers, of chunks made of spaces and what follows them.
+
+    The keys leave out a chunk's first space: the library puts one marker before what it is given.
+    """
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor) -> None:
-        super().__init__()
         self.model = model
-        self.space = np.array([model.piece_to_id(MARKER)], np.int32).tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        # The library puts one marker before what it is given.
-        ids = np.array(self.model.encode(chunk[1:]), np.int32).tobytes() if len(chunk) > 1 else self.space
-        if len(chunk) <= CHUNK_CHARS:
-            if len(self) >= TABLE_ENTRIES:
-                self.clear()
-            self[chunk] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        return b"".join(map(self.__getitem__, re.findall(" +[^ ]*", " " + text.replace(MARKER, " "))))
+        self.ids = self._new()
+
+    def _new(self) -> dict[str, bytes]:
+        return {"": array("i", [self.model.piece_to_id(MARKER)]).tobytes()}
+
+    def _look_up(self, chunks: list[str]) -> list[bytes]:
+        if len(self.ids) > TABLE_ENTRIES:
+            self.ids = self._new()
+        new = [chunk for chunk in chunks if chunk not in self.ids]
+        self.ids.update((chunk, array("i", ids).tobytes()) for chunk, ids in zip(new, self.model.encode(new, num_threads=1), strict=True))
+        found = [self.ids[chunk] for chunk in chunks]
+        for chunk in new:
+            if len(chunk) > CHUNK_CHARS:
+                del self.ids[chunk]
+        return found
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text.  Its chunks are looked up once for the whole array and put back by position."""
+        texts = pc.fill_null(texts, "")
+        empty = pc.equal(texts, "").to_numpy(zero_copy_only=False)
+        # No text holds a marker any more, so one can stand for the first space of each run.
+        spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, MARKER, " "), " ")
+        parts = pc.split_pattern(pc.replace_substring_regex(spaced, " ( *)", MARKER + r"\1"), MARKER)
+        at = parts.offsets.to_numpy()
+        held = np.ones(at[-1], bool)
+        held[at[:-1]] = False  # what stands before the first marker is always empty
+        held[at[:-1][empty] + 1] = False
+        chunks = parts.values.filter(pa.array(held)).dictionary_encode()
+        found = self._look_up(chunks.dictionary.to_pylist())
+        table = np.frombuffer(b"".join(found), np.int32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = chunks.indices.to_numpy()
+        counts = sizes[which]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        place = np.repeat((np.cumsum(sizes) - sizes)[which] - before[:-1], counts) + np.arange(before[-1])
+        first = np.concatenate([[0], np.cumsum(held)])[at]
+        return pa.ListArray.from_arrays(pa.array(before[first], pa.int32()), pa.array(table[place]))
 
 
 def loaded(model: bytes) -> sentencepiece.SentencePieceProcessor:
@@ -73,9 +99,7 @@ def _encoder(model: bytes) -> Callable:
         table = ChunkTable(sentencepiece.SentencePieceProcessor(model_proto=model))
         for whole in batches:
             for batch in slices(whole):
-                found = [table.encode(x) for x in batch.column("text").to_pylist()]
-                at = np.cumsum([0, *(len(x) // 4 for x in found)])
-                ids = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                ids = table.encode(batch.column("text").cast(pa.string()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
 
     return run
@@ -91,7 +115,9 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
-                texts = [pieces.decode(x) if x else "" for x in batch.column("ids").to_pylist()]
+                column = batch.column("ids")
+                values, at = column.values.to_numpy(), column.offsets.to_numpy()
+                texts = [pieces.decode(values[a:b].tolist()) if a < b else "" for a, b in zip(at[:-1], at[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                                  names=[*batch.schema.names, "decoded"])
 

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -80,6 +81,10 @@ def test_pieces_round_trip(docs):
     for row in pieces.decode(pieces.encode(docs, model), model).collect():
         assert row["ids"] == library.encode(row["text"] or "")
         assert row["decoded"] == library.decode(row["ids"])
+    spaced = [None, "", " ", "  ", "a ", " a  b", "▁", "a▁▁b", "\n a\n", "   ", "a" * 100 + "  " + "b" * 100]
+    table = pieces.ChunkTable(library)
+    for _ in range(2):
+        assert table.encode(pa.array(spaced, pa.string())).to_pylist() == [library.encode(x or "") for x in spaced]
 
 
 def test_token_files(spark, docs):
