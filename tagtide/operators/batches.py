@@ -3,29 +3,22 @@
 A chunk is a run of whole batches closed by the first batch that brings its
 pending record count to at least a threshold; the next chunk starts from zero
 (a batch is never split and the overshoot is not carried).  That reset makes
-the rule a sequential scan, so it runs per stream over the per-batch counts
-only - one small row per batch, never the records themselves - inside
-``applyInPandas``.  Within a stream the scan jumps from close to close with a
-binary search over prefix sums, so its Python loop runs once per chunk.
-A stream with more batches than fit one task takes the exact distributed
-form in ``chunk_chain`` instead.
+the rule a sequential scan, so each stream's per-batch counts - one small row
+per batch, never the records themselves - pass through one task in time order,
+which holds nothing but the pending count.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.timefmt import bucket_end_ms
 
 DEFAULT_THRESHOLD = 100_000
-# Streams with more batches than this take the distributed chunk chain.
-MAX_SCAN_BATCHES = 5_000_000
-
-CHUNKED_SCHEMA = ("stream_id long, batch_ms long, records long, pending long, flush boolean, "
-                  "chunk_ms long, closed boolean")
 
 
 def batch_counts(lines: DataFrame, ts_col: str = "ingest_ts", batch_seconds: int = 1) -> DataFrame:
@@ -50,74 +43,46 @@ def skip_empty_batches(log: DataFrame) -> DataFrame:
     return latest.where(F.col("records") > 0)
 
 
-def chunk_scan(records: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Close indices of size-triggered chunks over per-batch record counts.
+def _numbered(threshold: int) -> Callable:
+    """Add each batch's pending count, whether it closes its chunk, and the chunk's number in the stream."""
 
-    Returns ``(closes, pending, chunk_of)``: the indices of the batches that
-    close a chunk, the pending count after each batch, and for each batch the
-    position of its chunk in ``closes`` (``len(closes)`` for the open tail).
-    """
-    if threshold <= 0:
-        raise ValueError("threshold must be positive")
-    prefix = np.cumsum(records, dtype=np.int64)
-    n = len(prefix)
-    closes = []
-    base = 0
-    while True:
-        close = int(np.searchsorted(prefix, base + threshold, side="left"))
-        if close >= n:
-            break
-        closes.append(close)
-        base = int(prefix[close])
-    closes_arr = np.asarray(closes, dtype=np.int64)
-    chunk_of = np.searchsorted(closes_arr, np.arange(n), side="left")
-    bases = np.concatenate([[0], prefix[closes_arr]]) if len(closes_arr) else np.zeros(1, np.int64)
-    pending = prefix - bases[chunk_of]
-    return closes_arr, pending, chunk_of
-
-
-def _chunk_stream(threshold: int):
-    def scan(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("batch_ms", kind="stable").reset_index(drop=True)
-        batch_ms = frame["batch_ms"].to_numpy(np.int64)
-        closes, pending, chunk_of = chunk_scan(frame["records"].to_numpy(np.int64), threshold)
-        closed = chunk_of < len(closes)
-        close_ms = np.append(batch_ms[closes], batch_ms[-1] if len(batch_ms) else 0)
-        flush = np.zeros(len(frame), dtype=bool)
-        flush[closes] = True
-        return pd.DataFrame({
-            "stream_id": frame["stream_id"].to_numpy(np.int64),
-            "batch_ms": batch_ms,
-            "records": frame["records"].to_numpy(np.int64),
-            "pending": pending,
-            "flush": flush,
-            "chunk_ms": close_ms[chunk_of],
-            "closed": closed,
-        })
-    return scan
-
-
-def assign_chunks(batches: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                  max_scan_batches: int = MAX_SCAN_BATCHES) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream, pending, chunk = None, 0, 0
+        for batch in batches:
+            totals, flushes, chunks = [], [], []
+            for own, records in zip(batch["stream_id"].to_pylist(), batch["records"].to_pylist(), strict=True):
+                if own != stream:
+                    stream, pending, chunk = own, 0, 0
+                pending += records
+                totals.append(pending)
+                flushes.append(pending >= threshold)
+                chunks.append(chunk)
+                if flushes[-1]:
+                    pending, chunk = 0, chunk + 1
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(totals, pa.int64()), pa.array(flushes, pa.bool_()), pa.array(chunks, pa.int64())],
+                names=[*batch.schema.names, "pending", "flush", "chunk"])
+
+    return run
+
+
+def assign_chunks(batches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Per-batch chunk assignment for (stream_id, batch_ms, records) rows.
 
     Adds ``pending`` (records since the last flush, this batch included),
     ``flush`` (this batch closes a chunk), ``chunk_ms`` (the closing batch, or
-    the last batch of the still-open tail) and ``closed``.  Streams of up to
-    ``max_scan_batches`` batches are scanned one group each; longer streams
-    take the distributed form in ``chunk_chain``, which gives the same rows
-    for batches that hold records.
+    the last batch of the still-open tail) and ``closed``.  An empty batch
+    belongs to the chunk that is open when it comes.
     """
-    rows = batches.select("stream_id", "batch_ms", "records")
-    sizes = rows.groupBy("stream_id").agg(F.count(F.lit(1)).alias("_batches"))
-    long_streams = sizes.where(F.col("_batches") > max_scan_batches).select("stream_id")
-    if long_streams.limit(1).count() == 0:
-        return rows.groupBy("stream_id").applyInPandas(_chunk_stream(threshold), CHUNKED_SCHEMA)
-    from tagtide.operators.chunk_chain import assign_chunks_chained
-    short = rows.join(long_streams, "stream_id", "left_anti")
-    long = rows.join(long_streams, "stream_id", "left_semi")
-    scanned = short.groupBy("stream_id").applyInPandas(_chunk_stream(threshold), CHUNKED_SCHEMA)
-    return scanned.unionByName(assign_chunks_chained(long, threshold))
+    if threshold <= 0:
+        raise ValueError("threshold must be positive")
+    rows = batches.select(*(F.col(c).cast("bigint").alias(c) for c in ("stream_id", "batch_ms", "records")))
+    numbered = (rows.repartition("stream_id").sortWithinPartitions("stream_id", "batch_ms")
+                .mapInArrow(_numbered(threshold), "stream_id long, batch_ms long, records long, "
+                                                  "pending long, flush boolean, chunk long"))
+    whole = Window.partitionBy("stream_id", "chunk")
+    return numbered.select("stream_id", "batch_ms", "records", "pending", "flush",
+                           F.max("batch_ms").over(whole).alias("chunk_ms"), F.max("flush").over(whole).alias("closed"))
 
 
 def pending_counts(batches: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

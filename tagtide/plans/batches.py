@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators import batches as B
-from tagtide.session import checkpoint_root, work_dir
+from tagtide.session import work_dir
 from tagtide.sources.tables import read_table
 
-# Size bound under which a per-batch lookup table is broadcast to the lines.
-MAX_BROADCAST_BATCHES = 2_000_000
-
 
 def batch_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines per 1-second ingest batch: (batch_ms, n)."""
@@ -54,17 +51,11 @@ def lines_with_chunks(lines: DataFrame, threshold: int = B.DEFAULT_THRESHOLD) ->
     """Tag every line with ``batch_ms`` and the ``chunk_ms`` of its archive chunk.
 
     The chunk rule runs over per-batch counts; the (batch_ms -> chunk_ms) map
-    has one row per batch and is joined back to the lines, broadcast when it
-    is under ``MAX_BROADCAST_BATCHES`` rows.
+    has one row per batch and is joined back to the lines.
     """
     tagged = B.with_batch_ms(lines)
     assigned = B.assign_chunks(feed_batches(tagged.select("ingest_ts")), threshold)
-    # One row per batch, written once so the size check and the join share it.
-    checkpoint_root(lines.sparkSession)
-    chunk_map = assigned.select("batch_ms", "chunk_ms", "closed").checkpoint()
-    if chunk_map.count() <= MAX_BROADCAST_BATCHES:
-        chunk_map = F.broadcast(chunk_map)
-    return tagged.join(chunk_map, "batch_ms")
+    return tagged.join(assigned.select("batch_ms", "chunk_ms", "closed"), "batch_ms")
 
 
 def union_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:

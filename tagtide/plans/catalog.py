@@ -30,6 +30,8 @@ JOBS: dict[str, Job] = {
     "parse_created_at": feed.parse_created_at_job,
     "raw_to_json": feed.raw_to_json_job,
     "typed_to_json": feed.typed_to_json_job,
+    "audience_profiles": feed.audience_profiles_job,
+    "related_hashtags": feed.related_hashtags_job,
     "trending_hashtags": trending.trending_hashtags_job,
     "trending_hashtags_event_time": trending.trending_hashtags_event_time_job,
     "archive_trending_backfill": trending.archive_trending_backfill_job,
@@ -50,6 +52,7 @@ JOBS: dict[str, Job] = {
     "ingest_posts": stages.ingest_posts_job,
     "end_to_end_trending": stages.end_to_end_trending_job,
     "archive_inventory": stages.archive_inventory_job,
+    "packed_chunks": stages.packed_chunks_job,
     "archive_write": archive_jobs.archive_write_job,
     "trending_hashtags_approx": feed.trending_hashtags_approx_job,
 }

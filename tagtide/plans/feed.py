@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import may_hold_hashtag
+from tagtide.operators import audience as A
 from tagtide.operators import hashtags as H
 from tagtide.operators import posts as P
 from tagtide.operators import windows as W
@@ -167,3 +168,15 @@ def trending_hashtags_approx_job(spark: SparkSession, tables_dir: str, k: int =
     """Approximate top ten per sliding window of the feed, by arrival time."""
     from tagtide.operators.approx import approx_trending
     return approx_trending(feed_hashtags(spark, tables_dir), "ingest_ts", k, counters)
+
+
+def audience_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each author posts: (user_id, posts, last_ts, devices, langs, hashtags)."""
+    posts = P.with_event_time(P.enrich_device(P.formalize_posts(feed_lines(spark, tables_dir))))
+    return A.audience_profiles(posts)
+
+
+def related_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags used in the same posts: (hashtag, related, n, similarity, rank)."""
+    lines = read_table(spark, tables_dir, "feed_lines").where(may_hold_hashtag(F.col("value")))
+    return A.related_hashtags(P.project_text(spread(lines.select("value"))))

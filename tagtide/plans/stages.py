@@ -17,7 +17,7 @@ stage, so the leaderboard times posts by their arrival, as the running jobs do.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.timefmt import parse_created_at
@@ -256,6 +256,37 @@ def archive_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_inventory(lines)
 
 
+def archive_dirs(lines: DataFrame) -> DataFrame:
+    """Add each line's archive directory: ``dir``, ``is_pack`` and ``dir_ms``."""
+    name = F.regexp_extract("dir", r"([^/]*)$", 1)
+    return lines.withColumn("dir", F.regexp_extract("path", r"^(.*)/[^/]*$", 1)).withColumns({
+        "is_pack": name.startswith("tweets_pack_"), "dir_ms": F.regexp_extract(name, r"_([^_]*)$", 1).try_cast("bigint")})
+
+
+def packed_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each archive chunk that no pack holds: (dir, lines, missing)."""
+    return packed_chunks(read_table(spark, tables_dir, "archive_lines").select("path", "value"))
+
+
+def packed_chunks(lines: DataFrame) -> DataFrame:
+    """(dir, lines, missing) for each chunk; one with nothing missing can be dropped.
+
+    A line's copies in the pack with most of them stand for its copies in the
+    chunks, oldest chunk first.  Lines are compared by their SHA-256 digest, so
+    whole lines are never shuffled, and are counted per directory first.
+    """
+    digest = F.unhex(F.sha2(F.col("value").cast("binary"), 256))
+    counts = (archive_dirs(lines.withColumn("line", digest).select("path", "line"))
+              .groupBy("line", "dir", "is_pack", "dir_ms").agg(F.count(F.lit(1)).alias("n")))
+    same = Window.partitionBy("line")
+    packed = F.coalesce(F.max(F.when(F.col("is_pack"), F.col("n"))).over(same), F.lit(0))
+    so_far = F.sum(F.when(F.col("is_pack"), 0).otherwise(F.col("n"))).over(
+        same.orderBy("is_pack", "dir_ms", "dir").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    missing = F.least("n", F.greatest(F.col("so_far") - F.col("packed"), F.lit(0)))
+    return (counts.withColumns({"packed": packed, "so_far": so_far}).where(~F.col("is_pack"))
+            .groupBy("dir").agg(F.sum("n").alias("lines"), F.sum(missing).alias("missing")))
+
+
 def archive_inventory(lines: DataFrame) -> DataFrame:
     """(dir, is_pack, dir_ms, files, lines) from archive (path) rows."""
     with_dir = lines.select("path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir"))

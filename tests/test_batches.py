@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from tagtide.operators import batches as B
 
 
-def test_chunk_scan_example():
-    closes, pending, chunk_of = B.chunk_scan(np.array([4, 4, 4, 9, 1, 25, 3]), 10)
-    assert closes.tolist() == [2, 4, 5]
-    assert pending.tolist() == [4, 8, 12, 9, 10, 25, 3]
-    assert chunk_of.tolist() == [0, 0, 0, 1, 1, 2, 3]
-
-
 def _brute_chunks(records, threshold):
     """Sequential rule: pending after each batch and the chunk index of each batch."""
     pending, chunk, out_pending, out_chunk, closes = 0, 0, [], [], []
@@ -28,16 +21,21 @@ def _brute_chunks(records, threshold):
     return closes, out_pending, out_chunk
 
 
-def test_chunk_scan_matches_sequential_rule():
+def test_chunks_match_sequential_rule(spark):
+    """Streams of made-up counts, empty batches and a very large one included."""
     rng = np.random.default_rng(7)
-    for _ in range(300):
-        records = rng.integers(1, 50, size=rng.integers(1, 60))
-        threshold = int(rng.integers(1, 200))
-        closes, pending, chunk_of = B.chunk_scan(records, threshold)
-        want_closes, want_pending, want_chunk = _brute_chunks(records.tolist(), threshold)
-        assert closes.tolist() == want_closes
-        assert pending.tolist() == want_pending
-        assert chunk_of.tolist() == want_chunk
+    streams = {i: rng.integers(0, 50, size=rng.integers(1, 60)).tolist() for i in range(40)}
+    streams[0][-1] = 900
+    rows = [(i, 1000 * k, n) for i, records in streams.items() for k, n in enumerate(records)]
+    batches = spark.createDataFrame(rows, "stream_id long, batch_ms long, records long").repartition(7)
+    for threshold in (1, 70, 10_000):
+        want = []
+        for i, records in streams.items():
+            closes, pending, chunk = _brute_chunks(records, threshold)
+            ends = [*closes, len(records) - 1]
+            want += [(i, 1000 * k, n, pending[k], k in closes, 1000 * ends[chunk[k]], chunk[k] < len(closes))
+                     for k, n in enumerate(records)]
+        assert sorted(map(tuple, B.assign_chunks(batches, threshold).collect())) == want
 
 
 def _log(spark, rows):
@@ -79,22 +77,6 @@ def test_chunk_feed_lines_sum_to_feed(spark, sf_mid):
     assert sum(1 for r in chunks if not r.closed) <= 1
 
 
-def test_distributed_chain_equals_scan(spark):
-    rng = np.random.default_rng(11)
-    rows = []
-    for sid in range(3):
-        n = int(rng.integers(1, 400))
-        times = np.cumsum(rng.integers(1, 4000, size=n)) * 1000
-        records = rng.integers(1, 60, size=n)
-        records[rng.integers(0, n)] = 900
-        rows += [(sid, int(t), int(r)) for t, r in zip(times, records)]
-    batches = spark.createDataFrame(rows, "stream_id long, batch_ms long, records long")
-    for threshold in (5, 100, 10_000):
-        scanned = sorted(map(tuple, B.assign_chunks(batches, threshold).collect()))
-        chained = sorted(map(tuple, B.assign_chunks(batches, threshold, max_scan_batches=0).collect()))
-        assert scanned == chained
-
-
 def test_union_batches_keeps_repeats(spark):
     first = spark.createDataFrame([(1, "a"), (2, "b")], "seq long, value string")
     second = spark.createDataFrame([(3, "a"), (4, "")], "seq long, value string")
