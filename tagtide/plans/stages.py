@@ -289,12 +289,6 @@ def packed_chunks(lines: DataFrame) -> DataFrame:
 
 def archive_inventory(lines: DataFrame) -> DataFrame:
     """(dir, is_pack, dir_ms, files, lines) from archive (path) rows."""
-    with_dir = lines.select("path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir"))
-    per_file = with_dir.groupBy("dir", "path").agg(F.count(F.lit(1)).alias("lines"))
-    name = F.regexp_extract("dir", r"([^/]*)$", 1)
-    return (per_file.groupBy("dir")
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"))
-            .select("dir",
-                    name.startswith("tweets_pack_").alias("is_pack"),
-                    F.regexp_extract(name, r"_([^_]*)$", 1).try_cast("bigint").alias("dir_ms"),
-                    "files", "lines"))
+    per_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
+    return archive_dirs(per_file).groupBy("dir", "is_pack", "dir_ms").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"))
