@@ -1,9 +1,9 @@
 """Near-duplicate embeddings with a pivot-permutation index.
 
 Each vector is described by its nearest pivots, which are vectors drawn from the
-table.  Vectors close to each other have mostly the same nearest pivots, so pairs
-are looked up in the pivots' inverted lists, must share at least ``SHARED`` pivots,
-and are then verified by their cosine.
+table, no two of them close to each other.  Vectors close to each other have mostly
+the same nearest pivots, so pairs are looked up in the pivots' inverted lists, must
+share at least ``SHARED`` pivots, and are then verified by their cosine.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from tagtide.llm.tables import components, stored
 #: Nearest pivots that describe a vector, and how many of them a pair must share.
 NEAREST, SHARED = 10, 3
 MAX_PIVOTS = 8192
+#: Cosine from which a drawn pivot is too close to another one.
+APART = 0.9
 #: Vectors compared at once.  A longer inverted list is cut into blocks.
 BLOCK = 512
 
@@ -62,7 +64,7 @@ def _compare(classes: DataFrame, cosine: float) -> DataFrame:
     if not drawn.num_rows:
         return classes.select("id", F.col("copies").alias("n"), F.col("id").alias("root"))
     width = classes.agg(F.max(F.size("embedding"))).first()[0]
-    pivots = _unit(drawn["embedding"].combine_chunks(), width)
+    pivots = _apart(_unit(drawn["embedding"].combine_chunks(), width))
     listed = stored(classes.select("id", "copies", "label", "embedding").mapInArrow(
         _describe(pivots, width),
         f"id long, copies long, part string, nearest array<int>, vector binary"), "pivots")
@@ -87,6 +89,19 @@ def _unit(column: pa.ListArray, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def _apart(drawn: np.ndarray) -> np.ndarray:
+    """The drawn vectors without those close to an earlier one.
+
+    Many near copies would else bring many pivots of their own, all about equally
+    near, and each copy would have other ones among its nearest.
+    """
+    close = np.zeros(len(drawn), bool)
+    for k in range(len(drawn)):
+        if not close[k]:
+            close[k + 1:] |= drawn[k + 1:] @ drawn[k] >= APART
+    return drawn[~close]
+
+
 def _describe(pivots: np.ndarray, width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

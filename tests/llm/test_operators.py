@@ -147,6 +147,19 @@ def test_vector_links(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(4))
 
 
+def test_vector_links_in_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(6000, 64)).astype(np.float32)
+    vectors[::3] = vectors[0] + rng.normal(size=(2000, 64)) * 0.1
+    frame = spark.createDataFrame([(k, x.tolist(), 1) for k, x in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    got = {r["vec_id"]: r for r in vector_links.linked_vectors(frame).collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = np.array([got[k]["n_links"] for k in range(6000)])
+    assert want.sum() > 3_000_000 and (found <= want).all() and found.sum() >= 0.99 * want.sum()
+    assert {got[k]["component_id"] for k in range(0, 6000, 3)} == {0}
+
+
 def test_contaminated(spark):
     items = [(i, prose(30)) for i in range(8)] + [(8, None), (9, "")]
     edited = items[1][1].split()
