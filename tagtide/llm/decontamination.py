@@ -1,8 +1,9 @@
-"""Benchmark items in training texts: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark items in training texts: n-gram seeds, then Smith-Waterman alignment.
 
 Every run of ``SEED`` words of every text is looked up among those of the items.
-Seeds that are common for their item are dropped; a passage with rare ones is
-aligned with the item word by word, so edited and paraphrased copies score as well.
+A passage that shares one with an item, and enough of its words to reach the
+threshold, is aligned with it word by word, so edited and paraphrased copies score
+as well.
 """
 
 from __future__ import annotations
@@ -41,17 +42,12 @@ def contaminated(docs: DataFrame, items: DataFrame, score: float = 0.5) -> DataF
                                        "doc_id long, first int, words array<long>, grams array<long>"), "passages")
     passages = passages.withColumn("passage", F.xxhash64("words"))
     hits = passages.select("passage", F.explode("grams").alias("gram"))
-    # A seed is rare if it isn't much more common than the seeds of its item are: those of a copied item are alike.
-    times = hits.groupBy("gram").agg(F.count(F.lit(1)).alias("times"))
-    counted = grams.join(times, "gram", "left").fillna(0, ["times"])
-    usual = counted.groupBy("item_id").agg(F.percentile("times", 0.5).alias("usual"))
-    rare = counted.join(usual, "item_id").where(F.col("times") <= 20 + 4 * F.col("usual")).select("gram", "item_id")
-    # Equal passages are aligned once.
-    pairs = hits.distinct().join(rare, "gram").groupBy("passage", "item_id").agg(F.count(F.lit(1)).alias("seeds"))
+    # Equal passages are aligned once.  However common a seed is, its pairs stay: an edited copy may have no other.
+    pairs = hits.distinct().join(grams, "gram").select("passage", "item_id").distinct()
     texts_of = passages.select("passage", "words").dropDuplicates(["passage"])
     aligned = (pairs.join(texts_of, "passage").join(told.withColumnRenamed("words", "item"), "item_id")
                .select("passage", "item_id", "words", "item")
-               .mapInArrow(_align, "passage long, item_id long, score double, start int, end int").where(F.col("score") >= score))
+               .mapInArrow(_align(score), "passage long, item_id long, score double, start int, end int").where(F.col("score") >= score))
     best = F.max_by(F.struct("score", (F.col("first") + F.col("start")).alias("first_word"),
                              (F.col("first") + F.col("end")).alias("last_word")), F.struct("score", -F.col("first")))
     return (passages.select("doc_id", "first", "passage").join(aligned, "passage")
@@ -145,11 +141,21 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [alignment(i.values.to_numpy(), w.values.to_numpy()) for i, w in zip(batch.column("item"), batch.column("words"), strict=True)]
-        size = np.diff(batch.column("item").offsets.to_numpy())
-        score, start, end = (np.array([x[k] for x in found], np.int64) for k in range(3))
-        yield pa.RecordBatch.from_arrays([
-            batch.column("passage"), batch.column("item_id"), pa.array(score / np.maximum(MATCH * size, 1)),
-            pa.array(start, pa.int32()), pa.array(end, pa.int32())], names=["passage", "item_id", "score", "start", "end"])
+def _align(least: float) -> Callable:
+    """Align each pair that can reach the score ``least``: its share can't exceed that of the item's words in the passage."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, held = [], []
+            for k, (item, words) in enumerate(zip(batch.column("item"), batch.column("words"), strict=True)):
+                item, words = item.values.to_numpy(), words.values.to_numpy()
+                if np.isin(item, words).mean() >= least:
+                    found.append((*alignment(item, words), len(item)))
+                    held.append(k)
+            score, start, end, size = (np.array([x[k] for x in found], np.int64) for k in range(4))
+            kept = pa.array(held, pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                batch.column("passage").take(kept), batch.column("item_id").take(kept), pa.array(score / np.maximum(MATCH * size, 1)),
+                pa.array(start, pa.int32()), pa.array(end, pa.int32())], names=["passage", "item_id", "score", "start", "end"])
+
+    return run

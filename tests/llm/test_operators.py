@@ -172,6 +172,15 @@ def test_contaminated(spark):
     assert {r["doc_id"]: r["score"] for r in got}[0] == 1
 
 
+def test_contaminated_by_many_copies_of_an_edited_item(spark):
+    items = [(i, prose(38)) for i in range(3)]
+    edited = " ".join("other" if k % 5 == 4 else word for k, word in enumerate(items[0][1].split()))
+    texts = [f"{prose(40)} {edited} {prose(40)}" for _ in range(30)]
+    got = decontamination.contaminated(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, 0) for i in range(30)}
+
+
 def test_alignment_equals_the_full_table():
     for _ in range(200):
         a, b = ([RNG.randrange(4) for _ in range(RNG.randrange(1, 9))] for _ in range(2))
