@@ -3,7 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Around each
 of them, terms are judged by the corpus: the point-wise mutual information of term
 and value, relative to the information of the value itself, says which share of the
-value's identity the term gives away.  Terms beyond the threshold are removed too.
+value's identity the term gives away.  Terms beyond the threshold are removed too,
+wherever they stand in a text with that value.
 """
 
 from __future__ import annotations
@@ -74,16 +75,14 @@ def masked(text: str, spans: list[Span]) -> str:
 def sanitise(docs: DataFrame, disclosure: float = 0.9, least: int = 3) -> DataFrame:
     """``docs`` with ``spans`` (kind, start, end; code points, end exclusive) and ``clean_text``.
 
-    A term near a value is removed when it stands near that value in ``least``
-    different contexts and reveals at least the share ``disclosure`` of it.  Exact
-    copies of a passage are one context.  A null text has no spans and stays
+    A term is removed from the texts with a value when it stands near that value in
+    ``least`` different contexts and reveals at least the share ``disclosure`` of
+    it.  Exact copies of a passage are one context, and those of a text one text.  A null text has no spans and stays
     null; columns of the two names in the input are replaced.
     """
     docs = docs.drop("spans", "clean_text")
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    terms = _revealing(texts, disclosure, least)
-    at = F.sort_array(F.collect_set(F.struct("start", "end")))
-    found = terms.groupBy("text_key").agg(at.alias("_terms"))
+    found = _revealing(texts, disclosure, least).groupBy("text_key").agg(F.collect_set("term").alias("_terms"))
     joined = docs.withColumn("text_key", F.xxhash64("text")).join(found, "text_key", "left").select(*(docs[c] for c in docs.columns), "_terms")
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     schema = T.StructType([*docs.schema, T.StructField("spans", T.ArrayType(span)), T.StructField("clean_text", T.StringType())])
@@ -98,7 +97,9 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, terms in zip(batch.column("text").to_pylist(), batch.column("_terms").to_pylist(), strict=True):
                 found = pattern_spans(text or "")
                 if terms:
-                    found = sorted([*found, *((t["start"], 4, t["end"]) for t in terms)])
+                    others = list(_terms(text, found))
+                    held = np.isin(_codes([m[0] for m in others]), terms)
+                    found = sorted([*found, *((others[k].start(), 4, others[k].end()) for k in np.flatnonzero(held))])
                 spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
                 clean.append(masked(text, found) if found else text)
             kept = batch.drop_columns(["_terms"])
@@ -107,17 +108,62 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _revealing(texts: DataFrame, disclosure: float, least: int) -> DataFrame:
-    """``text_key``, ``start`` and ``end`` of the terms that reveal a value next to them."""
-    total = texts.count()
-    near = stored(texts.where("text is not null").withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        _contexts, "text_key long, value long, term long, context long, start int, end int"), "contexts")
+    """``text_key`` and ``term``, a code, for each term that reveals a value of that text."""
+    texts = texts.where("text is not null").withColumn("text_key", F.xxhash64("text"))
+    copies = stored(texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")), "texts")
+    total = copies.count()
+    near = stored(texts.mapInArrow(_contexts, "value long, term long, context long"), "contexts")
     pairs = stored(near.groupBy("value", "term").agg(F.countDistinct("context").alias("both")).where(F.col("both") >= least), "pairs")
     values = near.groupBy("value").agg(F.countDistinct("context").alias("value_n"))
-    # A filter of fixed size passes the terms in question, and a few others that the join drops.
-    counts = texts.mapInArrow(_counted(position_filter(pairs, "term", POSITIONS)), "term long, n long").groupBy("term").agg(F.sum("n").alias("term_n"))
+    # Filters of fixed size pass the terms in question, and a few others that the join drops.
+    counted = _counted(position_filter(pairs, "term", POSITIONS), position_filter(copies.where("copies > 1"), "text_key", POSITIONS))
+    once = F.when(F.col("text_key").isNull(), F.sum("n")).otherwise(F.lit(1))
+    counts = (texts.mapInArrow(counted, "term long, text_key long, n long").groupBy("term", "text_key").agg(once.alias("n"))
+              .groupBy("term").agg(F.sum("n").alias("term_n")))
     share = 1 - F.log(F.greatest(F.col("term_n") / F.col("both"), F.lit(1.0))) / F.log(F.lit(max(total, 2)) / F.col("value_n") + 1)
-    told = pairs.join(values, "value").join(counts, "term").where(share >= disclosure).select("value", "term")
-    return stored(near.join(told, ["value", "term"]).select("text_key", "start", "end"), "terms")
+    told = stored(pairs.join(values, "value").join(counts, "term").where(share >= disclosure).select("value", "term"), "told")
+    held = _held(position_filter(told.select(F.col("value").bitwiseXOR(F.col("term")).alias("pair")), "pair", POSITIONS))
+    return stored(texts.mapInArrow(held, "text_key long, value long, term long").distinct()
+                  .join(told, ["value", "term"]).select("text_key", "term"), "terms")
+
+
+def _terms(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """The terms of a text outside its values."""
+    at = 0
+    for start, _, end in [*spans, (len(text), 0, len(text))]:
+        if start > at:
+            yield from _TERM.finditer(text, at, start)
+        at = max(at, end)
+
+
+def _held(bits: np.ndarray) -> Callable:
+    """Values and terms that stand anywhere in the same text, of the pairs that pass the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(bits).astype(bool)
+        some = wanted.any()
+        for whole in batches:
+            for batch in textcodes.slices(whole) if some else ():
+                keys, values, terms = [], [], []
+                for text, key in zip(batch.column("text").to_pylist(), batch.column("text_key").to_pylist(), strict=True):
+                    spans = pattern_spans(text)
+                    if not spans:
+                        continue
+                    found = _codes(list({m[0] for m in _terms(text, spans)}))
+                    for value in _whole(list({_value(text, span) for span in spans})):
+                        held = found[wanted[(found ^ value) & (POSITIONS - 1)]]
+                        keys += [key] * len(held)
+                        values += [value] * len(held)
+                        terms += held.tolist()
+                yield pa.RecordBatch.from_pydict({
+                    "text_key": pa.array(keys, pa.int64()), "value": pa.array(values, pa.int64()), "term": pa.array(terms, pa.int64())})
+
+    return run
+
+
+def _value(text: str, span: Span) -> str:
+    start, kind, end = span
+    return f"{kind}:{text[start:end].lower()}"
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -128,24 +174,21 @@ def _codes(words: list[str]) -> np.ndarray:
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Terms beside each value of a text, with a code of the value and of its surroundings."""
     for batch in batches:
-        keys, values, contexts, terms, starts, ends = [], [], [], [], [], []
-        for text, key in zip(batch.column("text"), batch.column("text_key"), strict=True):
+        values, contexts, terms = [], [], []
+        for text in batch.column("text"):
             text = text.as_py()
             spans = pattern_spans(text)
-            for start, kind, end in spans:
+            for span in spans:
+                start, _, end = span
                 left, right = max(0, start - 30 * NEAR), min(len(text), end + 30 * NEAR)
                 near = [*list(_TERM.finditer(text, left, start))[-NEAR:], *list(_TERM.finditer(text, end, right))[:NEAR]]
                 near = [m for m in near if all(m.end() <= a or m.start() >= b for a, _, b in spans)]
                 for m in near:
-                    keys.append(key.as_py())
-                    values.append(f"{kind}:{text[start:end].lower()}")
+                    values.append(_value(text, span))
                     contexts.append(" ".join(x[0] for x in near))
                     terms.append(m[0])
-                    starts.append(m.start())
-                    ends.append(m.end())
         yield pa.RecordBatch.from_pydict({
-            "text_key": pa.array(keys, pa.int64()), "value": pa.array(_whole(values)), "term": pa.array(_codes(terms)),
-            "context": pa.array(_whole(contexts)), "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
+            "value": pa.array(_whole(values)), "term": pa.array(_codes(terms)), "context": pa.array(_whole(contexts))})
 
 
 def _whole(texts: list[str]) -> np.ndarray:
@@ -154,17 +197,23 @@ def _whole(texts: list[str]) -> np.ndarray:
     return codes.view(np.int64)
 
 
-def _counted(bits: np.ndarray) -> Callable:
-    """How many texts hold each term that passes the filter."""
+def _counted(bits: np.ndarray, repeated: np.ndarray) -> Callable:
+    """How many texts hold each term that passes the filter; those that may have copies are told one by one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(bits).astype(bool)
+        wanted, several = np.unpackbits(bits).astype(bool), np.unpackbits(repeated).astype(bool)
         for whole in batches:
             for batch in textcodes.slices(whole):
                 codes, first, _, _ = textcodes.words(*textcodes.utf8(batch.column("text")), textcodes.LETTERS)
                 held = wanted[codes & np.uint64(POSITIONS - 1)]
                 owner = np.repeat(np.arange(len(first) - 1), np.diff(first))[held]
-                terms, n = np.unique(np.unique(np.stack([codes[held].view(np.int64), owner]), axis=1)[0], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"term": pa.array(terms), "n": pa.array(n.astype(np.int64))})
+                terms, owner = np.unique(np.stack([codes[held].view(np.int64), owner]), axis=1)
+                keys = batch.column("text_key").to_numpy()[owner]
+                alone = ~several[keys & (POSITIONS - 1)]
+                summed, n = np.unique(terms[alone], return_counts=True)
+                yield pa.RecordBatch.from_pydict({
+                    "term": pa.array(np.concatenate([summed, terms[~alone]])),
+                    "text_key": pa.concat_arrays([pa.nulls(len(summed), pa.int64()), pa.array(keys[~alone])]),
+                    "n": pa.array(np.concatenate([n, np.ones((~alone).sum(), np.int64)]))})
 
     return run

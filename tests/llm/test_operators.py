@@ -202,6 +202,15 @@ def test_personal_data(spark):
     assert all("Zulmira" not in r["clean_text"] and "[EMAIL]" in r["clean_text"] for r in got[6:])
 
 
+def test_personal_data_in_copies_and_far_from_the_value(spark):
+    # The name and the address are invented.
+    told = [f"{prose(8)} secretary Zulmira writes from box@site.example.com on {prose(8)}" for _ in range(5)]
+    texts = [*told * 4, f"Zulmira {prose(60)} box@site.example.com", "Zulmira", *(prose(20) for _ in range(400))]
+    got = personal_data.sanitise(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert all("Zulmira" not in r["clean_text"] and "[EMAIL]" in r["clean_text"] for r in got[:21])
+    assert got[20]["clean_text"].startswith("[REDACTED] ") and [r["clean_text"] for r in got[21:]] == texts[21:]
+
+
 def test_toxicity(spark):
     # The insults are stand-ins; nothing here is taken from real texts.
     rows = []
