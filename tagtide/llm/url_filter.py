@@ -47,7 +47,7 @@ def _suffix(labels: int) -> Column:
     return F.substring_index("host", ".", -labels)
 
 
-def _features(urls: DataFrame, rates: list[DataFrame]) -> DataFrame:
+def _features(urls: DataFrame, rates: list[DataFrame], overall: float) -> DataFrame:
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     count = lambda text, what: F.length(text) - F.length(F.regexp_replace(text, what, ""))
     total = F.greatest(F.length(url), F.lit(1))
@@ -61,40 +61,46 @@ def _features(urls: DataFrame, rates: list[DataFrame]) -> DataFrame:
         "top": _suffix(1), "site": _suffix(2)})
     for rate, name in zip(rates, ("top", "site"), strict=True):
         out = out.join(rate, name, "left")
-    return out.fillna(0.5, ["top_rate", "site_rate"])
+    return out.fillna(overall, ["top_rate", "site_rate"])
 
 
-def _rates(labelled: DataFrame) -> list[DataFrame]:
+def _rates(labelled: DataFrame, overall: float) -> list[DataFrame]:
     """The smoothed share of blocked URLs for each top-level suffix and each site."""
-    overall = labelled.agg(F.avg("blocked")).first()[0] or 0.0
     rate = (F.sum("blocked") + PRIOR * overall) / (F.count(F.lit(1)) + PRIOR)
     return [labelled.groupBy(_suffix(k).alias(name)).agg(rate.alias(f"{name}_rate")) for k, name in ((1, "top"), (2, "site"))]
 
 
-def train(labelled: DataFrame, max_rows: int = 20_000) -> tuple[GBTClassificationModel | None, list[DataFrame]]:
-    """Fit the trees on ``url``, ``host``, ``path`` and ``blocked`` (0 or 1), on about ``max_rows`` rows at most.
+#: The trees, the rates of each top-level suffix and of each site, and the overall rate for suffixes without label.
+Model = tuple[GBTClassificationModel | None, list[DataFrame], float]
 
-    The rows are drawn by a hash of the URL.  Without both classes there is no
+
+def train(labelled: DataFrame, max_rows: int = 20_000) -> Model:
+    """Learn from ``url``, ``host``, ``path`` and ``blocked``: 0, 1, or null for a URL without label.
+
+    The rates cover all labelled rows.  The trees are fitted on about ``max_rows``
+    of them at most, drawn by a hash of the URL.  Without both classes there is no
     model, and ``judge`` gives each URL the one class that was seen.
     """
-    total = max(1, labelled.count())
+    labelled = labelled.where("blocked is not null")
+    total, overall = labelled.agg(F.count(F.lit(1)), F.avg("blocked")).first()
+    total, overall = max(1, total), overall or 0.0
+    rates = [stored(x, "rates") for x in _rates(labelled, overall)]
     drawn = stored(labelled.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * min(1, max_rows / total))), "urls")
-    rates = [stored(x, "rates") for x in _rates(drawn)]
     if drawn.select("blocked").distinct().count() < 2:
-        return None, rates
-    rows = stored(_features(drawn, rates).select(*FEATURES, F.col("blocked").cast("double").alias("blocked")), "features")
+        return None, rates, overall
+    rows = stored(_features(drawn, rates, overall).select(*FEATURES, F.col("blocked").cast("double").alias("blocked")), "features")
     trees = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=12, maxDepth=4, stepSize=0.3, seed=1, maxBins=32)
-    return trees.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)), rates
+    return trees.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)), rates, overall
 
 
-def judge(pages: DataFrame, rules: dict[str, str], model: tuple[GBTClassificationModel | None, list[DataFrame]]) -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], model: Model) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` for every row of ``pages``.
 
     ``rules`` maps a rule to its verdict, ``block`` or ``allow``; the trees decide
     where no rule fits.  A null or empty URL is judged like any other string.
     """
-    trees, rates = model
-    rows = _features(with_parts(pages.select("page_id", "url")).withColumn("rule", matched_rule([*rules])), rates)
+    trees, rates, overall = model
+    rows = _features(with_parts(pages.select("page_id", "url")).withColumn("rule", matched_rule([*rules])), rates, overall)
     if trees is None:
         scored = rows.withColumn("block_score", F.col("top_rate"))
     else:

@@ -127,6 +127,13 @@ def test_url_trees_learn(spark):
     assert all((r["verdict"] == "block") == (r["page_id"] % 3 == 0) for r in judged.collect())
 
 
+def test_url_rates_cover_all_labelled_rows(spark):
+    urls = [(i, f"http://www.site{i % 400}.com/{i}", int(i % 400 < 100)) for i in range(4000)]
+    rows = url_filter.with_parts(spark.createDataFrame([*urls, (4000, "http://unclear.org/", None)], "page_id long, url string, blocked int"))
+    _, (_, sites), overall = url_filter.train(rows, max_rows=200)
+    assert overall == 0.25 and {(r["site"], r["site_rate"] > overall) for r in sites.collect()} == {(f"site{k}.com", k < 100) for k in range(400)}
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(3)
     rows, k = [(0, None, 1), (1, [0.0] * 16, 1), (2, [float("nan")] * 16, 1), (3, [1.0, None] * 8, 1)], 4
