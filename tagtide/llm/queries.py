@@ -74,16 +74,24 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 #: What the site rules say; the longest rule that fits a URL wins.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Words that mark a host as unwanted where no rule says otherwise; they label URLs for training only.
-UNWANTED_HOST_WORDS = ("adult", "ads", "casino", "spam")
+#: Kinds of unwanted sites and the usual words in their host names; they label URLs for training only.
+UNWANTED_HOST_WORDS = {
+    "gambling": "casino casinos bet bets betting gambling jackpot lottery poker roulette slots",
+    "pharmacy": "cialis meds pharmacy pill pills viagra",
+    "adult": "adult adults escort escorts porn sex xxx",
+    "advertising": "ad ads adserver advert adverts banner banners popup popups",
+    "spam": "spam spammer clickbait",
+}
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to block or allow each page, by its URL alone."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     rule = url_filter.matched_rule([*SITE_RULES])
-    blocked = F.when(rule.isin([k for k, v in SITE_RULES.items() if v == "block"]), 1).when(rule.isNotNull(), 0).otherwise(
-        F.col("host").rlike(rf"\b({'|'.join(UNWANTED_HOST_WORDS)})\b").cast("int"))
+    words = "|".join(" ".join(UNWANTED_HOST_WORDS.values()).split())
+    # Other hosts are clean only where a rule allows them.  A rule that blocks a whole site or language doesn't
+    # tell what unwanted URLs look like, so those URLs have no label, as unclear hosts have none.
+    blocked = F.when(F.col("host").rlike(rf"\b({words})\b"), 1).when(rule.isin([k for k, v in SITE_RULES.items() if v == "allow"]), 0)
     labelled = url_filter.with_parts(pages.where("url is not null")).withColumn("blocked", blocked)
     return url_filter.judge(pages, SITE_RULES, url_filter.train(labelled))
 

@@ -134,6 +134,15 @@ def test_url_rates_cover_all_labelled_rows(spark):
     assert overall == 0.25 and {(r["site"], r["site_rate"] > overall) for r in sites.collect()} == {(f"site{k}.com", k < 100) for k in range(400)}
 
 
+def test_pages_of_unwanted_kinds_are_blocked(spark, scratch_dir):
+    # The hosts are invented.
+    names = ["casino-win", "free-bets", "cheap-pills", *(f"plain{k}" for k in range(12))]
+    urls = [f"http://{name}.example.{top}/{lang}/{k}" for name in names for top in ("com", "org", "net") for lang in ("en", "fr") for k in range(5)]
+    spark.createDataFrame([*enumerate(urls)], "page_id long, url string").write.parquet(os.path.join(scratch_dir, "pages.parquet"))
+    judged = queries.page_verdicts(spark, scratch_dir).where("rule is null").collect()
+    assert len(judged) == 15 * 15 and all((r["verdict"] == "block") == ("-" in r["host"]) for r in judged)
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(3)
     rows, k = [(0, None, 1), (1, [0.0] * 16, 1), (2, [float("nan")] * 16, 1), (3, [1.0, None] * 8, 1)], 4
