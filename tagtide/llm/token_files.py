@@ -18,6 +18,7 @@ import base64
 import json
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,18 +39,20 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def ranks(tokenizer: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE in the JSON of the ``tokenizers`` library.
-
-    Strings of special tokens are left out, so in a text they are ordinary text.
-    """
+    """Byte strings and ids of a byte-level BPE in the JSON of the ``tokenizers`` library, without its added tokens."""
     # The format writes each byte as a printable character: itself, or the next free one from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*plain}))}
     spec = json.loads(tokenizer)
-    special = {x["content"] for x in spec["added_tokens"]}
+    special = added(tokenizer)
     return {bytes(map(byte.__getitem__, x)): i for x, i in spec["model"]["vocab"].items() if x not in special}
 
 
+def added(tokenizer: str) -> dict[str, int]:
+    """Strings that are one id wherever they stand in a text, like the end-of-text mark."""
+    return {x["content"]: x["id"] for x in json.loads(tokenizer)["added_tokens"]}
+
+
 def write(docs: DataFrame, tokenizer: str, folder: str | None = None, length: int = 2048, end_id: int = 0) -> DataFrame:
     """Write the ids of every ``text`` and return one row per file: ``part``, ``path``, ``n_ids``.
 
@@ -65,7 +68,7 @@ def write(docs: DataFrame, tokenizer: str, folder: str | None = None, length: in
     parts = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     keys = ["doc_id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    return stored(ordered.mapInArrow(_writer(ranks(tokenizer), folder, length, end_id),
+    return stored(ordered.mapInArrow(_writer(ranks(tokenizer), added(tokenizer), folder, length, end_id),
                                      "part int, path string, n_ids long"), "token-files")
 
 
@@ -73,8 +76,8 @@ def _store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
-def _writer(table: dict[bytes, int], folder: str, length: int, end_id: int) -> Callable:
-    kind = np.uint16 if max(table.values()) < 2**16 else np.uint32
+def _writer(table: dict[bytes, int], special: dict[str, int], folder: str, length: int, end_id: int) -> Callable:
+    kind = np.uint16 if max([*table.values(), *special.values()]) < 2**16 else np.uint32
     ranks64 = b"\n".join(base64.b64encode(k) + b" %d" % v for k, v in table.items())
 
     def batch(ids: np.ndarray, ends: np.ndarray, docs: list, used: int) -> pa.RecordBatch:
@@ -91,14 +94,15 @@ def _writer(table: dict[bytes, int], folder: str, length: int, end_id: int) -> C
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = {base64.b64decode(k): int(v) for k, v in map(bytes.split, ranks64.split(b"\n"))}
-        bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
+        encode = partial(bpe.encode, allowed_special="all") if special else bpe.encode_ordinary
         part, writer, count, full = TaskContext.get().partitionId(), None, 0, SEQUENCES * length
         store, root = _store(folder)
         path = f"{root}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
         held, ends, docs = np.empty(0, kind), np.empty(0, np.int64), []
         for whole in batches:
             for rows in slices(whole):
-                found = [np.array([*bpe.encode_ordinary(x or ""), end_id], kind) for x in rows.column("text").to_pylist()]
+                found = [np.array([*encode(x or ""), end_id], kind) for x in rows.column("text").to_pylist()]
                 ends = np.concatenate([ends, len(held) + np.cumsum([len(x) for x in found]) - 1])
                 held = np.concatenate([held, *found])
                 docs += rows.column("doc_id").to_pylist()

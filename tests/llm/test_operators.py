@@ -91,6 +91,8 @@ def test_token_files(spark, docs):
     with open(queries.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         spec = file.read()
     library = Tokenizer.from_str(spec)
+    marked = docs.limit(1).selectExpr("100L doc_id", "'one<|endoftext|> two <|endoftext|>' text", *docs.columns[2:])
+    docs = docs.union(marked)
     files = token_files.write(docs, spec, length=64)
     start = 0
     read = {r["doc_id"]: r for r in token_files.read(spark, files).collect()}
