@@ -120,7 +120,9 @@ def _describe(n: int, share: float, buckets: int) -> Callable:
                         owners[ids[-1]] = len(mine)
                         held.append(mine)
                         count += len(mine)
-                yield _sent(bucket=[x % buckets for x in ids], set_id=ids, doc_id=batch.column("doc_id"),
+                # By id as well: copies of one text would else all meet in one bucket.
+                keys = np.array(ids, np.int64) ^ pc.fill_null(batch.column("doc_id"), 0).to_numpy()
+                yield _sent(bucket=(textcodes.mixed(keys) % np.uint64(buckets)).astype(np.int32), set_id=ids, doc_id=batch.column("doc_id"),
                             size=sizes, sampled=sampled)
                 if count >= FLUSH:
                     yield from _send(held, owners, buckets)

@@ -74,6 +74,13 @@ def test_near_duplicates(docs):
     assert jaccard_join.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_copies_of_a_text_are_spread_over_the_buckets():
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array([*range(799), None], pa.int64()), "text": [prose(20)] * 400 + [""] * 400})
+    sent = pa.Table.from_batches(jaccard_join._describe(5, 0.3, 8)([batch])).to_pylist()
+    sizes = [sum(r["bucket"] == k and r["size"] is not None for r in sent) for k in range(8)]
+    assert sum(sizes) == 800 and max(sizes) < 200
+
+
 def test_pieces_round_trip(docs):
     with open(queries.tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
