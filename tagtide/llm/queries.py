@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm import (
+    byte_pairs,
     decontamination,
     jaccard_join,
     language_id,
@@ -47,6 +48,17 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's byte-pair ids and the text decoded from them, as digests."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    ids = byte_pairs.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    return byte_pairs.decode(ids.drop("text"), tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document lies in the Arrow files of token ids, read back from them."""
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
