@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import textcodes
 from tagtide.llm.tables import position_filter, stored
+from tagtide.llm.workers import releasing
 
 SEED = 3
 #: Positions of the filter through which the texts' n-grams pass first.
@@ -34,11 +35,11 @@ def contaminated(docs: DataFrame, items: DataFrame, score: float = 0.5) -> DataF
     One row per pair, the best; documents with equal ids count as one.
     """
     told = stored(items.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
-                  .where("text is not null").mapInArrow(_items, "item_id long, words array<long>"), "items")
-    grams = stored(told.mapInArrow(_seeds, "gram long, item_id long").distinct(), "seeds")
+                  .where("text is not null").mapInArrow(releasing(_items), "item_id long, words array<long>"), "items")
+    grams = stored(told.mapInArrow(releasing(_seeds), "gram long, item_id long").distinct(), "seeds")
     longest = told.agg(F.max(F.size("words"))).first()[0] or 0
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
-    passages = stored(texts.mapInArrow(_passages(position_filter(grams, "gram", POSITIONS), longest),
+    passages = stored(texts.mapInArrow(releasing(_passages(position_filter(grams, "gram", POSITIONS), longest)),
                                        "doc_id long, first int, words array<long>, grams array<long>"), "passages")
     passages = passages.withColumn("passage", F.xxhash64("words"))
     hits = passages.select("passage", F.explode("grams").alias("gram"))
@@ -47,7 +48,7 @@ def contaminated(docs: DataFrame, items: DataFrame, score: float = 0.5) -> DataF
     texts_of = passages.select("passage", "words").dropDuplicates(["passage"])
     aligned = (pairs.join(texts_of, "passage").join(told.withColumnRenamed("words", "item"), "item_id")
                .select("passage", "item_id", "words", "item")
-               .mapInArrow(_align(score), "passage long, item_id long, score double, start int, end int").where(F.col("score") >= score))
+               .mapInArrow(releasing(_align(score)), "passage long, item_id long, score double, start int, end int").where(F.col("score") >= score))
     best = F.max_by(F.struct("score", (F.col("first") + F.col("start")).alias("first_word"),
                              (F.col("first") + F.col("end")).alias("last_word")), F.struct("score", -F.col("first")))
     return (passages.select("doc_id", "first", "passage").join(aligned, "passage")

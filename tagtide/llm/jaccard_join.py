@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import textcodes
 from tagtide.llm.tables import components, position_filter, stored
+from tagtide.llm.workers import releasing, releasing_group
 
 #: N-grams that a map task holds before it sends them on.
 FLUSH = 1_500_000
@@ -83,8 +84,8 @@ _SENT = f"bucket int, {_FACTS}, grams binary, owners binary"
 def _facts(texts: DataFrame, n: int, share: float) -> DataFrame:
     """A row per document with its set, and rows with how many looked-up n-grams a set shares."""
     buckets = max(texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism)
-    return (texts.mapInArrow(_describe(n, share, buckets), _SENT)
-            .groupBy("bucket").applyInArrow(_shared, _FACTS))
+    return (texts.mapInArrow(releasing(_describe(n, share, buckets)), _SENT)
+            .groupBy("bucket").applyInArrow(releasing_group(_shared), _FACTS))
 
 
 def sets_of(batch: pa.RecordBatch, n: int) -> Iterator[np.ndarray]:
@@ -215,7 +216,7 @@ def _ordered(texts: DataFrame, classes: DataFrame, n: int, percent: int) -> Data
                     names=["set_id", "size", "grams"])
 
     sets = stored(
-        texts.mapInArrow(full, "set_id long, size int, grams array<long>")
+        texts.mapInArrow(releasing(full), "set_id long, size int, grams array<long>")
         .join(classes.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "grams")
     each = sets.select("set_id", "size", F.explode("grams").alias("gram"))
     common = each.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
@@ -264,7 +265,7 @@ def _compared(sets: DataFrame, leaves: DataFrame, heads: DataFrame, percent: int
                          F.lit(None).cast("long").alias("root"))
     return (heads.union(leaves).join(down, "set_id").repartition("block", "tree")
             .sortWithinPartitions("block", "tree", F.col("root").isNotNull(), "grams")
-            .select("block", "tree", "set_id", "root", "size", "grams").mapInArrow(_walk(percent), "a long, b long"))
+            .select("block", "tree", "set_id", "root", "size", "grams").mapInArrow(releasing(_walk(percent)), "a long, b long"))
 
 
 class _Heads:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtide.llm.textcodes import LETTERS, mixed, slices, utf8
+from tagtide.llm.workers import releasing
 
 #: Bytes in an n-gram.  All but the first and last belong to letters.
 GRAM = 5
@@ -89,7 +90,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, least: int = 3, share: floa
                         "lang": pa.array([name] * len(grams), pa.string()), "gram": pa.array(grams.view(np.int64)),
                         "times": pa.array(times.astype(np.int64))})
 
-    counts = (drawn.mapInArrow(count, "lang string, gram long, times long")
+    counts = (drawn.mapInArrow(releasing(count), "lang string, gram long, times long")
               .groupBy("gram", "lang").agg(F.sum("times").alias("times")).where(F.col("times") >= least)).toArrow()
     languages = tuple(sorted(r[0] for r in known.select("lang").distinct().collect()))
     if len(languages) > 64:
@@ -142,6 +143,6 @@ def predict(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
                     names=[*batch.schema.names, "lang_pred", "score", "n_grams"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.mapInArrow(run, schema)
+    return (docs.mapInArrow(releasing(run), schema)
             .withColumn("lang_pred", F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN))
             .withColumn("score", F.when(letters, F.col("score")).otherwise(0.0)))

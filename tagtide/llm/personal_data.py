@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tagtide.llm import textcodes
 from tagtide.llm.tables import position_filter, stored
+from tagtide.llm.workers import releasing
 
 KINDS = ("email", "ip", "card", "phone", "term")
 #: What stands for removed text, in the order of ``KINDS``.
@@ -86,7 +87,7 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, least: int = 3) -> DataFr
     joined = docs.withColumn("text_key", F.xxhash64("text")).join(found, "text_key", "left").select(*(docs[c] for c in docs.columns), "_terms")
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     schema = T.StructType([*docs.schema, T.StructField("spans", T.ArrayType(span)), T.StructField("clean_text", T.StringType())])
-    return joined.mapInArrow(_clean, schema)
+    return joined.mapInArrow(releasing(_clean), schema)
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,18 +113,18 @@ def _revealing(texts: DataFrame, disclosure: float, least: int) -> DataFrame:
     texts = texts.where("text is not null").withColumn("text_key", F.xxhash64("text"))
     copies = stored(texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")), "texts")
     total = copies.count()
-    near = stored(texts.mapInArrow(_contexts, "value long, term long, context long"), "contexts")
+    near = stored(texts.mapInArrow(releasing(_contexts), "value long, term long, context long"), "contexts")
     pairs = stored(near.groupBy("value", "term").agg(F.countDistinct("context").alias("both")).where(F.col("both") >= least), "pairs")
     values = near.groupBy("value").agg(F.countDistinct("context").alias("value_n"))
     # Filters of fixed size pass the terms in question, and a few others that the join drops.
     counted = _counted(position_filter(pairs, "term", POSITIONS), position_filter(copies.where("copies > 1"), "text_key", POSITIONS))
     once = F.when(F.col("text_key").isNull(), F.sum("n")).otherwise(F.lit(1))
-    counts = (texts.mapInArrow(counted, "term long, text_key long, n long").groupBy("term", "text_key").agg(once.alias("n"))
+    counts = (texts.mapInArrow(releasing(counted), "term long, text_key long, n long").groupBy("term", "text_key").agg(once.alias("n"))
               .groupBy("term").agg(F.sum("n").alias("term_n")))
     share = 1 - F.log(F.greatest(F.col("term_n") / F.col("both"), F.lit(1.0))) / F.log(F.lit(max(total, 2)) / F.col("value_n") + 1)
     told = stored(pairs.join(values, "value").join(counts, "term").where(share >= disclosure).select("value", "term"), "told")
     held = _held(position_filter(told.select(F.col("value").bitwiseXOR(F.col("term")).alias("pair")), "pair", POSITIONS))
-    return stored(texts.mapInArrow(held, "text_key long, value long, term long").distinct()
+    return stored(texts.mapInArrow(releasing(held), "text_key long, value long, term long").distinct()
                   .join(told, ["value", "term"]).select("text_key", "term"), "terms")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tagtide.llm.textcodes import slices
+from tagtide.llm.workers import releasing
 
 MARKER = "▁"
 #: A task's table starts anew beyond this many entries; longer chunks aren't kept.
@@ -91,7 +92,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     loaded(model)
     docs = docs.drop("ids")
     schema = T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return docs.mapInArrow(_encoder(model), schema)
+    return docs.mapInArrow(releasing(_encoder(model)), schema)
 
 
 def _encoder(model: bytes) -> Callable:
@@ -121,4 +122,4 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                                  names=[*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(releasing(run), schema)

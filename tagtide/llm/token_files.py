@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.tables import stored
 from tagtide.llm.textcodes import slices
+from tagtide.llm.workers import releasing
 from tagtide.session import work_dir
 
 #: Sequences in a record batch.
@@ -68,7 +69,7 @@ def write(docs: DataFrame, tokenizer: str, folder: str | None = None, length: in
     parts = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     keys = ["doc_id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    return stored(ordered.mapInArrow(_writer(ranks(tokenizer), added(tokenizer), folder, length, end_id),
+    return stored(ordered.mapInArrow(releasing(_writer(ranks(tokenizer), added(tokenizer), folder, length, end_id)),
                                      "part int, path string, n_ids long"), "token-files")
 
 
@@ -153,7 +154,7 @@ def read(spark: SparkSession, files: DataFrame) -> DataFrame:
                     yield from _documents(pa.ipc.open_file(source), row["before"])
 
     return (placed.select("part", "path", "before").repartitionByRange(parts, "part")
-            .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))
+            .mapInArrow(releasing(run), "doc_id long, start long, n_tokens long, ids binary"))
 
 
 def _documents(file: pa.RecordBatchFileReader, start: int) -> Iterator[pa.RecordBatch]:

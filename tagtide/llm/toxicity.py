@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tagtide.llm import textcodes
 from tagtide.llm.tables import stored
+from tagtide.llm.workers import releasing
 
 
 #: Words are also looked at by their first bytes, so that forms of one word share a weight.
@@ -68,7 +69,7 @@ def sample(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> DataFra
     total = max(1, known.count())
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_rows / total)))
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(F.xxhash64("doc_id", "text").alias("row"), "grade", "text")
-    return stored(rows.mapInArrow(_listed, "row long, grade int, term long, times int"), "terms")
+    return stored(rows.mapInArrow(releasing(_listed), "row long, grade int, term long, times int"), "terms")
 
 
 def graded(terms: DataFrame, least: int = 5) -> DataFrame:
@@ -149,4 +150,4 @@ def predict(docs: DataFrame, model: OrdinalModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(severity), pa.array(np.rint(severity).astype(np.int32))],
                                                  names=[*batch.schema.names, "severity", "grade"])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(releasing(run), schema)
