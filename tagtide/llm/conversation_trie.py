@@ -131,7 +131,7 @@ def _insert_all(classes: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
             cuts = paths.where("up is not null").select(F.col("up").alias("owner"), F.col("lo").alias("depth"))
             for frame in ended:
                 cuts = cuts.unionByName(frame.select("owner", F.col("n").alias("depth")))
-            found = _located(waiting, _edges(paths, cuts.distinct()), longest)
+            found = _located(waiting, stored(_edges(paths, cuts.distinct()), "edges"), longest)
         else:
             found = waiting.select("*", F.lit(None).cast("long").alias("owner"), F.lit(0).cast("long").alias("at"))
         found = stored(found, "exits")
