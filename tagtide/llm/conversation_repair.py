@@ -172,10 +172,11 @@ def repair(turns: DataFrame) -> DataFrame:
     """
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                         *(F.coalesce(F.col(x).cast("string"), F.lit("")).alias(x) for x in ("role", "text"))).where("conv_id is not null")
-    # Both sorts run on the one exchange by conversation.
-    same = Window.partitionBy("conv_id", "role", "text").orderBy(F.asc_nulls_first("turn"))
-    ordered = (rows.repartition("conv_id").withColumn("again", F.row_number().over(same) > 1)
-               .sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "text", "again"))
+    # Both sorts run on one exchange.  It is by a hash of its own: Spark leaves out a repartition by conv_id where a union
+    # below claims to have it, and may then merge the union's partitions unevenly, which would part a conversation.
+    same = Window.partitionBy("by", "conv_id", "role", "text").orderBy(F.asc_nulls_first("turn"))
+    ordered = (rows.withColumn("by", F.xxhash64("conv_id")).repartition("by").withColumn("again", F.row_number().over(same) > 1)
+               .sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "text", "again").drop("by"))
     return ordered.mapInArrow(releasing(_edits), EDITS)
 
 

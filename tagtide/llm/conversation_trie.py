@@ -37,7 +37,10 @@ def coded(turns: DataFrame) -> DataFrame:
     """
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn",
                         *(F.coalesce(F.col(x).cast("string"), F.lit("")).alias(x) for x in ("role", "text"))).where("conv_id is not null")
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "text").drop("turn")
+    # By a hash of its own: Spark leaves out a repartition by conv_id where a union below claims to have it, and may then
+    # merge the union's partitions unevenly, which would part a conversation.
+    ordered = (rows.withColumn("by", F.xxhash64("conv_id")).repartition("by")
+               .sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "text").drop("turn", "by"))
     return ordered.mapInArrow(releasing(_codes), "conv_id long, n long, codes array<binary>, sizes array<long>")
 
 
