@@ -29,7 +29,7 @@ from tagtide.llm.textcodes import slices
 from tagtide.llm.token_files import SPLIT, added, ranks
 from tagtide.llm.workers import releasing
 
-#: A task's tables start anew beyond this many entries; longer words aren't kept.
+#: A process's tables start anew beyond this many entries; longer words aren't kept.
 TABLE_ENTRIES, WORD_CHARS = 400_000, 64
 #: Words of a text handled at once.
 BLOCK = 100_000
@@ -127,7 +127,7 @@ def loaded(tokenizer: str) -> PairMerges:
 
 
 class WordTable:
-    """Ids, as bytes of 32-bit integers, of the words that a task has met."""
+    """Ids, as bytes of 32-bit integers, of the words that a process has met."""
 
     def __init__(self, merges: PairMerges) -> None:
         self.merges = merges
@@ -194,6 +194,12 @@ class WordTable:
         return b"".join(found)
 
 
+@lru_cache(maxsize=1)
+def word_table(tokenizer: str) -> WordTable:
+    """The words met so far, kept for the next task of the same process."""
+    return WordTable(loaded(tokenizer))
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with a column ``ids``: the ids of the whole ``text``, without begin or end ids.
 
@@ -205,7 +211,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     schema = T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(loaded(tokenizer))
+        table = word_table(tokenizer)
         for whole in batches:
             for batch in slices(whole):
                 found = [table.encode(x) for x in batch.column("text").to_pylist()]
@@ -228,9 +234,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     schema = T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = loaded(tokenizer)
-        table = {i: text.encode("latin-1") for i, text in merges.text_of.items()}
-        table |= {i: text.encode() for text, i in merges.special.items()}
+        table = {i: text for text, i in ranks(tokenizer).items()} | {i: text.encode() for text, i in added(tokenizer).items()}
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
