@@ -52,7 +52,8 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Each document's SentencePiece ids, and whether they decode to its text."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    encoded = pieces.encode(docs.select("doc_id", "lang", "source", "text"), model)
+    # Written in between: one stage with both steps would need twice as many Python workers at a time.
+    encoded = stored(pieces.encode(docs.select("doc_id", "lang", "source", "text"), model), "ids")
     return pieces.decode(encoded, model).select(
         "doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.col("text")).alias("exact"))
 
