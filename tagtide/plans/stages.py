@@ -72,8 +72,10 @@ def transform_stage(extract: DataFrame, root: str, producer: str = "transformer"
 
     Valid posts go to the transform topic as typed JSON with their device;
     every other message goes to ``root/rejects`` with its reason and field.
-    With a ``batch_id`` (a stream's micro-batch) both outputs go under
-    ``batch_id=<id>`` and what an earlier attempt of that batch published is kept.
+    With a ``batch_id`` (a stream's micro-batch) the posts go on the transform
+    queue of ``root`` as one batch, and what an earlier attempt of that batch
+    published is kept.
+    A ``fallback_ts`` column times posts whose ``createdAt`` can't be read.
     With ``on_error="fail"`` the first rejected message fails the job instead.
     Returns (transform topic root, rejects path).
     """
@@ -90,13 +92,15 @@ def transform_stage(extract: DataFrame, root: str, producer: str = "transformer"
         fs.write_once(rejects, root, rejects_path + keyed)
     else:
         rejects.write.mode("append").parquet(rejects_path)
+    created = parse_created_at(F.col("post.createdAt"))
+    if "fallback_ts" in extract.columns:
+        created = F.coalesce(created, "fallback_ts")
     posts = (checked.where(F.col("valid"))
-             .select("msg_id", "ingest_ts",
-                      parse_created_at(F.col("post.createdAt")).alias("event_ts"),
+             .select("msg_id", "ingest_ts", created.alias("event_ts"),
                       encode_utf8(P.typed_to_json(F.col("post"))).alias("value")))
     topic_root = f"{root}/topics"
     if keyed:
-        fs.write_once(topics.envelope(posts, TRANSFORM, producer), root, f"{topic_root}/{producer}{keyed}", ("routing_key",))
+        topics.publish_batch(topics.envelope(posts, TRANSFORM, producer), root, TRANSFORM, producer, batch_id)
     else:
         topics.publish(topics.envelope(posts, TRANSFORM, producer), topic_root, producer)
     checked.unpersist()

@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.sources import fs
+from tagtide.sources.manifest import Manifest
 
 ARCHIVE_GLOB = "tweets/tweets_*/part-*"
+# Lines in one part file of a chunk, so that a large backlog is written and read by many tasks.
+LINES_PER_FILE = 500_000
 # Concurrent directory renames when publishing staged chunks.
 RENAME_THREADS = 16
 
@@ -156,6 +159,54 @@ def compact(spark: SparkSession, source_root: str, dest_root: str, num_files: in
     return target
 
 
+def _live_record(spark: SparkSession, root: str) -> Manifest:
+    return Manifest(spark, f"{root}/live", {"replaced": [], "packs": {}})
+
+
+def live_parts(spark: SparkSession, root: str) -> list[str]:
+    """Folders under ``root`` that make up the archive: chunks and packs, but for those that ``merge`` replaced."""
+    record = _live_record(spark, root).load()
+    names = fs.list_children(spark, f"{root}/tweets") if fs.exists(spark, f"{root}/tweets") else []
+    written = {f"tweets/{n}" for n in names if n.startswith("tweets_")}
+    return sorted(written - {*record["replaced"]} | {*record["packs"]})
+
+
+def merged_from(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The folders that each live pack of ``merge`` replaced."""
+    return _live_record(spark, root).load()["packs"]
+
+
+def merge(spark: SparkSession, root: str, pack_ms: int | None = None) -> None:
+    """Make one new pack the only live part of the archive, with each line as often as it was archived.
+
+    Packs repeat lines of chunks, so a line's number is the larger of its copies
+    in all chunks together and its copies in the one pack with most of them.
+    The pack is written to a folder that readers don't look at; then one small
+    record names it and what it replaces, so a reader finds the old files or
+    the new pack.  Old files stay as they are.  An archive that is one merged
+    pack already stays, so running it again changes nothing.
+    """
+    record = _live_record(spark, root)
+    packs, parts = record.load()["packs"], live_parts(spark, root)
+    if not parts or parts == [*packs]:
+        return
+    lines = (spark.read.option("lineSep", "\n").text([f"{root}/{p}" for p in parts])
+             .select("value", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)/[^/]+$", 1).alias("dir")))
+    # What an earlier merge wrote stands for chunks that are gone; only other packs repeat lines of live chunks.
+    pack = F.when(F.col("dir").startswith("tweets/tweets_pack_"), F.col("dir"))
+    copies = (lines.groupBy("value", pack.alias("pack")).agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("value").agg(F.max("n").alias("n")))
+    # A line with very many copies, such as the empty one, is written by several tasks.
+    block = 10_000
+    blocks = copies.select("value", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / block))).alias("k"), "n")
+    many = blocks.where("n > 10000").repartition("value", "k").unionByName(blocks.where("n <= 10000"))
+    rows = many.select("value", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.lit(block), F.col("n") - F.col("k") * block))).alias("copy"))
+    target = f"merged/tweets_pack_{int(time.time() * 1000) if pack_ms is None else pack_ms}"
+    rows.select("value").write.option("compression", "gzip").text(f"{root}/{target}")
+    replaced = sorted({*record.load()["replaced"], *(p for p in parts if p not in packs)})
+    record.save({"replaced": replaced, "packs": {target: parts}})
+
+
 def read_lines(spark: SparkSession, directory: str) -> DataFrame:
     """The lines of the part files of one chunk or pack directory."""
     return spark.read.option("lineSep", "\n").text(f"{directory}/part-*")

@@ -6,6 +6,9 @@ partitioned by ``routing_key``.  Each producer writes its own directory, so
 a streaming writer and a batch backfill never share one sink, and a consumer
 reads every producer's directory and keeps the rows whose key equals its queue
 (partition pruning does that filter on the directory names).
+
+The running stages share another layout, ``queues/<queue>/<producer>-<batch>``
+(``publish_batch``): there several producers feed one queue while it is read.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagtide.sources import fs
+
 ENVELOPE = T.StructType([
     T.StructField("msg_id", T.LongType()),
     T.StructField("routing_key", T.StringType()),
@@ -51,6 +56,28 @@ def publish(messages: DataFrame, topic_root: str, producer: str, mode: str = "ap
     return path
 
 
+def queue_files(root: str, queue: str) -> str:
+    """Where a queue's messages lie: one folder for each batch of each producer."""
+    return f"{root}/queues/{queue}/*"
+
+
+def publish_batch(messages: DataFrame, root: str, queue: str, producer: str, batch: int) -> None:
+    """Put a producer's batch on a queue, whole or not at all; one that is there already is kept.
+
+    Any number of producers may write to a queue while streams read it: batches
+    appear by a rename, and no reader depends on another writer's commit log.
+    """
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE]
+    fs.write_once(messages.select(*columns), root, f"{root}/queues/{queue}/{producer}-{batch}")
+
+
+def read_queue(spark: SparkSession, root: str, queue: str) -> DataFrame:
+    """All messages that were put on a queue so far."""
+    if not fs.exists(spark, f"{root}/queues/{queue}"):
+        return spark.createDataFrame([], ENVELOPE)
+    return spark.read.schema(ENVELOPE).parquet(queue_files(root, queue))
+
+
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """The messages below ``path``; none where nothing was published."""
     return spark.read.schema(_partitioned_schema()).parquet(path)

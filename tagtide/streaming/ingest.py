@@ -3,19 +3,22 @@
 ``ChunkingIngest`` is a ``foreachBatch`` function.  For each non-empty
 micro-batch it stages the lines under ``staged/batch_id=<id>`` (durable, so
 nothing pending is lost when the job stops), publishes them to the extract
-topic under ``topics/live/batch_id=<id>``, and adds them to the pending count.
+queue as one batch of its producer, and adds them to the pending count.
 When the count reaches the threshold, every pending batch is written as one
 gzip chunk ``tweets/tweets_<ms>`` named by the closing batch (the next free
 millisecond, where several chunks close in one second), and the count restarts
-from zero.  Topic folders and chunks are renamed into place once and the small
-pending state is saved last, so a re-run batch keeps what it had published and a
-restarted stream neither loses nor repeats lines.  ``flush``
+from zero.  Batches and chunks are renamed into place once, and the small pending
+state is saved after them, so a re-run batch keeps what it had published.  A
+chunk's name and batches are saved before it is written, and a restarted sink
+first finishes that chunk.  So wherever the job stops, no line is lost or
+archived twice.  ``flush``
 archives what is still pending when the stream stops.
 """
 
 from __future__ import annotations
 
 import json
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,8 @@ from tagtide.functions.timefmt import bucket_end_ms
 from tagtide.functions.utf8 import encode_utf8
 from tagtide.operators.batches import DEFAULT_THRESHOLD
 from tagtide.sources import archive, fs, topics
+from tagtide.sources.manifest import Manifest
+from tagtide.streaming.batch_query import BatchQuery
 
 
 class ChunkingIngest:
@@ -42,30 +47,16 @@ class ChunkingIngest:
         self.producer = producer
         self.archive_root = f"{root}/archive"
         self.staged = f"{root}/staged"
-        self.state_dir = f"{root}/state"
         self.chunk_log = f"{root}/chunks"
-        self.saved: list[str] = []
-        self.state = self._load_state()
-
-    # -- state ---------------------------------------------------------
-    def _load_state(self) -> dict:
-        if fs.exists(self.spark, self.state_dir):
-            versions = [int(n.split(".")[0]) for n in fs.list_children(self.spark, self.state_dir)
-                        if n.endswith(".json")]
-            if versions:
-                return json.loads(fs.read_text(self.spark, f"{self.state_dir}/{max(versions)}.json"))
-        return {"version": 0, "last_batch_id": -1, "last_chunk_ms": None, "first_pending": None, "last_pending": None, "pending_batches": 0,
-                "pending_records": 0, "last_batch_ms": None}
+        self.record = Manifest(spark, f"{root}/state", {
+            "last_batch_id": -1, "last_chunk_ms": None, "first_pending": None, "last_pending": None, "pending_batches": 0,
+            "pending_records": 0, "last_batch_ms": None, "writing": None})
+        self.state = self.record.load()
+        self._finish_chunk()
 
     def _save_state(self, batch_id: int) -> None:
         self.state["last_batch_id"] = batch_id
-        self.state["version"] += 1
-        path = f"{self.state_dir}/{self.state['version']}.json"
-        fs.write_text(self.spark, f"{path}.part", json.dumps(self.state))
-        fs.rename(self.spark, f"{path}.part", path)
-        self.saved.append(path)
-        if len(self.saved) > 2:
-            fs.delete_own(self.spark, self.saved.pop(0))
+        self.record.save(self.state)
 
     # -- per batch -----------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,8 +74,7 @@ class ChunkingIngest:
         lines = self.spark.read.parquet(staged)
         messages = lines.select(F.col("seq").alias("msg_id"), encode_utf8(F.col("value")).alias("value"),
                                 "ingest_ts")
-        fs.write_once(topics.envelope(messages, "extract", self.producer), self.root,
-                      f"{self.root}/topics/{self.producer}/batch_id={batch_id}", ("routing_key",))
+        topics.publish_batch(topics.envelope(messages, "extract", self.producer), self.root, "extract", self.producer, batch_id)
         if self.state["first_pending"] is None:
             self.state["first_pending"] = batch_id
         self.state["pending_batches"] += 1
@@ -92,30 +82,43 @@ class ChunkingIngest:
         self.state["last_batch_ms"] = batch_ms
         self.state["last_pending"] = batch_id
         if self.state["pending_records"] >= self.threshold:
-            self._write_pending_chunk(closed=True)
+            self._close_chunk(closed=True)
         self._save_state(batch_id)
+        self._finish_chunk()
 
-    def _write_pending_chunk(self, closed: bool) -> None:
+    def _close_chunk(self, closed: bool) -> None:
+        """Turn the pending batches into a chunk that is still to be written."""
         first = self.state["first_pending"]
         if first is None:
             return
         chunk_ms = max(self.state["last_batch_ms"], (self.state["last_chunk_ms"] or 0) + 1)
-        target = archive.chunk_dir(self.archive_root, chunk_ms)
+        self.state["writing"] = {"first": first, "last": self.state["last_pending"], "chunk_ms": chunk_ms, "closed": closed,
+                                 "batches": self.state["pending_batches"], "lines": self.state["pending_records"]}
+        self.state.update(last_chunk_ms=chunk_ms, first_pending=None, pending_batches=0, pending_records=0)
+
+    def _finish_chunk(self) -> None:
+        """Write the chunk that was closed, unless an earlier run has done so."""
+        chunk = self.state["writing"]
+        if chunk is None:
+            return
+        target = archive.chunk_dir(self.archive_root, chunk["chunk_ms"])
         if not fs.exists(self.spark, f"{target}/_SUCCESS"):
-            # Only the pending batches' own folders are read; empty batches have none.
-            paths = [f"{self.staged}/batch_id={i}" for i in range(first, self.state["last_pending"] + 1)]
+            # Only the chunk's own batches are read; empty batches have no folder.
+            paths = [f"{self.staged}/batch_id={i}" for i in range(chunk["first"], chunk["last"] + 1)]
             paths = [p for p in paths if fs.exists(self.spark, p)]
             lines = self.spark.read.option("basePath", self.staged).parquet(*paths)
-            archive.write_chunk(lines, self.archive_root, chunk_ms, order_cols=("batch_ms", "seq"))
-        record = {"chunk_ms": chunk_ms, "batches": self.state["pending_batches"],
-                  "lines": self.state["pending_records"], "closed": closed}
-        fs.write_text(self.spark, f"{self.chunk_log}/{chunk_ms}.json", json.dumps(record))
-        self.state.update(last_chunk_ms=chunk_ms, first_pending=None, pending_batches=0, pending_records=0)
+            archive.write_chunk(lines, self.archive_root, chunk["chunk_ms"], ceil(chunk["lines"] / archive.LINES_PER_FILE),
+                                order_cols=("batch_ms", "seq"))
+        record = {x: chunk[x] for x in ("chunk_ms", "batches", "lines", "closed")}
+        fs.write_text(self.spark, f"{self.chunk_log}/{chunk['chunk_ms']}.json", json.dumps(record))
+        self.state["writing"] = None
+        self._save_state(self.state["last_batch_id"])
 
     def flush(self) -> None:
         """Archive the lines still pending as a last chunk named by its last batch."""
-        self._write_pending_chunk(closed=False)
+        self._close_chunk(closed=False)
         self._save_state(self.state["last_batch_id"])
+        self._finish_chunk()
 
     def chunks(self) -> DataFrame:
         """(chunk_ms, batches, lines, closed) of every chunk written so far."""
@@ -130,10 +133,8 @@ def start_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint:
     """Start the ingest stream; return (sink, query).  ``sink.flush()`` after stopping."""
     sink = ChunkingIngest(spark, root, threshold)
     observed = stream.observe("ingest_batch", F.count(F.lit(1)).alias("lines"))
-    query = (observed.writeStream.foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"availableNow": True})).start())
-    return sink, query
+    writer = observed.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    return sink, BatchQuery(writer, sink)
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions import text as T
 from tagtide.operators import windows as W
+from tagtide.streaming.batch_query import BatchQuery
 
 DEFAULT_DELAY = "10 seconds"
 
@@ -107,19 +108,18 @@ def leaderboard_writer(sink: str, k: int = W.TOP_K,
         target = f"{sink}/batch_id={batch_id}"
         board.write.mode("overwrite").parquet(target)
         if console:
-            written = batch.sparkSession.read.parquet(target)
-            rows = written.count()
-            if rows:
-                written.orderBy("window_end", "rank").show(rows, truncate=False)
+            # Partition by partition: a backlog closes many windows at once.
+            written = batch.sparkSession.read.parquet(target).orderBy("window_end", "rank")
+            for row in written.toLocalIterator():
+                print(row["window_end"], row["rank"], row["hashtag"], row["n"])
     return write
 
 
 def write_leaderboard(counts: DataFrame, sink: str, checkpoint: str, k: int = W.TOP_K,
                       console: bool = False, trigger: dict | None = None,
-                      state_partitions: int | None = None) -> StreamingQuery:
+                      state_partitions: int | None = None) -> BatchQuery:
     """Run the leaderboard of closed windows into ``sink``; resumable from ``checkpoint``."""
-    writer = (counts.writeStream.outputMode("append")
-              .foreachBatch(leaderboard_writer(sink, k, console))
-              .option("checkpointLocation", checkpoint)
+    writer = (counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
-    return start_with_state_partitions(writer, counts.sparkSession, state_partitions)
+    return BatchQuery(writer, leaderboard_writer(sink, k, console),
+                      lambda w: start_with_state_partitions(w, counts.sparkSession, state_partitions))

@@ -6,11 +6,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators import hashtags as H
 from tagtide.operators import windows as W
-from tagtide.sources import archive
+from tagtide.sources import archive, fs, topics
 from tagtide.streaming import jobs
 from tagtide.streaming.ingest import ChunkingIngest, run_ingest
 from tagtide.streaming.sources import feed_stream
@@ -59,9 +60,9 @@ def test_ingest_stream_chunks_and_flushes(spark, scratch_dir):
     sink = run_ingest(spark, feed_stream(spark, landing, 1), root, ckpt, threshold=10, flush_at_end=True)
     chunks = [tuple(r) for r in sink.chunks().collect()]
     assert [(c[1], c[2], c[3]) for c in chunks] == [(3, 12, True), (1, 9, False)]
-    from tagtide.sources import archive
+    from tagtide.sources import archive, topics
     archived = archive.scan_archive(spark, os.path.join(root, "archive")).count()
-    published = spark.read.parquet(os.path.join(root, "topics", "live")).count()
+    published = topics.read_queue(spark, root, "extract").count()
     assert archived == published == 21
 
 
@@ -80,9 +81,8 @@ def test_transform_and_load_streams_chain(spark, scratch_dir):
     root = os.path.join(scratch_dir, "stage")
     SS.transform_stream(spark, extract_path, root, os.path.join(scratch_dir, "ck1"))
     SS.transform_stream(spark, extract_path, root, os.path.join(scratch_dir, "ck1"))
-    load_path = SS.load_stream(spark, os.path.join(root, "topics", "transformer"), os.path.join(root, "topics"),
-                               os.path.join(scratch_dir, "ck2"))
-    texts = sorted(json.loads(bytes(r.value))["text"] for r in SS.read_messages(spark, load_path).collect())
+    SS.load_stream(spark, topics.queue_files(root, "transform"), root, os.path.join(scratch_dir, "ck2"))
+    texts = sorted(json.loads(bytes(r.value))["text"] for r in topics.read_queue(spark, root, "load").collect())
     assert texts == ["#a #b", "#c"]
     rejects = spark.read.parquet(os.path.join(root, "rejects")).collect()
     assert [(r.reason, r.field) for r in rejects] == [("missing_field", "createdAt")]
@@ -240,15 +240,45 @@ def test_chunks_closing_in_one_second_keep_every_line(spark, scratch_dir):
     assert sorted(json.loads(r["value"])["text"] for r in lines.collect()) == [f"t{i}" for i in range(9)]
 
 
+@pytest.mark.parametrize("stop_at", range(12))
+def test_archive_equals_the_feed_after_a_stop_at_any_write(spark, scratch_dir, monkeypatch, stop_at):
+    batches = [spark.createDataFrame([_post(3 * k + i, 1, f"t{3 * k + i}") for i in range(3)], "seq long, ingest_ts timestamp, value string")
+               for k in range(2)]
+    rename, renames = fs.rename, []
+
+    def stopping(*args):  # made-up stop: everything before the rename is done, nothing after it
+        renames.append(args)
+        if len(renames) == stop_at + 1:
+            raise KeyboardInterrupt
+        rename(*args)
+
+    monkeypatch.setattr(fs, "rename", stopping)
+
+    def run() -> None:
+        sink = ChunkingIngest(spark, scratch_dir, threshold=4)
+        for k, batch in enumerate(batches):
+            sink(batch, k)
+        sink.flush()
+
+    try:
+        run()
+    except KeyboardInterrupt:
+        run()
+    texts = sorted(f"t{i}" for i in range(6))
+    assert sorted(json.loads(r["value"])["text"] for r in archive.scan_archive(spark, f"{scratch_dir}/archive").collect()) == texts
+    assert sorted(json.loads(bytes(r["value"]))["text"] for r in topics.read_queue(spark, scratch_dir, "extract").collect()) == texts
+    assert ChunkingIngest(spark, scratch_dir).state["last_batch_id"] == 1
+
+
 def test_batch_tried_again_publishes_and_archives_once(spark, scratch_dir):
     rows = spark.createDataFrame([_post(i, 1, f"t{i}") for i in range(3)], "seq long, ingest_ts timestamp, value string")
     # The first attempt stops after it has published and archived, before it saves its state.
     first = ChunkingIngest(spark, scratch_dir, threshold=3)
     first._save_state = lambda batch_id: None
     first(rows, 0)
-    published = set(os.listdir(f"{scratch_dir}/topics/live/batch_id=0/routing_key=extract"))
+    published = set(os.listdir(f"{scratch_dir}/queues/extract/live-0"))
     again = ChunkingIngest(spark, scratch_dir, threshold=3)
     again(rows, 0)
-    assert set(os.listdir(f"{scratch_dir}/topics/live/batch_id=0/routing_key=extract")) == published
+    assert set(os.listdir(f"{scratch_dir}/queues/extract/live-0")) == published
     assert archive.scan_archive(spark, again.archive_root).count() == 3
     assert ChunkingIngest(spark, scratch_dir).state["last_batch_id"] == 0
