@@ -1,8 +1,9 @@
 """URL filter: host rules, and gradient-boosted trees on lexical features for the rest.
 
-The features describe the string alone: lengths, depth, digits, hyphens, the
-entropy of its characters, its parameters, and how often URLs with the same host
-suffix were blocked among the labelled ones.
+The features describe the string alone: lengths, depth, digits, the entropy of
+its characters, its parameters, and how often URLs with the same host suffix, or
+with the most suspicious word of the host, were blocked among the labelled ones.
+How words are joined in a host, with hyphens or dots, says nothing about it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.tables import stored
 
-FEATURES = ["url_chars", "host_chars", "host_labels", "depth", "digits", "hyphens", "entropy", "parameters",
-            "fragment", "top_rate", "site_rate"]
+FEATURES = ["url_chars", "host_chars", "host_labels", "depth", "digits", "entropy", "parameters",
+            "fragment", "top_rate", "site_rate", "word_rate"]
 #: Suffixes with fewer labelled URLs are drawn to the overall rate by this many.
 PRIOR = 20
 
@@ -47,6 +48,12 @@ def _suffix(labels: int) -> Column:
     return F.substring_index("host", ".", -labels)
 
 
+def _with_words(urls: DataFrame) -> DataFrame:
+    """Each host of ``urls``, with a row for each of its words; the top-level suffix is none."""
+    words = F.split(F.regexp_replace("host", r"\.[^.]*$", ""), r"[^\p{L}]+")
+    return urls.select("*", F.explode(F.array_distinct(F.filter(words, lambda w: F.length(w) > 1))).alias("word"))
+
+
 def _features(urls: DataFrame, rates: list[DataFrame], overall: float) -> DataFrame:
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     count = lambda text, what: F.length(text) - F.length(F.regexp_replace(text, what, ""))
@@ -56,21 +63,23 @@ def _features(urls: DataFrame, rates: list[DataFrame], overall: float) -> DataFr
                           lambda s, c: s - share(c) * F.log2(share(c)))
     out = urls.withColumns({
         "url_chars": F.length(url), "host_chars": F.length("host"), "host_labels": count(F.col("host"), r"\."),
-        "depth": count(F.col("path"), "/"), "digits": count(url, "[0-9]") / total, "hyphens": count(F.col("host"), "-"),
-        "entropy": entropy, "parameters": count(url, "[?&]"), "fragment": F.contains(url, F.lit("#")).cast("int"),
+        "depth": count(F.col("path"), "/"), "digits": count(url, "[0-9]") / total, "entropy": entropy, "parameters": count(url, "[?&]"), "fragment": F.contains(url, F.lit("#")).cast("int"),
         "top": _suffix(1), "site": _suffix(2)})
-    for rate, name in zip(rates, ("top", "site"), strict=True):
+    *suffixes, words = rates
+    for rate, name in zip(suffixes, ("top", "site"), strict=True):
         out = out.join(rate, name, "left")
-    return out.fillna(overall, ["top_rate", "site_rate"])
+    worst = _with_words(urls.select("host").distinct()).join(words, "word").groupBy("host").agg(F.max("word_rate").alias("word_rate"))
+    return out.join(worst, "host", "left").fillna(overall, ["top_rate", "site_rate", "word_rate"])
 
 
 def _rates(labelled: DataFrame, overall: float) -> list[DataFrame]:
-    """The smoothed share of blocked URLs for each top-level suffix and each site."""
+    """The smoothed share of blocked URLs for each top-level suffix, each site and each word in a host."""
     rate = (F.sum("blocked") + PRIOR * overall) / (F.count(F.lit(1)) + PRIOR)
-    return [labelled.groupBy(_suffix(k).alias(name)).agg(rate.alias(f"{name}_rate")) for k, name in ((1, "top"), (2, "site"))]
+    return [labelled.groupBy(_suffix(k).alias(name)).agg(rate.alias(f"{name}_rate")) for k, name in ((1, "top"), (2, "site"))] + [
+        _with_words(labelled).groupBy("word").agg(rate.alias("word_rate"))]
 
 
-#: The trees, the rates of each top-level suffix and of each site, and the overall rate for suffixes without label.
+#: The trees, the rates of each top-level suffix, site and word, and the overall rate for those without label.
 Model = tuple[GBTClassificationModel | None, list[DataFrame], float]
 
 

@@ -139,7 +139,7 @@ def test_url_trees_learn(spark):
 def test_url_rates_cover_all_labelled_rows(spark):
     urls = [(i, f"http://www.site{i % 400}.com/{i}", int(i % 400 < 100)) for i in range(4000)]
     rows = url_filter.with_parts(spark.createDataFrame([*urls, (4000, "http://unclear.org/", None)], "page_id long, url string, blocked int"))
-    _, (_, sites), overall = url_filter.train(rows, max_rows=200)
+    _, (_, sites, _), overall = url_filter.train(rows, max_rows=200)
     assert overall == 0.25 and {(r["site"], r["site_rate"] > overall) for r in sites.collect()} == {(f"site{k}.com", k < 100) for k in range(400)}
 
 
@@ -258,3 +258,19 @@ def test_languages(spark, sf_small):
     assert np.mean([r["lang"] == r["lang_pred"] for r in known]) > 0.95
     odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
     assert {r["lang_pred"] for r in language_id.predict(odd, language_id.fit(odd.selectExpr("text", "'a' lang"))).collect()} == {"und"}
+
+
+def test_url_filter_judges_words_not_hyphens(spark):
+    """Made-up URLs: half of all wanted and unwanted hosts have a hyphen; the judged hosts are new."""
+    rng, rows = random.Random(4), []
+    for i in range(3000):
+        bad, join = i % 3 == 0, "-" if i % 2 else ""
+        host = f"{rng.choice(['casino', 'pills', 'bets'] if bad else WORDS)}.{rng.choice(WORDS)}{join}{rng.choice(WORDS)}.com"
+        rows.append((i, f"https://{host}/{'win/' * (3 * bad)}{rng.randrange(999)}{'?a=1&b=2' * bad}", int(bad)))
+    frame = spark.createDataFrame(rows, "page_id long, url string, blocked int")
+    model = url_filter.train(url_filter.with_parts(frame))
+    new = ["https://casino.plain.com/win/win/win/7?a=1&b=2", "https://my-casino.other.com/win/win/win/1?a=1&b=2", "https://new-york.site.com/5", "https://www.red-cross.org/12",
+           None, ""]
+    got = url_filter.judge(spark.createDataFrame(list(enumerate(new)), "page_id long, url string"), {}, model).orderBy("page_id").collect()
+    assert [x["verdict"] for x in got][:4] == ["block", "block", "allow", "allow"] and len(got) == len(new)
+    assert url_filter.judge(frame.where("false"), {}, model).count() == 0
