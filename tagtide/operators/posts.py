@@ -201,11 +201,13 @@ def typed_to_json(post: Column) -> Column:
     return F.to_json(post)
 
 
-# Patterns that delete members whose value is null from compact JSON text.
-# A quote preceded by '{' or ',' always opens a key (inside a string a quote
-# is escaped), so these never match inside string values.
-_NULL_MEMBER_AFTER_COMMA = r',"(?:[^"\\]|\\.)*+":null(?=[,}])'
-_NULL_MEMBER_FIRST = r'(?<=\{)"(?:[^"\\]|\\.)*+":null(,|(?=\}))'
+# Compact JSON holds no raw control characters, so two of them can stand for an escaped backslash and an escaped
+# quote while members are deleted; a string is then whatever stands between two quotes.
+_ESCAPES = (("\\\\", "\x01"), ('\\"', "\x02"))
+# Patterns that match members whose value is null, or a whole string, which is put back: what looks like a member
+# inside a string is never touched.
+_NULL_MEMBER_AFTER_COMMA = r',"[^"]*+":null(?=[,}])|("[^"]*+")'
+_NULL_MEMBER_FIRST = r'(?<=\{)"[^"]*+":null(?:,|(?=\}))|("[^"]*+")'
 
 
 def raw_to_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -215,9 +217,13 @@ def raw_to_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
     values at any depth; integers keep full 64-bit precision.  Adds ``json``
     and keeps only lines that are JSON objects.
     """
-    compact = F.to_json(F.col(_PARSED))
-    without_later = F.regexp_replace(compact, _NULL_MEMBER_AFTER_COMMA, "")
-    cleaned = F.regexp_replace(without_later, _NULL_MEMBER_FIRST, "")
+    cleaned = F.to_json(F.col(_PARSED))
+    for escape, mark in _ESCAPES:
+        cleaned = F.replace(cleaned, F.lit(escape), F.lit(mark))
+    for member in (_NULL_MEMBER_AFTER_COMMA, _NULL_MEMBER_FIRST):
+        cleaned = F.regexp_replace(cleaned, member, "$1")
+    for escape, mark in _ESCAPES:
+        cleaned = F.replace(cleaned, F.lit(mark), F.lit(escape))
     return (with_parsed(lines, value_col)
             .where(F.col(_IS_OBJECT))
             .select(*lines.columns, cleaned.alias("json")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,18 @@ REPLAY_PRODUCER = "replay"
 
 
 def archive_write_job(spark: SparkSession, tables_dir: str, chunk_ms: int | None = None,
-                      num_files: int = 1) -> DataFrame:
+                      num_files: int | None = None) -> DataFrame:
     """Write every feed line as one archive chunk and read the chunk back: (value).
 
     ``chunk_ms`` defaults to the closing batch of the lines: the end of the
-    1-second batch of the latest ``ingest_ts``.
+    1-second batch of the latest ``ingest_ts``; ``num_files`` follows the number
+    of lines.  Without lines there is no chunk.
     """
     lines = read_table(spark, tables_dir, "feed_lines").select("ingest_ts", "value")
-    if chunk_ms is None:
-        chunk_ms = lines.agg(F.max(bucket_end_ms(F.col("ingest_ts")))).first()[0]
+    count, last = lines.agg(F.count(F.lit(1)), F.max(bucket_end_ms(F.col("ingest_ts")))).first()
+    if not count:
+        return lines.select("value")
+    chunk_ms, num_files = chunk_ms or last, num_files or ceil(count / archive.LINES_PER_FILE)
     root = f"{work_dir(spark, 'archive-write')}/archive"
     target = archive.write_chunk(lines, root, int(chunk_ms), num_files)
     return archive.read_lines(spark, target)
