@@ -23,6 +23,8 @@ FEATURES = ["url_chars", "host_chars", "host_labels", "depth", "digits", "entrop
             "fragment", "top_rate", "site_rate", "word_rate"]
 #: Suffixes with fewer labelled URLs are drawn to the overall rate by this many.
 PRIOR = 20
+#: Into how many shares the rows of one host are split when the rates of its words are joined to them.
+SHARES = 32
 
 
 def with_parts(pages: DataFrame) -> DataFrame:
@@ -69,7 +71,10 @@ def _features(urls: DataFrame, rates: list[DataFrame], overall: float) -> DataFr
     for rate, name in zip(suffixes, ("top", "site"), strict=True):
         out = out.join(rate, name, "left")
     worst = _with_words(urls.select("host").distinct()).join(words, "word").groupBy("host").agg(F.max("word_rate").alias("word_rate"))
-    return out.join(worst, "host", "left").fillna(overall, ["top_rate", "site_rate", "word_rate"])
+    # The rows of a very common host are dealt over several tasks; each has the host's rate.
+    worst = worst.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    out = out.withColumn("share", F.pmod(F.xxhash64(*urls.columns), F.lit(SHARES)))
+    return out.join(worst, ["host", "share"], "left").drop("share").fillna(overall, ["top_rate", "site_rate", "word_rate"])
 
 
 def _rates(labelled: DataFrame, overall: float) -> list[DataFrame]:
