@@ -1,4 +1,4 @@
-"""What posts say about their authors and about hashtags that go together."""
+"""What posts say about their authors, who uses a hashtag, and which hashtags go together."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import hashtags
+from tagtide.operators.posts import last_arrivals
 from tagtide.session import checkpoint_root
 
 
@@ -58,3 +59,56 @@ def related_hashtags(texts: DataFrame, k: int = 10) -> DataFrame:
     return (known.select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("way"), "n", "similarity")
             .select("way.*", "n", "similarity").withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint")))
+
+
+def hashtag_reach(posts: DataFrame) -> DataFrame:
+    """How far each hashtag gets: ``hashtag``, ``posts``, ``authors``, ``reach``, ``top_author_posts``.
+
+    ``reach`` sums the followers of the authors who used it, each counted once
+    with the number in the author's newest post.  ``top_author_posts`` is how many
+    of the posts the busiest of them made, which shows a hashtag that one account
+    drives.  Of a post that came several times the last arrival counts.  Uses are
+    counted per hashtag and author before anything is joined, so a busy author is
+    one row per hashtag.
+    """
+    checkpoint_root(posts.sparkSession)
+    user = F.col("post.user")
+    known = last_arrivals(posts, user["id"].alias("user_id"), user["followersCount"].alias("followers"),
+                          F.array_distinct(hashtags(F.col("post.text"))).alias("tags")).checkpoint()
+    followers = known.groupBy("user_id").agg(F.max_by("followers", "id").alias("followers"))
+    uses = known.select("user_id", F.explode("tags").alias("hashtag")).groupBy("hashtag", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return uses.join(followers, "user_id").groupBy("hashtag").agg(
+        F.sum("n").alias("posts"), F.count(F.lit(1)).alias("authors"), F.sum("followers").alias("reach"),
+        F.max("n").alias("top_author_posts"))
+
+
+def profile_history(posts: DataFrame) -> DataFrame:
+    """Every version of every author's profile, and the posts it holds for.
+
+    A version is an unbroken run of an author's posts, by id, with equal profiles.
+    Returns ``user_id``, ``from_id`` (its first post), ``until_id`` (the first post
+    of the next version, null for the current one) and the profile's other fields.
+
+    Posts are ranged by author and id, so those of a busy author lie in several
+    parts.  Runs are found in each part, and one row per author and part then
+    tells which run only carries on the one before and where a part's last run
+    ends.
+    """
+    checkpoint_root(posts.sparkSession)
+    known = last_arrivals(posts, F.col("post.user").alias("user")).select(F.col("user.id").alias("user_id"), "id", "user")
+    parts = known.repartitionByRange("user_id", "id").withColumn("part", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("user_id", "part").orderBy("id")
+    starts = F.row_number().over(inside) == 1
+    runs = (parts.withColumn("first", starts).withColumn("changed", starts | ~F.col("user").eqNullSafe(F.lag("user").over(inside)))
+            .where("changed").withColumn("next", F.lead("id").over(inside)))
+    edges = runs.groupBy("user_id", "part").agg(
+        F.max_by(F.struct("user"), "id")["user"].alias("last"), F.min_by(F.struct("id", "user", "next"), "id").alias("run"))
+    across = Window.partitionBy("user_id").orderBy("part")
+    carried = F.coalesce(F.lag("part").over(across).isNotNull() & F.col("run.user").eqNullSafe(F.lag("last").over(across)), F.lit(False))
+    seams = (edges.withColumn("carried", carried)
+             .withColumn("begins", F.when(F.col("carried"), F.col("run.next")).otherwise(F.col("run.id")))
+             .withColumn("after", F.first("begins", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing)))
+             .where("carried or after is not null").select("user_id", "part", "carried", "after"))
+    profile = [F.col(f"user.{name}") for name in posts.schema["post"].dataType["user"].dataType.names if name != "id"]
+    return (runs.join(seams, ["user_id", "part"], "left").where("not (first and coalesce(carried, false))")
+            .select("user_id", F.col("id").alias("from_id"), F.coalesce("next", "after").alias("until_id"), *profile))

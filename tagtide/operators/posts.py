@@ -162,6 +162,16 @@ def with_event_time(posts: DataFrame, ingest_col: str = "ingest_ts") -> DataFram
             .withColumn("event_ts", event_time(F.col("created_ts"), F.col(ingest_col))))
 
 
+def last_arrivals(posts: DataFrame, *columns: Column) -> DataFrame:
+    """The ``columns`` of each post, one row per post id: of the line that arrived last.
+
+    That is the line with the greatest ``ingest_ts``, then the greatest ``seq``,
+    so the order in which lines are read changes nothing.
+    """
+    last = F.max_by(F.struct(*columns), F.struct("ingest_ts", "seq")).alias("last")
+    return posts.groupBy(F.col("post.id").alias("id")).agg(last).select("id", "last.*")
+
+
 def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_parsed`` (the line as a VARIANT) and ``_is_object``, parsing once."""
     value = F.col(value_col)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.timefmt import bucket_end_seconds
@@ -31,11 +31,12 @@ def pane_counts(tags: DataFrame, ts_col: str, pane_seconds: int = SLIDE_SECONDS)
 
 def windows_from_panes(panes: DataFrame, pane_seconds: int,
                        window_seconds: int = WINDOW_SECONDS,
-                       slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+                       slide_seconds: int = SLIDE_SECONDS, own_pane: bool = False) -> DataFrame:
     """Sum pane counts into every window [end - window, end) containing them.
 
     Window ends are multiples of ``slide_seconds``; a pane contributes to each
     window whose span covers it.  ``pane_seconds`` must divide the slide.
+    ``own_pane`` adds ``pane_n``, the count of the pane that ends with the window.
     """
     if slide_seconds % pane_seconds or window_seconds % pane_seconds:
         raise ValueError("pane width must divide both window and slide")
@@ -43,11 +44,12 @@ def windows_from_panes(panes: DataFrame, pane_seconds: int,
     # [p, p - pane + window].
     first_end = F.col("pane_end") + F.pmod(-F.col("pane_end"), F.lit(slide_seconds))
     last_end = F.col("pane_end") - pane_seconds + window_seconds
+    own = [F.sum(F.when(F.col("pane_end") == F.col("window_end"), F.col("n")).otherwise(0)).alias("pane_n")] if own_pane else []
     return (panes
             .select(F.explode(F.sequence(first_end, last_end, F.lit(slide_seconds).cast("bigint")))
-                    .alias("window_end"), "hashtag", "n")
+                    .alias("window_end"), "hashtag", "n", *(["pane_end"] if own_pane else []))
             .groupBy("window_end", "hashtag")
-            .agg(F.sum("n").cast("bigint").alias("n")))
+            .agg(F.sum("n").cast("bigint").alias("n"), *own))
 
 
 def sliding_counts(tags: DataFrame, ts_col: str,
@@ -77,3 +79,31 @@ def trending(tags: DataFrame, ts_col: str, k: int = TOP_K,
     """Leaderboard of hashtags per sliding window over ``ts_col``."""
     counts = sliding_counts(tags, ts_col, window_seconds, slide_seconds)
     return leaderboard(counts, k).select("window_end", "hashtag", "n", "rank")
+
+
+def rising(tags: DataFrame, ts_col: str, since: Column, k: int = TOP_K, window_seconds: int = WINDOW_SECONDS,
+           slide_seconds: int = SLIDE_SECONDS, windows_before: int = 12) -> DataFrame:
+    """Hashtags used far more in a window than in the ``windows_before`` windows' time before it.
+
+    ``usual`` is the count in that time per window, and ``score`` is what ``n``
+    exceeds it by, over the square root of ``usual + 1``.  Returns the ``k``
+    largest scores above 0 of each window: ``window_end``, ``hashtag``, ``n``,
+    ``usual``, ``score``, ``rank``.  Windows whose time before begins earlier than
+    ``since``, when the records start, are left out.
+
+    Each pane also counts once, in the window that ends with it; running sums of
+    these over a hashtag's windows give the count of any stretch of time as a
+    difference.  A hashtag has one row per window there, however often it is used.
+    """
+    pane = gcd(window_seconds, slide_seconds)
+    if pane != slide_seconds:
+        raise ValueError("the slide must divide the window")
+    counts = windows_from_panes(pane_counts(tags, ts_col, pane), pane, window_seconds, slide_seconds, own_pane=True)
+    history = window_seconds * (windows_before + 1)
+    by_time = Window.partitionBy("hashtag").orderBy("window_end")
+    until = lambda seconds: F.coalesce(F.sum("pane_n").over(by_time.rangeBetween(Window.unboundedPreceding, -seconds)), F.lit(0))
+    usual = (until(window_seconds) - until(history)) / F.lit(windows_before)
+    scored = (counts.withColumn("usual", usual)
+              .withColumn("score", F.round((F.col("n") - F.col("usual")) / F.sqrt(F.col("usual") + 1), 6))
+              .where((F.col("score") > 0) & (F.timestamp_seconds(F.col("window_end") - history) >= since)))
+    return leaderboard(scored, k, "score").select("window_end", "hashtag", "n", "usual", "score", "rank")

@@ -32,6 +32,10 @@ JOBS: dict[str, Job] = {
     "typed_to_json": feed.typed_to_json_job,
     "audience_profiles": feed.audience_profiles_job,
     "related_hashtags": feed.related_hashtags_job,
+    "hashtag_reach": feed.hashtag_reach_job,
+    "profile_history": feed.profile_history_job,
+    "influential_accounts": feed.influential_accounts_job,
+    "rising_hashtags": feed.rising_hashtags_job,
     "trending_hashtags": trending.trending_hashtags_job,
     "trending_hashtags_event_time": trending.trending_hashtags_event_time_job,
     "archive_trending_backfill": trending.archive_trending_backfill_job,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.text import may_hold_hashtag
 from tagtide.operators import audience as A
 from tagtide.operators import hashtags as H
+from tagtide.operators import influence
 from tagtide.operators import posts as P
 from tagtide.operators import windows as W
 from tagtide.session import work_dir
@@ -180,3 +181,24 @@ def related_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags used in the same posts: (hashtag, related, n, similarity, rank)."""
     lines = read_table(spark, tables_dir, "feed_lines").where(may_hold_hashtag(F.col("value")))
     return A.related_hashtags(P.project_text(spread(lines.select("value"))))
+
+
+def hashtag_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign report: (hashtag, posts, authors, reach, top_author_posts)."""
+    return A.hashtag_reach(P.formalize_posts(feed_lines(spark, tables_dir)))
+
+
+def profile_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every author's profile: (user_id, from_id, until_id, and the profile's fields)."""
+    return A.profile_history(P.formalize_posts(feed_lines(spark, tables_dir)))
+
+
+def influential_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts by who mentions them: (account, mentions, score)."""
+    return influence.influential_accounts(P.formalize_posts(feed_lines(spark, tables_dir)))
+
+
+def rising_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New trends, against the hour before each window: (window_end, hashtag, n, usual, score, rank)."""
+    since = read_table(spark, tables_dir, "feed_lines").agg(F.min("ingest_ts")).scalar()
+    return W.rising(feed_hashtags(spark, tables_dir), "ingest_ts", since)

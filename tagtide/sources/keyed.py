@@ -58,3 +58,13 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, part: str) -> None:
         fs.write_once(rows.select(*self.schema.names), self.path, f"{self.path}/{part}")
+
+
+class TallyTable(KeyedTable):
+    """A table of counts: each batch adds its ``n`` to what the key has; keys that come to 0 are left out."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+        super().__init__(spark, path, f"{key}, n bigint", "", ())
+
+    def _latest(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        return rows.groupBy(*(c for c in self.schema.names if c != "n")).agg(F.sum("n").alias("n")).where("n <> 0")
