@@ -32,14 +32,17 @@ _SPACED = np.where(LETTERS, np.where(np.arange(256) < 128, np.arange(256) | 32,
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``masks[p]`` has bit k set if ``languages[k]`` has an n-gram at position p."""
+    """Languages 0 to 63 have their bits in ``masks[0]``, the next 64 in ``masks[1]``, and so on.
+
+    ``masks[k // 64][p]`` has bit ``k % 64`` set if ``languages[k]`` has an n-gram at position p.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
 
     def by_chance(self) -> np.ndarray:
         """The share of foreign n-grams that each language's filter reports."""
-        return np.array([float(np.mean(self.masks >> k & 1)) ** HASHES for k in range(len(self.languages))])
+        return np.array([float(np.mean(self.masks[k // 64] >> (k % 64) & 1)) ** HASHES for k in range(len(self.languages))])
 
 
 def grams_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +73,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, least: int = 3, share: floa
 
     The rows are drawn by a hash of the text.  A language gets the n-grams that
     it has ``least`` times and at least ``share`` times as often as the language
-    that has them most often.  Rows without text or language are left out; 64
-    languages are the most.
+    that has them most often.  Rows without text or language are left out.
     """
     known = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
     total = known.count()
@@ -93,9 +95,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, least: int = 3, share: floa
     counts = (drawn.mapInArrow(releasing(count), "lang string, gram long, times long")
               .groupBy("gram", "lang").agg(F.sum("times").alias("times")).where(F.col("times") >= least)).toArrow()
     languages = tuple(sorted(r[0] for r in known.select("lang").distinct().collect()))
-    if len(languages) > 64:
-        raise ValueError("more than 64 languages")
-    masks = np.zeros(POSITIONS, np.uint64)
+    masks = np.zeros((max(1, -(-len(languages) // 64)), POSITIONS), np.uint64)
     if counts.num_rows:
         lang = np.searchsorted(languages, counts["lang"].to_numpy())
         grams, of = np.unique(counts["gram"].to_numpy(), return_inverse=True)
@@ -105,7 +105,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, least: int = 3, share: floa
         np.maximum.at(most, of, rate)
         held = rate >= share * most[of]
         for at in positions(grams[of[held]].view(np.uint64)):
-            np.bitwise_or.at(masks, at.astype(np.int64), np.uint64(1) << lang[held].astype(np.uint64))
+            np.bitwise_or.at(masks, (lang[held] // 64, at.astype(np.int64)), np.uint64(1) << (lang[held] % 64).astype(np.uint64))
     return LanguageFilters(languages, masks)
 
 
@@ -120,7 +120,7 @@ def predict(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     chance = filters.by_chance()
     schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType()), T.StructField("n_grams", T.LongType())])
-    used = min((k for k in (8, 16, 32, 64) if k >= len(filters.languages)))
+    used = min(k for k in (8, 16, 32, 64) if k >= min(64, len(filters.languages)))
     masks = filters.masks.astype(f"u{used // 8}")
     names = np.array([*filters.languages, UNKNOWN], object)
 
@@ -128,13 +128,14 @@ def predict(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         for whole in batches:
             for batch in slices(whole):
                 codes, first = grams_of(batch)
-                found = np.full(len(codes), -1, masks.dtype.str.replace("u", "i")).view(masks.dtype)
-                for at in positions(codes):
-                    found &= masks[at]
-                total = np.diff(first)
+                total, places = np.diff(first), positions(codes)
                 share = np.zeros((len(total), len(names) - 1))
                 for k in range(len(names) - 1):
-                    hits = np.concatenate([[0], np.cumsum(found >> k & 1, dtype=np.int64)])
+                    if k % 64 == 0:
+                        found = np.full(len(codes), -1, masks.dtype.str.replace("u", "i")).view(masks.dtype)
+                        for at in places:
+                            found &= masks[k // 64][at]
+                    hits = np.concatenate([[0], np.cumsum(found >> (k % 64) & 1, dtype=np.int64)])
                     share[:, k] = (np.diff(hits[first]) / np.maximum(total, 1) - chance[k]) / max(1 - chance[k], 1e-9)
                 best = share.argmax(1) if share.shape[1] else np.zeros(len(total), np.int64)
                 score = np.clip(share.max(1, initial=0), 0, 1)

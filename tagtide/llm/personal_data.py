@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtide.llm import textcodes
-from tagtide.llm.tables import position_filter, stored
+from tagtide.llm.tables import position_filter, stored, unused
 from tagtide.llm.workers import releasing
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -36,7 +36,7 @@ _IP = re.compile(r"[0-9]++((?:\.[0-9]+){3})?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_TERM = re.compile("[A-Za-z\x80-\U0010ffff]{3,}")
+_TERM = re.compile("[A-Za-z\x80-\U0010ffff]+")
 
 Span = tuple[int, int, int]
 
@@ -83,19 +83,21 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, least: int = 3) -> DataFr
     """
     docs = docs.drop("spans", "clean_text")
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    found = _revealing(texts, disclosure, least).groupBy("text_key").agg(F.collect_set("term").alias("_terms"))
-    joined = docs.withColumn("text_key", F.xxhash64("text")).join(found, "text_key", "left").select(*(docs[c] for c in docs.columns), "_terms")
+    key, terms = unused("text_key", docs), unused("terms", docs)
+    found = _revealing(texts, disclosure, least).groupBy(F.col("text_key").alias(key)).agg(F.collect_set("term").alias(terms))
+    joined = docs.withColumn(key, F.xxhash64(F.col("text").cast("string"))).join(found, key, "left").select(*docs.columns, terms)
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     schema = T.StructType([*docs.schema, T.StructField("spans", T.ArrayType(span)), T.StructField("clean_text", T.StringType())])
     return joined.mapInArrow(releasing(_clean), schema)
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the spans and the clean text; the last column holds the terms to remove."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     for whole in batches:
         for batch in textcodes.slices(whole):
             spans, clean = [], []
-            for text, terms in zip(batch.column("text").to_pylist(), batch.column("_terms").to_pylist(), strict=True):
+            for text, terms in zip(batch.column("text").to_pylist(), batch.column(batch.num_columns - 1).to_pylist(), strict=True):
                 found = pattern_spans(text or "")
                 if terms:
                     others = list(_terms(text, found))
@@ -103,9 +105,8 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     found = sorted([*found, *((others[k].start(), 4, others[k].end()) for k in np.flatnonzero(held))])
                 spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
                 clean.append(masked(text, found) if found else text)
-            kept = batch.drop_columns(["_terms"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(spans, kind), pa.array(clean, pa.string())],
-                                             names=[*kept.schema.names, "spans", "clean_text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, kind), pa.array(clean, pa.string())],
+                                             names=[*batch.schema.names[:-1], "spans", "clean_text"])
 
 
 def _revealing(texts: DataFrame, disclosure: float, least: int) -> DataFrame:

@@ -20,6 +20,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def unused(name: str, frame: DataFrame) -> str:
+    """``name``, lengthened until ``frame`` has no such column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected links ``(a, b)``.
 

@@ -236,6 +236,18 @@ def test_personal_data_in_copies_and_far_from_the_value(spark):
     assert got[20]["clean_text"].startswith("[REDACTED] ") and [r["clean_text"] for r in got[21:]] == texts[21:]
 
 
+def test_personal_data_removes_short_names_and_keeps_other_columns(spark):
+    # The name and the address are invented.
+    texts = [f"{prose(8)} Bo Li at box@site.example.com {prose(8)}" for _ in range(5)] + [f"{prose(20)} at {prose(9)}" for _ in range(400)]
+    rows = [(k, f"key {k}", [k], text) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text_key string, _terms array<int>, text string").withColumn("terms", F.lit("x"))
+    got = personal_data.sanitise(docs).orderBy("doc_id").collect()
+    assert [tuple(r)[:4] for r in got] == rows and {r["terms"] for r in got} == {"x"}
+    assert all("[REDACTED] [REDACTED] at [EMAIL]" in r["clean_text"] for r in got[:5])
+    assert [r["clean_text"] for r in got[5:]] == texts[5:]
+    assert personal_data.sanitise(docs.where("false")).count() == 0
+
+
 def test_toxicity(spark):
     # The insults are stand-ins; nothing here is taken from real texts.
     rows = []
@@ -260,6 +272,17 @@ def test_languages(spark, sf_small):
     assert {r["lang_pred"] for r in language_id.predict(odd, language_id.fit(odd.selectExpr("text", "'a' lang"))).collect()} == {"und"}
 
 
+def test_two_hundred_languages(spark):
+    """Made-up languages, each with its own words; one text of each is held out."""
+    rng = random.Random(8)
+    speech = {f"l{k}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for k in range(200)}
+    rows = [(lang, " ".join(rng.choices(words, k=40))) for lang, words in speech.items() for _ in range(3)]
+    frame = spark.createDataFrame(rows, "lang string, text string")
+    new = spark.createDataFrame([(lang, " ".join(rng.choices(words, k=30))) for lang, words in speech.items()], "lang string, text string")
+    got = language_id.predict(new, language_id.fit(frame)).collect()
+    assert len(got) == 200 and all(r["lang"] == r["lang_pred"] for r in got)
+
+
 def test_url_filter_judges_words_not_hyphens(spark):
     """Made-up URLs: half of all wanted and unwanted hosts have a hyphen; the judged hosts are new."""
     rng, rows = random.Random(4), []
