@@ -1,7 +1,8 @@
 """Near-duplicate embeddings with a pivot-permutation index.
 
 Each vector is described by its nearest pivots, which are vectors drawn from the
-table, no two of them close to each other.  Vectors close to each other have mostly
+table, no two of them close to each other, seen from the middle of them all: where all
+vectors point roughly the same way, they still have different nearest pivots.  Vectors close to each other have mostly
 the same nearest pivots, so pairs are looked up in the pivots' inverted lists, must
 share at least ``SHARED`` pivots, and are then verified by their cosine.
 """
@@ -21,7 +22,7 @@ from tagtide.llm.tables import components, stored
 #: Nearest pivots that describe a vector, and how many of them a pair must share.
 NEAREST, SHARED = 10, 3
 MAX_PIVOTS = 8192
-#: Cosine from which a drawn pivot is too close to another one.
+#: Cosine, seen from the middle, from which a drawn pivot is too close to another one.
 APART = 0.9
 #: Vectors compared at once.  A longer inverted list is cut into blocks.
 BLOCK = 512
@@ -64,9 +65,13 @@ def _compare(classes: DataFrame, cosine: float) -> DataFrame:
     if not drawn.num_rows:
         return classes.select("id", F.col("copies").alias("n"), F.col("id").alias("root"))
     width = classes.agg(F.max(F.size("embedding"))).first()[0]
-    pivots = _apart(_unit(drawn["embedding"].combine_chunks(), width))
+    # First without near copies, or a large group of them would be the middle and its members in no direction from it.
+    pivots = _apart(_unit(drawn["embedding"].combine_chunks(), width), 2 * cosine - 1)
+    middle = pivots.mean(axis=0)
+    pivots -= middle
+    pivots = _apart(pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-12), APART)
     listed = stored(classes.select("id", "copies", "label", "embedding").mapInArrow(
-        _describe(pivots, width),
+        _describe(pivots, middle, width),
         f"id long, copies long, part string, nearest array<int>, vector binary"), "pivots")
     # Of the shared pivots the smallest one is among the first of both; there the pair is compared.
     lists = listed.withColumn("pivot", F.explode(F.slice("nearest", 1, max(1, min(NEAREST, len(pivots)) - SHARED + 1))))
@@ -89,8 +94,8 @@ def _unit(column: pa.ListArray, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def _apart(drawn: np.ndarray) -> np.ndarray:
-    """The drawn vectors without those close to an earlier one.
+def _apart(drawn: np.ndarray, cosine: float) -> np.ndarray:
+    """The drawn vectors without those that have at least this cosine to an earlier one.
 
     Many near copies would else bring many pivots of their own, all about equally
     near, and each copy would have other ones among its nearest.
@@ -98,11 +103,11 @@ def _apart(drawn: np.ndarray) -> np.ndarray:
     close = np.zeros(len(drawn), bool)
     for k in range(len(drawn)):
         if not close[k]:
-            close[k + 1:] |= drawn[k + 1:] @ drawn[k] >= APART
+            close[k + 1:] |= drawn[k + 1:] @ drawn[k] >= cosine
     return drawn[~close]
 
 
-def _describe(pivots: np.ndarray, width: int) -> Callable:
+def _describe(pivots: np.ndarray, middle: np.ndarray, width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1024):
@@ -110,7 +115,7 @@ def _describe(pivots: np.ndarray, width: int) -> Callable:
                 column = batch.column("embedding")
                 unit = _unit(column, width)
                 k = min(NEAREST, len(pivots))
-                near = np.sort(np.argpartition(-(unit @ pivots.T), k - 1, axis=1)[:, :k], axis=1).astype(np.int32)
+                near = np.sort(np.argpartition(-((unit - middle) @ pivots.T), k - 1, axis=1)[:, :k], axis=1).astype(np.int32)
                 sizes = np.diff(column.offsets.to_numpy())
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column("id"), "copies": batch.column("copies"),

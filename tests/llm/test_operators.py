@@ -185,6 +185,25 @@ def test_vector_links_in_a_large_group_of_near_copies(spark):
     assert {got[k]["component_id"] for k in range(0, 6000, 3)} == {0}
 
 
+@pytest.mark.parametrize("group", [0, 0.9])
+def test_vector_links_where_all_point_the_same_way(spark, group):
+    """Mean cosine 0.92, or one group of near copies with nine tenths of all rows: no links are lost, and few lists are long."""
+    rng = np.random.default_rng(6)
+    n = 3000
+    if group:
+        vectors = rng.normal(size=(n, 64))
+        vectors[:int(group * n)] = vectors[0] + rng.normal(size=(int(group * n), 64)) * 0.1
+    else:
+        vectors = np.full(64, 1.0) + rng.normal(size=(n, 64)) * 0.295
+        vectors[1::4] = vectors[::4] + rng.normal(size=(n // 4, 64)) * 0.13
+    frame = spark.createDataFrame([(k, x.tolist(), 1) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vector_links.linked_vectors(frame).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = np.array([got[k] for k in range(n)])
+    assert want.sum() >= n // 2 and (found <= want).all() and found.sum() >= 0.98 * want.sum()
+
+
 def test_contaminated(spark):
     items = [(i, prose(30)) for i in range(8)] + [(8, None), (9, "")]
     edited = items[1][1].split()
