@@ -78,9 +78,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in forty shards of near-equal bytes."""
+    """Where each document lies in forty shards of near-equal bytes, read back from them."""
     return sharding.balanced_shards(read_table(spark, tables_dir, "documents"), 40).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.col("doc_id").cast("long").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

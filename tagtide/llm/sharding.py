@@ -1,9 +1,10 @@
 """Shards of near-equal size with a histogram sort.
 
-Rows are ordered by ``doc_id``.  To cut that order into shards of equal bytes, the
+Documents are ordered by ``doc_id``.  To cut that order into shards of equal bytes, the
 exact bytes in equal-width cells of the key range are counted; the cell in which a
 boundary falls is cut into cells again, until each boundary is within the tolerance
-of its target.  Only then are rows exchanged, once.
+of its target.  Only then are the documents exchanged, once, and each shard is written
+to a folder of its own.
 """
 
 from __future__ import annotations
@@ -12,37 +13,48 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tagtide.llm.tables import stored
+from tagtide.llm.tables import stored, unused
+from tagtide.session import work_dir
 
 #: Cells into which a counted range is cut.
 CELLS = 1024
-#: Rows numbered by one task, about.
-BLOCK_ROWS = 200_000
 #: Bytes that a row takes besides its text.
 ROW_BYTES = 16
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40, tolerance: float = 0.0005) -> DataFrame:
-    """Put every row into a shard from 0 to ``shards - 1``, in ``doc_id`` order.
+def balanced_shards(docs: DataFrame, shards: int = 40, tolerance: float = 0.0005, folder: str | None = None) -> DataFrame:
+    """Write every document to a shard from 0 to ``shards - 1``, in ``doc_id`` order.
 
-    Returns ``doc_id``, ``size`` (UTF-8 bytes of ``text`` plus 16; null has no
-    bytes), ``text_crc32``, ``shard`` and ``slot``, the row's place in its shard,
-    without gaps from 0.  A boundary misses its target by ``tolerance`` of a
-    shard or by half a row.  Rows with equal ids may be split over shards, so an
-    id that holds many rows doesn't make a shard large.  Null ids come first.
+    ``folder`` is a new folder that all executors reach; by default one under
+    ``spark.checkpoint.dir``.  Shard k is in its subfolder ``shard=k``, as Parquet
+    files that follow each other by name.
+
+    Returns the documents as read from there, with ``size`` (UTF-8 bytes of
+    ``text`` plus 16; null has no bytes), ``text_crc32``, ``shard`` and ``slot``,
+    the document's place in its shard, without gaps from 0.  Columns of these
+    names in the input are replaced.  A boundary misses its target by
+    ``tolerance`` of a shard or by half a row.  Rows with equal ids may be split
+    over shards, so an id that holds many rows doesn't make a shard large.  Null
+    ids come first.  ``docs`` is read more than once.
     """
+    spark, folder = docs.sparkSession, folder or work_dir(docs.sparkSession, "shards")
+    docs = docs.drop("shard")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.monotonically_increasing_id().alias("row"))
+    size = (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long")
     # The key is the id with a number below it that tells rows of one id apart.
-    tie = F.pmod(F.xxhash64("row"), F.lit(1 << 32))
-    key = (F.coalesce("doc_id", F.lit(-(1 << 63))).cast("decimal(20,0)") * F.lit(Decimal(1 << 32)) + tie.cast("decimal(10,0)"))
-    rows = stored(rows.select("doc_id", "size", "text_crc32", tie.alias("tie"), key.cast("decimal(38,0)").alias("key")), "sizes")
-    bounds = _boundaries(rows, shards, tolerance)
-    shard = sum(((F.col("key") >= F.lit(b)).cast("int") for b in bounds), F.lit(0))
-    return _slots(rows.withColumn("shard", shard), shards).select("doc_id", "size", "text_crc32", "shard", "slot")
+    tie, key = unused("tie", docs), unused("key", docs)
+    rows = docs.withColumn(tie, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 32)))
+    rows = rows.withColumn(key, (
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).cast("decimal(20,0)") * F.lit(Decimal(1 << 32))
+        + F.col(tie).cast("decimal(10,0)")).cast("decimal(38,0)"))
+    bounds = _boundaries(stored(rows.select(F.col(key).alias("key"), size.alias("size")), "sizes"), shards, tolerance)
+    shard = sum(((F.col(key) >= F.lit(b)).cast("int") for b in bounds), F.lit(0))
+    (rows.withColumn("shard", shard).orderBy("shard", F.col("doc_id").cast("long"), tie).drop(tie, key)
+     .write.partitionBy("shard").parquet(folder))
+    written = spark.read.schema(T.StructType([*docs.schema, T.StructField("shard", T.IntegerType())])).parquet(folder)
+    return _with_slots(written).withColumns({"size": size, "text_crc32": F.crc32(text)})
 
 
 def _boundaries(rows: DataFrame, shards: int, tolerance: float) -> list[Decimal]:
@@ -89,13 +101,12 @@ def _cell(ranges: list[tuple[int, int]]) -> Column:
     return out
 
 
-def _slots(rows: DataFrame, shards: int) -> DataFrame:
-    """Number each shard's rows: by blocks of bounded size, after the blocks before them."""
-    blocks = rows.count() // (shards * BLOCK_ROWS) + 1
-    rows = rows.withColumn("block", F.expr(f"int(tie % {blocks})"))
-    sizes = rows.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("key", "text_crc32")) - 1
-    return (rows.withColumn("place", place).join(F.broadcast(sizes) if blocks < 10_000 else sizes, ["shard", "block"])
-            .withColumn("slot", (F.col("place") + F.col("before")).cast("long")))
+def _with_slots(written: DataFrame) -> DataFrame:
+    """Add ``slot``: the row's place in its file, after the rows of the shard's earlier files."""
+    file, before = unused("file", written), unused("before", written)
+    place = written.metadataColumn("_metadata")
+    rows = written.withColumns({file: place["file_name"], "slot": place["row_index"]})
+    earlier = Window.partitionBy("shard").orderBy(F.length(file), file).rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("shard", file).agg(F.count(F.lit(1)).alias("n"))  # one row per file
+    files = files.select("shard", file, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(before))
+    return rows.join(F.broadcast(files), ["shard", file]).withColumn("slot", F.col("slot") + F.col(before)).drop(file, before)

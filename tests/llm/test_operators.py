@@ -120,6 +120,17 @@ def test_shards(docs):
     assert sharding.balanced_shards(docs.where("false"), 4).count() == 0
 
 
+def test_shards_hold_whole_documents_in_order(spark, docs, scratch_dir):
+    folder = os.path.join(scratch_dir, "shards")
+    got = sharding.balanced_shards(docs, 4, folder=folder).orderBy("shard", "slot").collect()
+    whole = sorted(tuple(r) for r in docs.select("doc_id", "text", "lang", "root").collect())
+    assert [(r["doc_id"], r["text"], r["lang"], r["root"]) for r in got] == whole
+    for k in range(4):
+        files = spark.read.parquet(f"{folder}/shard={k}")
+        assert files.columns == docs.columns
+        assert {(r["doc_id"], r["text"]) for r in files.collect()} == {(r["doc_id"], r["text"]) for r in got if r["shard"] == k}
+
+
 def test_url_rules(spark):
     urls = [None, "", "no url", "HTTP://A.Example.NET/en/x?y#z", "http://example.net", "http://badexample.com/de/", "http://x.org/fr/?a",
             "http://a.com/b://c.net/"]
