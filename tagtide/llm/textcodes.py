@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 2_000_000
+#: Bytes of text handled at once; a longer text is handled alone.  Numpy's arrays take some thirty times as many.
+SLICE_BYTES = 500_000
 
 _BYTES = np.arange(256)
 #: Bytes that are no white space: everything but tab to carriage return and space.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -22,6 +23,7 @@ from tagtide.llm import (
     pieces,
     queries,
     sharding,
+    textcodes,
     token_files,
     toxicity,
     url_filter,
@@ -131,6 +133,18 @@ def test_shards_hold_whole_documents_in_order(spark, docs, scratch_dir):
         assert {(r["doc_id"], r["text"]) for r in files.collect()} == {(r["doc_id"], r["text"]) for r in got if r["shard"] == k}
 
 
+def test_language_grams_take_little_memory():
+    """Tasks that run side by side each hold the n-grams of one slice of their texts."""
+    batch = pa.RecordBatch.from_pydict({"text": [prose(400) for _ in range(2000)]})
+    tracemalloc.start()
+    for part in textcodes.slices(batch):
+        codes, _ = language_id.grams_of(part)
+        assert len(language_id.positions(codes)) == language_id.HASHES
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.nbytes > 4_000_000 and peak < 40_000_000
+
+
 def test_url_rules(spark):
     urls = [None, "", "no url", "HTTP://A.Example.NET/en/x?y#z", "http://example.net", "http://badexample.com/de/", "http://x.org/fr/?a",
             "http://a.com/b://c.net/"]
