@@ -10,11 +10,12 @@ wherever they stand in a text with that value.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,8 @@ MASKS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "[REDACTED]")
 NEAR = 6
 #: Positions of the filter that finds the terms to count.
 POSITIONS = 1 << 20
+#: Counts that a task holds before it sends them on.
+FLUSH = 500_000
 
 # A run of the first class that isn't followed by the rest can't begin a match anywhere: it is passed over whole.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
@@ -114,21 +117,33 @@ def _revealing(texts: DataFrame, disclosure: float, least: int) -> DataFrame:
     texts = texts.where("text is not null").withColumn("text_key", F.xxhash64("text"))
     copies = stored(texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")), "texts")
     total = copies.count()
-    near = stored(texts.mapInArrow(releasing(_contexts), "value long, term long, context long"), "contexts")
-    pairs = stored(near.groupBy("value", "term").agg(F.countDistinct("context").alias("both")).where(F.col("both") >= least), "pairs")
-    values = near.groupBy("value").agg(F.countDistinct("context").alias("value_n"))
+    near = stored(texts.mapInArrow(releasing(_contexts), "value long, term long, context long, holder long"), "contexts")
+    share = 1 - F.log(F.greatest(F.col("term_n") / F.col("both"), F.lit(1.0))) / F.log(F.lit(max(total, 2)) / F.col("value_n") + 1)
+    pairs = stored(_likely(near, least, share >= disclosure), "pairs")
     # Filters of fixed size pass the terms in question, and a few others that the join drops.
     counted = _counted(position_filter(pairs, "term", POSITIONS), position_filter(copies.where("copies > 1"), "text_key", POSITIONS))
     once = F.when(F.col("text_key").isNull(), F.sum("n")).otherwise(F.lit(1))
     counts = (texts.mapInArrow(releasing(counted), "term long, text_key long, n long").groupBy("term", "text_key").agg(once.alias("n"))
               .groupBy("term").agg(F.sum("n").alias("term_n")))
-    share = 1 - F.log(F.greatest(F.col("term_n") / F.col("both"), F.lit(1.0))) / F.log(F.lit(max(total, 2)) / F.col("value_n") + 1)
-    told = stored(pairs.join(values, "value").join(counts, "term").where(share >= disclosure).select("value", "term"), "told")
+    told = stored(pairs.join(counts, "term").where(share >= disclosure).select("value", "term"), "told")
     held = _held(position_filter(told.select(F.col("value").bitwiseXOR(F.col("term")).alias("pair")), "pair", POSITIONS))
     return stored(texts.mapInArrow(releasing(held), "text_key long, value long, term long").distinct()
                   .join(told, ["value", "term"]).select("text_key", "term"), "terms")
 
 
+def _likely(near: DataFrame, least: int, revealing: Column) -> DataFrame:
+    """Pairs of value and term that may be ``revealing``, with ``both`` and ``value_n``.
+
+    The texts that have a term near any value are some of those that hold it.
+    If they are already too many, as for usual words, the term reveals nothing
+    and need not be counted in all texts.
+    """
+    pairs = near.groupBy("value", "term").agg(F.countDistinct("context").alias("both")).where(F.col("both") >= least)
+    values = near.groupBy("value").agg(F.countDistinct("context").alias("value_n"))
+    holders = near.groupBy("term").agg(F.countDistinct("holder").alias("term_n"))
+    return pairs.join(values, "value").join(holders, "term").where(revealing).drop("term_n")
+
+
 def _terms(text: str, spans: list[Span]) -> Iterator[re.Match]:
     """The terms of a text outside its values."""
     at = 0
@@ -174,10 +189,13 @@ def _codes(words: list[str]) -> np.ndarray:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Terms beside each value of a text, with a code of the value and of its surroundings."""
+    """Terms beside each value of a text, with a code of the value and of its surroundings.
+
+    ``holder`` is the text's key, or null for a part of a longer word.
+    """
     for batch in batches:
-        values, contexts, terms = [], [], []
-        for text in batch.column("text"):
+        values, contexts, terms, holders = [], [], [], []
+        for text, key in zip(batch.column("text"), batch.column("text_key"), strict=True):
             text = text.as_py()
             spans = pattern_spans(text)
             for span in spans:
@@ -189,8 +207,11 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     values.append(_value(text, span))
                     contexts.append(" ".join(x[0] for x in near))
                     terms.append(m[0])
+                    part = _TERM.match(text, m.end()) or (m.start() and _TERM.match(text, m.start() - 1))
+                    holders.append(None if part else key.as_py())
         yield pa.RecordBatch.from_pydict({
-            "value": pa.array(_whole(values)), "term": pa.array(_codes(terms)), "context": pa.array(_whole(contexts))})
+            "value": pa.array(_whole(values)), "term": pa.array(_codes(terms)), "context": pa.array(_whole(contexts)),
+            "holder": pa.array(holders, pa.int64())})
 
 
 def _whole(texts: list[str]) -> np.ndarray:
@@ -200,10 +221,11 @@ def _whole(texts: list[str]) -> np.ndarray:
 
 
 def _counted(bits: np.ndarray, repeated: np.ndarray) -> Callable:
-    """How many texts hold each term that passes the filter; those that may have copies are told one by one."""
+    """How many texts hold each term that passes the filter, summed over a task; those that may have copies are told one by one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, several = np.unpackbits(bits).astype(bool), np.unpackbits(repeated).astype(bool)
+        counts: Counter[tuple[int, int | None]] = Counter()
         for whole in batches:
             for batch in textcodes.slices(whole):
                 codes, first, _, _ = textcodes.words(*textcodes.utf8(batch.column("text")), textcodes.LETTERS)
@@ -211,11 +233,16 @@ def _counted(bits: np.ndarray, repeated: np.ndarray) -> Callable:
                 owner = np.repeat(np.arange(len(first) - 1), np.diff(first))[held]
                 terms, owner = np.unique(np.stack([codes[held].view(np.int64), owner]), axis=1)
                 keys = batch.column("text_key").to_numpy()[owner]
-                alone = ~several[keys & (POSITIONS - 1)]
-                summed, n = np.unique(terms[alone], return_counts=True)
-                yield pa.RecordBatch.from_pydict({
-                    "term": pa.array(np.concatenate([summed, terms[~alone]])),
-                    "text_key": pa.concat_arrays([pa.nulls(len(summed), pa.int64()), pa.array(keys[~alone])]),
-                    "n": pa.array(np.concatenate([n, np.ones((~alone).sum(), np.int64)]))})
+                counts.update(zip(terms.tolist(), pa.array(keys, mask=~several[keys & (POSITIONS - 1)]).to_pylist(), strict=True))
+                if len(counts) >= FLUSH:
+                    yield _summed(counts)
+                    counts.clear()
+        yield _summed(counts)
 
     return run
+
+
+def _summed(counts: Counter[tuple[int, int | None]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "term": pa.array([term for term, _ in counts], pa.int64()), "text_key": pa.array([key for _, key in counts], pa.int64()),
+        "n": pa.array(counts.values(), pa.int64())})

@@ -292,6 +292,28 @@ def test_personal_data_removes_short_names_and_keeps_other_columns(spark):
     assert personal_data.sanitise(docs.where("false")).count() == 0
 
 
+def test_personal_data_counts_only_what_may_reveal_a_value(spark):
+    # The name and the addresses are invented.
+    texts = [f"{prose(8)} Zulmira writes from box@site.example.com {prose(8)}" for _ in range(5)]
+    texts += [f"{prose(8)} anyone writes from user{k % 100}@site.example.com {prose(8)}" for k in range(500)]
+    docs = spark.createDataFrame([*enumerate(texts)], "text_key long, text string")
+    near = docs.mapInArrow(personal_data._contexts, "value long, term long, context long, holder long")
+    pairs = personal_data._likely(near, 3, F.col("term_n") <= 2 * F.col("both")).collect()
+    assert [(r["term"], r["both"], r["value_n"]) for r in pairs] == [(personal_data._codes(["Zulmira"])[0], 5, 5)]
+
+
+def test_personal_data_sums_the_texts_of_a_task():
+    texts = [f"Zulmira {prose(2000)}" for _ in range(200)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "text_key": pa.array(range(200), pa.int64())})
+    assert len([*textcodes.slices(batch)]) > 3
+    term = int(personal_data._codes(["zulmira"])[0])
+    bits, repeated = np.zeros(personal_data.POSITIONS, bool), np.zeros(personal_data.POSITIONS, bool)
+    bits[term % personal_data.POSITIONS] = repeated[7] = True
+    counted = personal_data._counted(np.packbits(bits), np.packbits(repeated))
+    got = [tuple(r.values()) for part in counted(iter([batch, batch])) for r in part.to_pylist()]
+    assert sorted(got, key=str) == [(term, 7, 2), (term, None, 398)]
+
+
 def test_toxicity(spark):
     # The insults are stand-ins; nothing here is taken from real texts.
     rows = []
