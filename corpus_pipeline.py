@@ -53,9 +53,11 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     # Written in between: one stage with both steps would need twice as many Python workers at a time.
-    encoded = stored(pieces.encode(docs.select("doc_id", "lang", "source", "text"), model), "ids")
+    # A digest stands for the text from there on, so that no task holds a batch of texts beside the decoded ones.
+    encoded = pieces.encode(docs.select("doc_id", "lang", "source", "text"), model)
+    encoded = stored(encoded.withColumn("digest", F.sha2("text", 256)).drop("text"), "ids")
     return pieces.decode(encoded, model).select(
-        "doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.col("text")).alias("exact"))
+        "doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.sha2("decoded", 256) == F.col("digest")).alias("exact"))
 
 
 STAGES = [

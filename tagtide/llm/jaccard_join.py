@@ -33,8 +33,8 @@ from tagtide.llm import textcodes
 from tagtide.llm.tables import components, position_filter, stored
 from tagtide.llm.workers import releasing, releasing_group
 
-#: N-grams that a map task holds before it sends them on.
-FLUSH = 1_500_000
+#: N-grams that a map task holds before it sends them on.  Sorting them takes about a hundred bytes for each.
+FLUSH = 500_000
 #: Sets in one prefix tree, about.
 TREE = 256
 #: Positions of the filter that finds the texts to read again.
@@ -83,7 +83,8 @@ _SENT = f"bucket int, {_FACTS}, grams binary, owners binary"
 
 def _facts(texts: DataFrame, n: int, share: float) -> DataFrame:
     """A row per document with its set, and rows with how many looked-up n-grams a set shares."""
-    buckets = max(texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism)
+    # Two for each part of the input: a bucket is sorted in memory.
+    buckets = 2 * max(texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism)
     return (texts.mapInArrow(releasing(_describe(n, share, buckets)), _SENT)
             .groupBy("bucket").applyInArrow(releasing_group(_shared), _FACTS))
 
