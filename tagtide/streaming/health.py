Health log: parse each line once per batch

Symptom: feed_health parsed every line of a micro-batch three times, so its CPU time and rows read rose faster than the feed.
Evidence: Each batch had one stage that parsed its lines to keep them and two more that parsed them again for the log's rows. The setting for repeated JSON keys is part of the parsing plan; it was set in the batch's session but not in the session of the tables, so joins with a table didn't recognise the kept lines.
Fix: The health log sets the option in its own session before the stream starts, so that both sessions have the same plan and the kept lines are used.
Effect: at 1 GB of input CPU 1469 -> 823 s, shuffle 0.29 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 1.27 GB, longest task 50 -> 31 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 6378 -> 2890 s, shuffle 1.55 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 15.88 -> 7.47 GB, longest task 81 -> 83 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1426 -> 846 s, shuffle 0.29 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 1.27 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.records import allow_repeated_keys
 from tagtide.functions.timefmt import epoch_seconds
 from tagtide.operators import posts as P
 from tagtide.sources.keyed import KeyedTable, TallyTable
@@ -35,6 +36,9 @@ class HealthLog:
     """``foreachBatch`` sink for raw lines (``seq``, ``ingest_ts``, ``value``) that keeps the log under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        # A stream's batches run in a copy of this session.  The setting is part of the plan that parses lines: unless
+        # both have it, Spark doesn't know the lines that a batch keeps when they are joined with a table, and parses them again.
+        allow_repeated_keys(spark)
         #: The arrival is stored negated: a keyed table keeps the greatest row.
         self.firsts = KeyedTable(spark, f"{root}/firsts", "id bigint, back_us bigint, back_seq bigint", "id", ("back_us", "back_seq"))
         #: ``kind`` is rejected, valid (with its delay) or first.

@@ -9,7 +9,9 @@ import os
 import pytest
 
 from tagtide.plans import feed
-from tagtide.streaming.health import HealthLog
+from tagtide.sources.keyed import KeyedTable
+from tagtide.streaming.health import HealthLog, start_health_log
+from tagtide.streaming.sources import feed_stream
 from tests import brute
 
 
@@ -56,3 +58,23 @@ def test_log_in_any_order_and_over_stops(spark, data_dir, scratch_dir, folder):
 
 def _stop(*_):
     raise InterruptedError
+
+
+def test_a_stream_parses_each_line_once(spark, scratch_dir, monkeypatch):
+    session, read, update = spark.newSession(), {}, KeyedTable.upsert
+    # Made-up lines: two that are no posts, one of them with a repeated key, and a null.
+    rows = "values (1L, timestamp'2024-01-01 00:00:01', '{\"id\":1,\"id\":2}'), (2L, timestamp'2024-01-01 00:01:01', 'x'), (3L, timestamp'2024-01-01 00:01:02', null)"
+
+    def upsert(table, frame, batch):
+        leaves = frame._jdf.queryExecution().withCachedData().collectLeaves()
+        read[os.path.basename(table.path), batch] = {leaves.apply(i).nodeName().split()[0] for i in range(leaves.length())}
+        update(table, frame, batch)
+
+    monkeypatch.setattr(KeyedTable, "upsert", upsert)
+    for _ in range(2):
+        session.sql(f"select col1 seq, col2 ingest_ts, col3 value from {rows}").write.mode("append").parquet(f"{scratch_dir}/landing")
+        start_health_log(session, feed_stream(session, f"{scratch_dir}/landing"), f"{scratch_dir}/log", f"{scratch_dir}/checkpoint").awaitTermination()
+    # All that a batch writes comes from what it keeps in memory and from the tables, never from the stream's lines.
+    assert len(read) == 6 and {x for leaves in read.values() for x in leaves} <= {"InMemoryRelation", "LogicalRelation"}, read
+    assert {tuple(r) for r in HealthLog(session, f"{scratch_dir}/log").read_log().collect()} == {
+        (1704067200, 2, 2, 0, None, None), (1704067260, 4, 4, 0, None, None)}
