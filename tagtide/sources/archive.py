@@ -70,7 +70,9 @@ def write_chunk(lines: DataFrame, root: str, chunk_ms: int, num_files: int = 1,
     if fs.exists(spark, target):
         raise FileExistsError(f"archive chunk already exists: {target}")
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    rows = lines.select(F.col(value_col).alias("value"), *order_cols).repartition(num_files)
+    rows = lines.select(F.col(value_col).alias("value"), *order_cols)
+    # One task writes a single file anyway, so it reads the lines itself instead of having all of them shuffled to it.
+    rows = rows.coalesce(1) if num_files == 1 else rows.repartition(num_files)
     if order_cols:
         rows = rows.sortWithinPartitions(*order_cols)
     rows.select("value").write.option("compression", "gzip").text(staging)

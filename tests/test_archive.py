@@ -119,3 +119,14 @@ def test_archive_inventory_counts_files_and_lines(spark):
     rows = sorted(tuple(r) for r in archive_inventory(spark.createDataFrame([(p,) for p in paths], "path string"))
                   .collect())
     assert rows == [("tweets/tweets_1000", False, 1000, 2, 4), ("tweets/tweets_pack_2000", True, 2000, 1, 2)]
+
+
+def test_a_chunk_of_one_file_is_sorted_without_a_shuffle(spark, scratch_dir):
+    numbers = spark.range(40, numPartitions=4).selectExpr("pmod(id * 7, 40) seq", "if(seq = 3, null, concat('line ', seq)) value")
+    spark.sparkContext.setJobGroup(scratch_dir, "one chunk")
+    target = archive.write_chunk(numbers, scratch_dir, 1000, order_cols=("seq",))
+    archive.write_chunk(numbers.where("seq < 0"), scratch_dir, 2000, order_cols=("seq",))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(scratch_dir)] == [1, 1]
+    assert [r.value for r in spark.read.text(target).collect()] == ["" if i == 3 else f"line {i}" for i in range(40)]
